@@ -458,8 +458,8 @@ TABLES: dict[str, TableSpec] = {
         _daily("exchange_token_flows", ("day", "exchange_name", "contract_address", "symbol")),
         TableSpec("reconstruct_swaps", ("tx_id",), "block_timestamp", 3, "day", default_start=_START),
         TableSpec("dex_stats", ("dex_name",), mode="reload"),
-        TableSpec("signer_first_tx", ("signer",), "first_ts", 2, mode="insert_missing", default_start=_START),
-        TableSpec("app_first_use", ("signer",), "first_ts", 2, mode="insert_missing", default_start=_START),
+        TableSpec("signer_first_tx", ("signer",), "first_ts", 2, "day_exact", mode="insert_missing", default_start=_START),
+        TableSpec("app_first_use", ("signer",), "first_ts", 2, "day_exact", mode="insert_missing", default_start=_START),
         TableSpec("suffix_user_first_tx", ("signer_id",), None, mode="keep_earliest", time_col="first_ts"),
         TableSpec("token_first_seen", ("contract_address",), None, mode="insert_missing"),
         TableSpec("first_activity", ("user",), "first_activity", 1, mode="keep_earliest", time_col="first_activity", default_start=_START),

@@ -70,7 +70,13 @@ def _as_datetime(v: object) -> dt.datetime:
 
 
 def step_back(value: dt.datetime, n: int, unit: str) -> dt.datetime:
-    """``value`` less ``n`` units, floored to the start of that unit."""
+    """``value`` less ``n`` units, floored to the start of that unit.
+
+    ``day_exact`` steps back whole days without flooring, for tables keyed by
+    an exact first-seen time.
+    """
+    if unit == "day_exact":
+        return value - dt.timedelta(days=n)
     if unit == "day":
         d = value.date() - dt.timedelta(days=n)
         return dt.datetime(d.year, d.month, d.day)
@@ -267,20 +273,36 @@ def refresh(
     """
     target = read_target(spark, path)
     bound = refresh_bound(target, spec)
-    source = compute(bound)
+    merge_into(spark, spec, path, compute(bound), now=now, target=target)
+    return bound
+
+
+def merge_into(
+    spark: SparkSession,
+    spec: TableSpec,
+    path: str,
+    source: DataFrame,
+    now: dt.datetime | None = None,
+    target: DataFrame | None = None,
+) -> None:
+    """Merge ``source`` into the table at ``path`` by ``spec.mode`` and publish it.
+
+    ``target`` is the stored table when the caller already read it.
+    """
+    if target is None:
+        target = read_target(spark, path)
     keys = list(spec.keys)
     if spec.mode == "reload":
         guarded_reload(spark, path, source)
-        return bound
+        return
     if spec.mode == "insert_missing":
         new_rows = insert_missing(target, source, keys)
         append_rows(path, new_rows.select(*(target.columns if target is not None else source.columns)))
-        return bound
+        return
     assert_unique_keys(source, keys)
     if spec.mode == "keep_earliest":
-        merged = keep_earliest(target, source, keys, spec.time_col)
-        write_merged(spark, path, merged)
-        return bound
+        write_merged(spark, path, keep_earliest(target, source, keys, spec.time_col))
+        return
     if spec.partition_by and target is not None:
         # Only stored rows of the partitions the source rewrites take part.
         touched = source.select(spec.partition_by).distinct()
@@ -292,7 +314,6 @@ def refresh(
     else:
         merged = upsert(target, source, keys)
     write_merged(spark, path, merged, spec.partition_by)
-    return bound
 
 
 def guarded_reload(spark: SparkSession, path: str, result: DataFrame) -> bool:

@@ -34,7 +34,7 @@ def mint_burn_supply(
         utc_day("block_timestamp").alias("day")
     ).agg(
         coins(sum_if(F.col("method_name") == mint_method, F.col("amt")), scale).alias("amount_mint"),
-        (-coins(sum_if(F.col("method_name") == burn_method, F.col("amt")), scale)).alias("amount_burn"),
+        (F.lit(0.0) - coins(sum_if(F.col("method_name") == burn_method, F.col("amt")), scale)).alias("amount_burn"),
     )
     return daily.select(
         "day",
@@ -58,7 +58,7 @@ def zero_address_supply(
     burn = ~mint & (to == zero)
     daily = t.groupBy(utc_day("block_timestamp").alias("day")).agg(
         sum_if(mint, amt).cast("double").alias("amount_mint"),
-        (-sum_if(burn, amt)).cast("double").alias("amount_burn"),
+        (F.lit(0.0) - sum_if(burn, amt)).alias("amount_burn"),
         sum_if(to == treasury, amt).cast("double").alias("treasury_inflow"),
         sum_if(frm == treasury, amt).cast("double").alias("treasury_outflow"),
     )
