@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the UDF, so Python workers decode without
 # needing the package installed on every executor.
@@ -41,7 +42,7 @@ def base58_to_hex(text: str | None) -> str | None:
     return "0x" + (b"\x00" * zeros + body).hex()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def base58_hex_udf(data: pd.Series) -> pd.Series:
     return data.map(base58_to_hex, na_action="ignore")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,16 +57,18 @@ def table_freshness(spark: SparkSession, data_dir: str, root: str | None = None)
     return freshness(stored, "day")
 
 
-# Reasons a raw transfer row is quarantined, checked in order.
-TRANSFER_RULES = (
-    ("missing tx_hash", F.col("tx_hash").isNull()),
-    ("missing block_timestamp", F.col("block_timestamp").isNull()),
-    ("missing from_address", F.col("from_address").isNull()),
-    ("missing to_address", F.col("to_address").isNull()),
-    ("missing contract_address", F.col("contract_address").isNull()),
-    ("unknown transfer_type", ~F.coalesce(F.col("transfer_type").isin("native", "nep141"), F.lit(False))),
-    ("negative or missing amount", ~F.coalesce(F.col("amount") >= 0, F.lit(False))),
-)
+# Reasons a raw transfer row is quarantined, checked in order: (reason, column that is bad).
+def transfer_rules() -> list[tuple[str, Column]]:
+    return [
+        ("missing tx_hash", F.col("tx_hash").isNull()),
+        ("missing block_timestamp", F.col("block_timestamp").isNull()),
+        ("missing from_address", F.col("from_address").isNull()),
+        ("missing to_address", F.col("to_address").isNull()),
+        ("missing contract_address", F.col("contract_address").isNull()),
+        ("unknown transfer_type", ~F.coalesce(F.col("transfer_type").isin("native", "nep141"), F.lit(False))),
+        ("negative or missing amount", ~F.coalesce(F.col("amount") >= 0, F.lit(False))),
+    ]
+
 
 TRANSFER_COLUMNS = (
     "tx_hash", "block_id", "block_timestamp", "from_address", "to_address", "contract_address",
@@ -77,7 +79,7 @@ TRANSFER_COLUMNS = (
 def transfer_ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw transfers into valid rows and quarantined rows with the first failed rule."""
     reason = F.lit(None).cast("string")
-    for name, bad in reversed(TRANSFER_RULES):
+    for name, bad in reversed(transfer_rules()):
         reason = F.when(bad, F.lit(name)).otherwise(reason)
     tagged = raw.withColumn("_reason", reason)
     valid = tagged.where(F.col("_reason").isNull()).select(*TRANSFER_COLUMNS)
