@@ -198,15 +198,27 @@ def signer_lifetime_summary(
         )
     )
     both = per_signer.unionByName(programs)
-    return both.agg(
+    means = both.agg(
         F.avg("n_tx").alias("avg_tx"),
-        F.median("n_tx").alias("median_tx"),
         F.avg("tx_per_day").alias("avg_tx_per_day"),
-        F.median("tx_per_day").alias("median_tx_per_day"),
         F.avg("active_days").alias("avg_active_days"),
         F.avg("tenure").alias("avg_days_since_first"),
         F.avg("n_programs").alias("avg_programs"),
     )
+    # Medians over all signers come from value histograms (few distinct values),
+    # never from one task holding every signer's value.
+    medians = [
+        exact_median_by(per_signer, [], "n_tx", "median_tx"),
+        exact_median_by(per_signer, [], "tx_per_day", "median_tx_per_day"),
+    ]
+    stacked = means
+    for m in medians:
+        stacked = stacked.unionByName(m, allowMissingColumns=True)
+    order = (
+        "avg_tx", "median_tx", "avg_tx_per_day", "median_tx_per_day",
+        "avg_active_days", "avg_days_since_first", "avg_programs",
+    )
+    return stacked.agg(*[F.max(c).alias(c) for c in order])
 
 
 def wallet_brand(receiver: Column, signer: Column, rules=K.WALLET_RULES) -> Column:
@@ -302,3 +314,51 @@ def project_daily_stats(near_actions: DataFrame, labels: DataFrame, projects: Da
             coins(F.sum("deposit"), K.YOCTO_PER_COIN).alias("volume"),
         )
     )
+
+
+def attribute_share(
+    attributes: DataFrame,
+    txs: DataFrame,
+    base_key: str = "native_addr",
+    part_key: str = "evm_addr",
+    msg_type: str = "signer",
+    tx_col: str = "tx_id",
+    since: dt.datetime | None = None,
+) -> DataFrame:
+    """Monthly share of ``base_key``-tagged transactions that carry ``part_key``.
+
+    ``attributes`` holds one row per message attribute (``tx_col``,
+    ``block_timestamp``, ``msg_type``, ``attribute_key``, ``attribute_value``);
+    ``txs`` is the chain's transaction table. Output per month: all distinct
+    transactions, distinct transactions tagged with the base key, with the part
+    key, and their ratio as a fraction. The last three are NULL in a month that
+    lacks either key.
+
+    Distinct transactions are counted per (month, key) first, so the distinct
+    count shuffles on the transaction id; the per-month pivot then works on at
+    most two rows per month.
+    """
+    if since is not None:
+        attributes = attributes.where(F.col("block_timestamp") >= F.lit(since))
+        txs = txs.where(F.col("block_timestamp") >= F.lit(since))
+    tagged = (
+        attributes.where((F.col("msg_type") == msg_type) & F.col("attribute_key").isin(base_key, part_key))
+        .groupBy(period_start("block_timestamp", "month").alias("month"), "attribute_key")
+        .agg(F.count_distinct(tx_col).alias("n"))
+        .groupBy("month")
+        .agg(
+            F.max(F.when(F.col("attribute_key") == base_key, F.col("n"))).alias("_base"),
+            F.max(F.when(F.col("attribute_key") == part_key, F.col("n"))).alias("_part"),
+        )
+    )
+    both = F.col("_base").isNotNull() & F.col("_part").isNotNull()
+    overall = txs.groupBy(period_start("block_timestamp", "month").alias("month")).agg(
+        F.count_distinct(tx_col).alias("n_overall_tx")
+    )
+    return overall.join(tagged, "month", "left").select(
+        "month",
+        "n_overall_tx",
+        F.when(both, F.col("_base")).alias("n_tx"),
+        F.when(both, F.col("_part")).alias("n_part_tx"),
+        F.when(both, F.col("_part") / F.col("_base")).alias("share"),
+    )
