@@ -165,6 +165,11 @@ def circulating_supply(spark: SparkSession, data_dir: str, since=None) -> DataFr
     return supply.circulating_supply(zero_address_supply(spark, data_dir))
 
 
+def authorized_circulation(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Running USDq issued by the minter, less treasury holdings, per day."""
+    return supply.circulating_supply(authorized_supply(spark, data_dir), issued="authorized_amount")
+
+
 def supply_calendar_fill(spark: SparkSession, data_dir: str, since=None, start: dt.date = dt.date(2024, 3, 1), as_of: dt.date = dt.date(2024, 6, 29)) -> DataFrame:
     """Circulating USDq on every calendar day, carried forward."""
     return supply.fill_calendar(circulating_supply(spark, data_dir), "circulating", start, as_of)
@@ -313,6 +318,11 @@ def first_touch_qualification(spark: SparkSession, data_dir: str, since=None) ->
     return cohorts.first_touch(t, cohorts.welcome_transfers(t))
 
 
+def qualification_summary(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """How many welcome receivers there are, and how many did or did not qualify."""
+    return cohorts.qualification_summary(first_touch_qualification(spark, data_dir))
+
+
 def _touch(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_touch_qualification(spark, data_dir)
 
@@ -368,6 +378,11 @@ def estimated_balances(spark: SparkSession, data_dir: str, since=None) -> DataFr
     return cohorts.estimated_balances(cohort_ledger_funded(spark, data_dir))
 
 
+def negative_balances(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Funded-cohort balances that went below zero, a check of the ledger's completeness."""
+    return cohorts.estimated_balances(cohort_ledger_funded(spark, data_dir), negative_only=True)
+
+
 def capital_in_action(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """Daily wNEAR bought, lent and swapped to staked tokens by qualified members and their relay."""
     lg = Ledger(spark, data_dir, since)

@@ -341,12 +341,14 @@ def write_clustered(
 ) -> None:
     """Lay a table out by ``partition_by`` folders, sorted inside each file.
 
-    Rows are hash-distributed by the partition column so each partition folder
-    is written by few tasks, then sorted by ``sort_by`` so Parquet min/max
-    statistics prune row groups on those columns.
+    Rows are range-partitioned on the partition column and then the sort
+    columns, so a busy day is split over several tasks (each writing one file
+    of contiguous key ranges) instead of landing in one task, and every file
+    covers a narrow range of the sort keys. Sorting within each task then
+    gives Parquet min/max statistics that prune row groups on those columns.
     """
     (
-        df.repartition(partition_by)
+        df.repartitionByRange(partition_by, *sort_by)
         .sortWithinPartitions(partition_by, *sort_by)
         .write.mode(mode)
         .partitionBy(partition_by)
