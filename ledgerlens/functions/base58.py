@@ -1,55 +1,56 @@
-"""Base58 payload decoding, the one step that runs in Python workers.
-
-Spark has no base58 codec (``conv`` stops at base 36), so decoding is an Arrow
-batched pandas UDF. Callers filter to the few instructions that need decoding
-(compute budget rows) before applying it, so only those rows cross into Python.
+"""Base58 payload decoding with built-in Spark expressions.
+
+Spark has no base58 codec (``conv`` stops at base 36), so decoding is written
+with higher-order array functions: the payload's characters become digits, and
+a fold over the digits keeps the decoded number as a little-endian byte array,
+multiplying it by 58 and adding each digit with a carry. Everything stays in
+the JVM and inside whole-stage code generation, so no row crosses into Python.
+The work per payload grows with the square of its length; callers decode the
+short compute-budget payloads, which they filter to before decoding.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-# Ship this module's code with the UDF, so Python workers decode without
-# needing the package installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The Bitcoin base58 alphabet, in digit order 0..57.
 ALPHABET = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
-_DIGIT = {ch: i for i, ch in enumerate(ALPHABET)}
 
 
-def base58_to_hex(text: str | None) -> str | None:
-    """'0x' plus lower-case hex of the decoded bytes; None when not base58.
+def _no_bytes() -> Column:
+    return F.array().cast("array<int>")
 
-    Each leading '1' is one zero byte, as in the Bitcoin encoding.
-    """
-    if text is None:
-        return None
-    value = 0
-    for ch in text:
-        d = _DIGIT.get(ch)
-        if d is None:
-            return None
-        value = value * 58 + d
-    zeros = len(text) - len(text.lstrip("1"))
-    body = value.to_bytes((value.bit_length() + 7) // 8, "big") if value else b""
-    return "0x" + (b"\x00" * zeros + body).hex()
 
+def _times58_plus(acc: Column, digit: Column) -> Column:
+    """The little-endian byte array ``acc`` times 58 plus ``digit``."""
 
-@F.pandas_udf(StringType())
-def base58_hex_udf(data: pd.Series) -> pd.Series:
-    return data.map(base58_to_hex, na_action="ignore")
+    def step(state: Column, b: Column) -> Column:
+        v = b * 58 + state["carry"]
+        return F.struct(F.floor(v / 256).cast("int").alias("carry"), F.concat(state["out"], F.array(v % 256)).alias("out"))
+
+    def finish(state: Column) -> Column:
+        return F.when(state["carry"] > 0, F.concat(state["out"], F.array(state["carry"]))).otherwise(state["out"])
+
+    start = F.struct(digit.alias("carry"), _no_bytes().alias("out"))
+    return F.aggregate(acc, start, step, finish)
 
 
 def data_hex(data: str | Column) -> Column:
-    """Hex of a base58 payload column."""
-    return base58_hex_udf(F.col(data) if isinstance(data, str) else data)
+    """'0x' plus lower-case hex of the bytes a base58 payload decodes to.
+
+    Each leading '1' is one zero byte, as in the Bitcoin encoding. NULL when
+    the payload is NULL or holds a character outside the alphabet.
+    """
+    text = F.col(data) if isinstance(data, str) else data
+    digits = F.transform(F.split(text, ""), lambda ch: F.instr(F.lit(ALPHABET), ch) - 1)
+    # split('') of an empty string gives [''], whose one "digit" would be -1.
+    digits = F.when(text == "", _no_bytes()).otherwise(digits)
+    valid = ~F.exists(digits, lambda d: d < 0)
+    little_endian = F.aggregate(digits, _no_bytes(), _times58_plus)
+    body = F.array_join(F.transform(F.reverse(little_endian), lambda b: F.lpad(F.lower(F.hex(b)), 2, "0")), "")
+    zeros = F.length(F.regexp_extract(text, r"^(1*)", 1))
+    return F.when(valid, F.concat(F.lit("0x"), F.repeat(F.lit("00"), zeros), body))
 
 
 def opcode(hex_col: Column) -> Column:

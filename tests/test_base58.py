@@ -1,4 +1,4 @@
-"""Base58 decoding of compute budget payloads."""
+"""Base58 decoding of compute budget payloads, checked against a plain Python decoder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,24 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgerlens.functions.base58 import ALPHABET, base58_to_hex, data_hex, opcode
+from ledgerlens.functions.base58 import ALPHABET, data_hex, opcode
+
+_DIGIT = {ch: i for i, ch in enumerate(ALPHABET)}
+
+
+def base58_to_hex(text: str | None) -> str | None:
+    """Brute-force reference decoder: big-integer arithmetic in Python."""
+    if text is None:
+        return None
+    value = 0
+    for ch in text:
+        d = _DIGIT.get(ch)
+        if d is None:
+            return None
+        value = value * 58 + d
+    zeros = len(text) - len(text.lstrip("1"))
+    body = value.to_bytes((value.bit_length() + 7) // 8, "big") if value else b""
+    return "0x" + (b"\x00" * zeros + body).hex()
 
 
 def _encode(raw: bytes) -> str:
@@ -39,9 +56,11 @@ def test_round_trip(raw: bytes):
     assert base58_to_hex(_encode(raw)) == "0x" + raw.hex()
 
 
-def test_udf_and_opcode_on_spark(spark):
+def test_spark_decoder_and_opcode(spark):
     rng = random.Random(7)
-    payloads = ["4", "3", "14", None, "0OIl", ""] + [_encode(rng.randbytes(rng.randint(1, 12))) for _ in range(50)]
+    payloads = ["4", "3", "14", "1", "11", "1112", None, "0OIl", "", "4 ", "z" * 30]
+    payloads += [_encode(rng.randbytes(rng.randint(1, 40))) for _ in range(200)]
+    payloads += [_encode(b"\x00" * rng.randint(1, 3) + rng.randbytes(rng.randint(0, 12))) for _ in range(50)]
     df = spark.createDataFrame([(p,) for p in payloads], "data string")
     rows = df.select("data", data_hex("data").alias("hex")).select("data", "hex", opcode("hex").alias("op")).collect()
     for r in rows:
