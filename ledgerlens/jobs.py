@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
-from ledgerlens.operators.refresh import TableSpec, refresh
+from ledgerlens.operators.refresh import TableSpec, materialize, refresh
 from ledgerlens.plans import activity, cohorts, fees, flows, nft, scores, supply, swaps
 from ledgerlens.sources.tables import Ledger
 
@@ -327,10 +327,15 @@ def _touch(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_touch_qualification(spark, data_dir)
 
 
+def _cohort(users: DataFrame) -> DataFrame:
+    """A cohort's user column, computed once for jobs that join it several times."""
+    return materialize(users.select("user"))
+
+
 def cohort_daily_tx(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """Daily transactions of qualified members, direct and relayed."""
     lg = Ledger(spark, data_dir, since)
-    return cohorts.cohort_daily_tx(lg.near_txs, cohorts.qualified_members(_touch(spark, data_dir)))
+    return cohorts.cohort_daily_tx(lg.near_txs, _cohort(cohorts.qualified_members(_touch(spark, data_dir))))
 
 
 def onboarding_fees(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
@@ -346,7 +351,7 @@ def first_signed_tx_fees(spark: SparkSession, data_dir: str, since=None) -> Data
 def cohort_ledger_funded(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """Daily STRIDE and native ledger of qualified members, sales netted, relay fees charged."""
     lg = Ledger(spark, data_dir, since)
-    members = cohorts.qualified_members(_touch(spark, data_dir))
+    members = _cohort(cohorts.qualified_members(_touch(spark, data_dir)))
     return cohorts.cohort_ledger(
         lg.ft_transfers, lg.near_txs, lg.dex_trades, members, K.STRIDE_TOKEN, "STRIDE",
         drop_system="inbound", relay=K.STRIDE_RELAY, net_sales=True,
@@ -356,7 +361,7 @@ def cohort_ledger_funded(spark: SparkSession, data_dir: str, since=None) -> Data
 def cohort_ledger_activity(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """Daily PUP and native ledger of first-activity users, sales in their own column."""
     lg = Ledger(spark, data_dir, since)
-    users = first_activity(spark, data_dir)
+    users = _cohort(first_activity(spark, data_dir))
     return cohorts.cohort_ledger(
         lg.ft_transfers, lg.near_txs, lg.dex_trades, users, K.PUP_TOKEN, "PUP",
         drop_system="inbound", relay=None, net_sales=False,
@@ -366,7 +371,7 @@ def cohort_ledger_activity(spark: SparkSession, data_dir: str, since=None) -> Da
 def cohort_ledger_relay(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """Daily wNEAR and native ledger of relay-cohort users, system transfers dropped, sales netted."""
     lg = Ledger(spark, data_dir, since)
-    users = relay_cohort(spark, data_dir)
+    users = _cohort(relay_cohort(spark, data_dir))
     return cohorts.cohort_ledger(
         lg.ft_transfers, lg.near_txs, lg.dex_trades, users, K.WNEAR, "wNEAR",
         drop_system="both", relay=None, net_sales=True,
@@ -386,7 +391,7 @@ def negative_balances(spark: SparkSession, data_dir: str, since=None) -> DataFra
 def capital_in_action(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """Daily wNEAR bought, lent and swapped to staked tokens by qualified members and their relay."""
     lg = Ledger(spark, data_dir, since)
-    members = cohorts.qualified_members(_touch(spark, data_dir))
+    members = _cohort(cohorts.qualified_members(_touch(spark, data_dir)))
     return cohorts.capital_in_action(lg.dex_trades, lg.near_actions, members)
 
 

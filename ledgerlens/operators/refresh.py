@@ -226,6 +226,19 @@ def read_target(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for a derived set (a cohort, a list of swap transactions) that one job
+    joins several times: Catalyst re-plans each use with different pushed
+    filters, so the exchanges are not reused and every use would re-read the
+    fact tables. The checkpoint files live in the session's checkpoint folder,
+    so the result survives the loss of the executors that computed it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     work_root(spark)
     return df.checkpoint(eager=True)
