@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
@@ -84,24 +84,30 @@ def swap_legs(
 
     Per (transaction, outer instruction), the transfer at inner position 0 is
     the out leg and the last one is the in leg (a lone transfer is both). Exact
-    repeated transfer rows are removed first. The last leg is found with a
-    struct ``max`` (NULL positions sort first, so they lose to any real one)
-    instead of a window, so it combines map-side.
+    repeated transfer rows are removed first.
+
+    The transfers meet the swap list in one join on ``tx_id``, which also
+    carries the swapper and DEX along; the repeat removal and a window over
+    (transaction, instruction) then reuse that partitioning, so the transfers
+    are scanned once and the swap list is read once. The window ranks the
+    transfers from the last position down (a NULL position ranks below any
+    real one) and each kept row is exploded into the legs it stands for.
     """
     t = svm_transfers
     if since is not None:
         t = t.where(F.col("block_timestamp") >= F.lit(since))
-    # Semi join first: the shuffle on tx_id then also serves the distinct and the per-instruction grouping.
-    t = t.join(swaps.select("tx_id"), "tx_id", "left_semi")
-    t = t.select("tx_id", "index", "inner_index", "mint", "amount", "decimal", "tx_from", "tx_to").distinct()
-    cols = ["mint", "amount", "decimal"]
-    outs = t.where(F.col("inner_index") == 0).select("tx_id", "index", *cols, F.lit("out").alias("leg"))
-    last = (
-        t.groupBy("tx_id", "index")
-        .agg(F.max(F.struct("inner_index", "mint", "amount", "decimal", "tx_from", "tx_to")).alias("r"))
-        .select("tx_id", "index", *[F.col(f"r.{c}").alias(c) for c in cols], F.lit("in").alias("leg"))
+    t = (
+        t.select("tx_id", "index", "inner_index", "mint", "amount", "decimal", "tx_from", "tx_to")
+        .join(swaps.select("tx_id", "block_timestamp", "swapper", "platform"), "tx_id")
+        .distinct()
+    )
+    order = [F.col(c).desc_nulls_last() for c in ("inner_index", "mint", "amount", "decimal", "tx_from", "tx_to")]
+    ranked = t.withColumn("_rank", F.row_number().over(Window.partitionBy("tx_id", "index").orderBy(*order)))
+    is_out, is_last = F.col("inner_index") == 0, F.col("_rank") == 1
+    legs = ranked.where(is_out | is_last).select(
+        "tx_id", "block_timestamp", "swapper", "platform", "mint", "amount", "decimal",
+        F.explode(F.array_compact(F.array(F.when(is_out, F.lit("out")), F.when(is_last, F.lit("in"))))).alias("leg"),
     )
-    legs = outs.unionByName(last).join(swaps, "tx_id")
     decimals = F.col("decimal") if default_decimals is None else F.coalesce("decimal", F.lit(default_decimals))
     legs = legs.select(
         "tx_id",
