@@ -256,6 +256,10 @@ def write_merged(
     With ``partition_by``, only the partitions present in ``merged`` are
     replaced (dynamic partition overwrite); the rest of the table is untouched.
     """
+    if partition_by:
+        # Rows of one partition value go to one task, so each folder gets one file
+        # instead of one per task that happened to hold some of its rows.
+        merged = merged.repartition(partition_by)
     merged = _cut_lineage(spark, merged)
     writer = merged.write.mode("overwrite")
     if partition_by:
@@ -312,6 +316,9 @@ def merge_into(
         new_rows = insert_missing(target, source, keys)
         append_rows(path, new_rows.select(*(target.columns if target is not None else source.columns)))
         return
+    # The key check, the touched partitions and the merge all read the source:
+    # compute it once rather than re-reading its fact window three times.
+    source = materialize(source)
     assert_unique_keys(source, keys)
     if spec.mode == "keep_earliest":
         write_merged(spark, path, keep_earliest(target, source, keys, spec.time_col))
