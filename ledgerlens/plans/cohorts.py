@@ -1,9 +1,10 @@
 """First-seen tables, user cohorts and what the cohorts do.
 
-Cohorts are sets of accounts that can grow with the data, so they are never
-broadcast by hint; they filter facts through ``left_semi`` joins, and fact rows
-are aggregated per account before such a join wherever the measure allows, so
-hot accounts (relays, funding wallets) reach the join as one row per day.
+Cohorts are sets of accounts that can grow with the data, so they are
+broadcast only after a row count proves them small; otherwise they filter facts
+through shuffled ``left_semi`` joins, and fact rows are aggregated per account
+before such a join wherever the measure allows, so hot accounts (relays,
+funding wallets) reach the join as one row per day.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
 from ledgerlens.functions.scalar import coins, dotted_platform, first_element, month_start, sum_if, utc_day
+from ledgerlens.operators.joins import fits_broadcast
+from ledgerlens.operators.refresh import materialize
 from ledgerlens.plans.activity import successful_calls
 from ledgerlens.plans.supply import args_amount
 
@@ -169,8 +172,13 @@ def first_touch(ft_transfers: DataFrame, welcome: DataFrame) -> DataFrame:
     welcome per receiver, and the first inbound transfer per address (a
     map-side combined ``min`` over all transfers).
     """
-    firsts = welcome.groupBy("receiver").agg(F.min("block_timestamp").alias("first_welcome_ts"))
-    inbound = ft_transfers.groupBy(F.col("to_address").alias("receiver")).agg(F.min("block_timestamp").alias("first_receive_ts"))
+    firsts = materialize(welcome.groupBy("receiver").agg(F.min("block_timestamp").alias("first_welcome_ts")))
+    rows = ft_transfers.select(F.col("to_address").alias("receiver"), "block_timestamp")
+    if fits_broadcast(firsts):
+        # A bounded receiver list filters the transfers before they are grouped,
+        # so only the receivers' rows are aggregated and shuffled.
+        rows = rows.join(F.broadcast(firsts.select("receiver")), "receiver", "left_semi")
+    inbound = rows.groupBy("receiver").agg(F.min("block_timestamp").alias("first_receive_ts"))
     return firsts.join(inbound, "receiver", "left").select(
         "receiver",
         "first_receive_ts",
@@ -229,11 +237,17 @@ def first_signed_tx_fees(near_txs: DataFrame, touch: DataFrame) -> DataFrame:
     """Per day, the sum over members of the mean fee of their first signed transaction(s).
 
     Two map-side combinable aggregates: fees per (signer, time), then the
-    earliest (time, fee sum, count) per signer; only then the member filter.
+    earliest (time, fee sum, count) per signer. A member list that fits a
+    broadcast filters the transactions first; a larger one is applied after
+    the aggregates, when each signer is one row.
     """
-    per_time = near_txs.groupBy("signer_id", "block_timestamp").agg(F.sum("fee").alias("fee"), F.count(F.lit(1)).alias("n"))
-    first = per_time.groupBy("signer_id").agg(F.min(F.struct("block_timestamp", "fee", "n")).alias("f"))
     m = qualified_members(touch).select("user")
+    txs = near_txs
+    if fits_broadcast(m):
+        # A bounded member list filters the transactions before both aggregates.
+        txs = txs.join(F.broadcast(m), txs["signer_id"] == m["user"], "left_semi")
+    per_time = txs.groupBy("signer_id", "block_timestamp").agg(F.sum("fee").alias("fee"), F.count(F.lit(1)).alias("n"))
+    first = per_time.groupBy("signer_id").agg(F.min(F.struct("block_timestamp", "fee", "n")).alias("f"))
     first = first.join(m, first["signer_id"] == m["user"], "left_semi")
     return first.groupBy(utc_day("f.block_timestamp").alias("day")).agg(
         F.sum(coins(F.col("f.fee"), K.YOCTO_PER_COIN) / F.col("f.n")).alias("total_tx_fee")
