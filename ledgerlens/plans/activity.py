@@ -166,7 +166,10 @@ def signer_lifetime_summary(
     Per-signer transaction statistics and per-signer program counts are built
     separately and stacked with NULLs in each other's columns; one global
     aggregate then averages each measure over the signers that have it, so no
-    join between the two is needed.
+    join between the two is needed. The exact medians use Spark's ``median``,
+    which keeps one count per distinct value and merges partial counts from
+    every task: its memory follows the distinct transaction counts and
+    per-day ratios (a bounded set), not the number of signers.
     """
     txs = svm_txs.where(~is_vote()).select(first_element("signers").alias("signer"), utc_day("block_timestamp").alias("day"))
     if excluded_signers:
@@ -198,27 +201,15 @@ def signer_lifetime_summary(
         )
     )
     both = per_signer.unionByName(programs)
-    means = both.agg(
+    return both.agg(
         F.avg("n_tx").alias("avg_tx"),
+        F.median("n_tx").alias("median_tx"),
         F.avg("tx_per_day").alias("avg_tx_per_day"),
+        F.median("tx_per_day").alias("median_tx_per_day"),
         F.avg("active_days").alias("avg_active_days"),
         F.avg("tenure").alias("avg_days_since_first"),
         F.avg("n_programs").alias("avg_programs"),
     )
-    # Medians over all signers come from value histograms (few distinct values),
-    # never from one task holding every signer's value.
-    medians = [
-        exact_median_by(per_signer, [], "n_tx", "median_tx"),
-        exact_median_by(per_signer, [], "tx_per_day", "median_tx_per_day"),
-    ]
-    stacked = means
-    for m in medians:
-        stacked = stacked.unionByName(m, allowMissingColumns=True)
-    order = (
-        "avg_tx", "median_tx", "avg_tx_per_day", "median_tx_per_day",
-        "avg_active_days", "avg_days_since_first", "avg_programs",
-    )
-    return stacked.agg(*[F.max(c).alias(c) for c in order])
 
 
 def wallet_brand(receiver: Column, signer: Column, rules=K.WALLET_RULES) -> Column:
