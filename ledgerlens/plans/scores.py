@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.scalar import month_start
 from ledgerlens.operators.aggregates import discrete_quantile
+from ledgerlens.operators.refresh import materialize
 
 
 def score_distribution(wallet_scores: DataFrame) -> DataFrame:
@@ -67,10 +68,11 @@ def top_wallet_profiles(
     """Profiles of the top ``k`` wallets: max nonce and active months over ``months``
     months before ``as_of``, and all-time USD volume sent.
 
-    The wallet list holds at most ``k`` rows, so it is broadcast to both fact
-    scans and each fact side is aggregated per wallet before the inner joins.
+    The wallet list holds at most ``k`` rows: it is ranked once (checkpointed,
+    since three joins read it), broadcast to both fact scans, and each fact
+    side is aggregated per wallet before the inner joins.
     """
-    top = F.broadcast(top_wallets(wallet_scores, chain, score_date, k))
+    top = F.broadcast(materialize(top_wallets(wallet_scores, chain, score_date, k)))
     start = F.add_months(F.lit(as_of), -months).cast("timestamp_ntz")
     end = F.lit(dt.datetime.combine(as_of, dt.time()))
     txs = near_txs.where((F.col("block_timestamp") >= start) & (F.col("block_timestamp") < end))
