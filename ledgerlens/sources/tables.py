@@ -110,12 +110,17 @@ class Ledger:
     ``block_timestamp >= since``; the literal bound is pushed to the Parquet
     scan. Dimension tables are never cut. ``full`` gives the uncut tables, for
     inputs that must cover all history (cohorts, first-seen times).
+
+    Each table is read once per instance: later uses get the same DataFrame, so
+    a job that reads a table several times lists its files once and its plans
+    share one relation.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, since=None):
         self.spark = spark
         self.data_dir = data_dir
         self.since = since
+        self._tables: dict[str, DataFrame] = {}
 
     @property
     def full(self) -> "Ledger":
@@ -124,7 +129,9 @@ class Ledger:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        df = read_table(self.spark, self.data_dir, name)
-        if self.since is not None and "block_timestamp" in SCHEMAS[name].fieldNames():
-            df = df.where(F.col("block_timestamp") >= F.lit(self.since))
-        return df
+        if name not in self._tables:
+            df = read_table(self.spark, self.data_dir, name)
+            if self.since is not None and "block_timestamp" in SCHEMAS[name].fieldNames():
+                df = df.where(F.col("block_timestamp") >= F.lit(self.since))
+            self._tables[name] = df
+        return self._tables[name]
