@@ -94,6 +94,11 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# A fact table stored in day folders (as ``write_clustered`` lays it out) has this
+# partition column, holding the UTC date of its block_timestamp.
+DAY_PARTITION = "day"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -108,7 +113,8 @@ class Ledger:
 
     With ``since``, every fact table (one with a ``block_timestamp``) is cut to
     ``block_timestamp >= since``; the literal bound is pushed to the Parquet
-    scan. Dimension tables are never cut. ``full`` gives the uncut tables, for
+    scan, and a table stored in day folders is also cut on its folder column,
+    so whole folders are skipped. Dimension tables are never cut. ``full`` gives the uncut tables, for
     inputs that must cover all history (cohorts, first-seen times).
 
     Each table is read once per instance: later uses get the same DataFrame, so
@@ -132,6 +138,10 @@ class Ledger:
         if name not in self._tables:
             df = read_table(self.spark, self.data_dir, name)
             if self.since is not None and "block_timestamp" in SCHEMAS[name].fieldNames():
-                df = df.where(F.col("block_timestamp") >= F.lit(self.since))
+                cond = F.col("block_timestamp") >= F.lit(self.since)
+                if DAY_PARTITION in df.columns:
+                    # Stored in day folders: the same bound on the folder column skips whole folders.
+                    cond = cond & (F.col(DAY_PARTITION) >= F.to_date(F.lit(self.since)))
+                df = df.where(cond)
             self._tables[name] = df
         return self._tables[name]

@@ -49,3 +49,17 @@ def test_label_filter_reaches_the_scan(spark, data_root):
     plan = _plan(jobs.exchange_flows(spark, str(data_root / "sf0.001")))
     scans = re.findall(r"\(\d+\) Scan parquet[^\n]*\nOutput[^\n]*\nBatched[^\n]*\nLocation: [^\n]*\n(?:PartitionFilters[^\n]*\n)?PushedFilters: ([^\n]*)", plan)
     assert any("EqualTo(label_type,cex)" in p for p in scans)
+
+
+def test_day_folders_are_pruned_by_the_refresh_bound(spark, data_root, tmp_path):
+    from ledgerlens.operators.refresh import write_clustered
+    from ledgerlens.sources.tables import read_table
+
+    src = str(data_root / "sf0.001")
+    txs = read_table(spark, src, "svm_txs")
+    write_clustered(txs.withColumn("day", txs["block_timestamp"].cast("date")), str(tmp_path / "svm_txs.parquet"), "day", ["block_timestamp"])
+    since = dt.datetime(2024, 6, 1, 12)
+    got = jobs.daily_tx_stats(spark, str(tmp_path), since=since)
+    assert re.search(r"PartitionFilters: \[[^\n]*day[^\n]*>= 2024-06-01", _plan(got))
+    want = jobs.daily_tx_stats(spark, src, since=since)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
