@@ -5,7 +5,7 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -86,3 +86,11 @@ def starts_with_any(c: Column, prefixes: Iterable[str]) -> Column:
     for p in prefixes:
         out = out | c.startswith(p)
     return out
+
+
+def literal_lookup(key: Column, mapping: Mapping[str, str]) -> Column:
+    """The value ``mapping`` gives ``key``; NULL for other keys or an empty mapping."""
+    out = F.lit(None).cast("string")
+    for k, v in mapping.items():
+        out = F.when(key == F.lit(k), F.lit(v)).otherwise(out)
+    return out

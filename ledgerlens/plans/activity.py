@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from ledgerlens import constants as K
 from ledgerlens.functions.scalar import (
     coins,
     ends_with_any,
+    literal_lookup,
     first_element,
     period_start,
     short_id,
@@ -100,13 +101,15 @@ def program_daily_tx(
     labels: DataFrame,
     inner: bool = False,
     excluded: Sequence[str] = K.SYSTEM_PROGRAMS,
+    overrides: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Distinct transactions per day and program, with a display name.
 
     ``inner`` selects instructions called inside other programs instead of the
     outer ones. Counts are aggregated before the name lookup, so the join sees
-    one row per day and program; the name is the smallest label whose
-    lower-cased address equals the lower-cased id, else a shortened id.
+    one row per day and program; the name is the ``overrides`` entry for the
+    exact id, else the smallest label whose lower-cased address equals the
+    lower-cased id, else a shortened id.
     """
     level = F.col("inner_index").isNotNull() if inner else F.col("inner_index").isNull()
     counts = (
@@ -120,7 +123,9 @@ def program_daily_tx(
         .select(
             "day",
             "program_id",
-            F.coalesce(F.col("name"), short_id("program_id")).alias("program_name"),
+            F.coalesce(literal_lookup(F.col("program_id"), overrides or {}), F.col("name"), short_id("program_id")).alias(
+                "program_name"
+            ),
             "n_tx",
         )
     )

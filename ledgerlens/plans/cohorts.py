@@ -343,8 +343,15 @@ def estimated_balances(
     by_user: bool = True,
     by_symbol: bool = False,
     negative_only: bool = False,
+    users: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Estimated balance (in - out - fees) per token and type, optionally per user and symbol."""
+    """Estimated balance (in - out - fees) per token and type, optionally per user and symbol.
+
+    ``negative_only`` keeps balances below zero (a sign of missing inflows);
+    ``users`` restricts the ledger to chosen accounts before summing.
+    """
+    if users is not None:
+        ledger = ledger.where(F.col("user").isin(list(users)))
     keys = ["contract_address", "transfer_type"] + (["symbol"] if by_symbol else []) + (["user"] if by_user else [])
     out = ledger.groupBy(*keys).agg(
         F.sum(F.col("transfer_in") - F.col("transfer_out") - F.col("fees")).alias("estimated_balance")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
 from ledgerlens.functions.base58 import data_hex, opcode
-from ledgerlens.functions.scalar import coins, first_element, sum_if, utc_day
+from ledgerlens.functions.scalar import coins, first_element, literal_lookup, sum_if, utc_day
 from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.plans.activity import is_vote
 
@@ -144,6 +145,7 @@ def program_fee_attribution(
     excluded: tuple[str, ...] = K.SYSTEM_PROGRAMS,
     bridge_program: str = K.BRIDGE_PROGRAM,
     bridge_alias: str = "bridge-callers",
+    renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Top ``k`` programs by attributed fees since ``since``.
 
@@ -153,7 +155,8 @@ def program_fee_attribution(
     transaction's own instruction list, so no join with the instruction table
     is needed for them. A transaction is priority when exactly one of its outer
     budget instructions has opcode 03. Programs that call the bridge as an
-    inner instruction share one name.
+    inner instruction share one name; ``renames`` gives chosen ids a display
+    name of their own, ahead of that rule.
     """
     txs = svm_txs.where(F.col("block_timestamp") >= F.lit(since))
     instrs = svm_instrs.where(F.col("block_timestamp") >= F.lit(since))
@@ -187,7 +190,11 @@ def program_fee_attribution(
         "fee_share",
         "unit_share",
         "priority",
-        F.when(F.col("_caller").isNotNull(), F.lit(bridge_alias)).otherwise(F.col("program_id")).alias("program"),
+        F.coalesce(
+            literal_lookup(F.col("program_id"), renames or {}),
+            F.when(F.col("_caller").isNotNull(), F.lit(bridge_alias)),
+            F.col("program_id"),
+        ).alias("program"),
     )
     agg = named.groupBy("program").agg(
         F.coalesce(F.sum(F.when(~F.col("priority"), F.col("fee_share"))), F.lit(0.0)).alias("base_fees"),

@@ -149,17 +149,28 @@ def fill_calendar(
     value: str,
     start: dt.date,
     end: dt.date,
+    seed: bool = False,
 ) -> DataFrame:
-    """Each calendar day in range with the latest value on or before it inside the range.
+    """Each calendar day in range with the latest value on or before it.
 
-    Leading days before the first value stay NULL. The calendar and the series
-    are both one row per day, so the join and the ordered window are small.
+    By default only values inside the range count, so leading days before the
+    first value stay NULL; with ``seed`` the latest value before ``start``
+    carries into the range too. The calendar and the series are both one row
+    per day, so the join and the ordered window are small.
     """
     spark = series.sparkSession
     days = calendar(spark, start, end)
     inside = series.where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end))).select("day", F.col(value).alias("_v"))
+    if seed:
+        before = series.where((F.col("day") < F.lit(start)) & F.col(value).isNotNull())
+        prior = before.agg(F.max_by(F.col(value), F.col("day")).alias("_v")).select(
+            F.date_sub(F.lit(start), 1).alias("day"), "_v"
+        )
+        days = days.unionByName(prior.select("day"))
+        inside = inside.unionByName(prior)
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.join(inside, "day", "left").select("day", F.last("_v", ignorenulls=True).over(w).alias("value"))
+    filled = days.join(inside, "day", "left").select("day", F.last("_v", ignorenulls=True).over(w).alias("value"))
+    return filled.where(F.col("day") >= F.lit(start))
 
 
 def bridged_circulation(bridge_moves: DataFrame) -> DataFrame:

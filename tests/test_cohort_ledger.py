@@ -124,3 +124,13 @@ def test_balances_sum_ledger_terms(spark):
     assert got == pytest.approx(dict(want))
     negative = {(r.contract_address, r.transfer_type, r.user) for r in cohorts.estimated_balances(ledger, negative_only=True).collect()}
     assert negative == {k for k, v in want.items() if v < 0}
+
+
+def test_balances_of_chosen_users(spark):
+    transfers, txs, trades = _inputs(spark)
+    cohort = spark.createDataFrame([(u,) for u in sorted(MEMBERS)], "user string")
+    ledger = cohorts.cohort_ledger(
+        frame(spark, "ft_transfers", transfers), frame(spark, "near_txs", txs), frame(spark, "dex_trades", trades), cohort, TOKEN, "TOK",
+    )
+    users = {r.user for r in cohorts.estimated_balances(ledger, users=["bob.near"]).collect()}
+    assert users == {"bob.near"}

@@ -62,3 +62,53 @@ def test_score_spread_example(spark):
     )
     r = scores.score_spread(hist).collect()[0]
     assert (r.avg_score, r.median_score, r.percentile90_score, r.percentile99_score) == (pytest.approx(1.0), 0, 1, 5)
+
+
+def test_calendar_fill_example_and_seed(spark):
+    from ledgerlens.plans import supply
+
+    series = spark.createDataFrame(
+        [(dt.date(2023, 12, 31), 3.0), (dt.date(2024, 1, 2), 5.0), (dt.date(2024, 1, 4), 7.0)], "day date, circulating double"
+    )
+    start, end = dt.date(2024, 1, 1), dt.date(2024, 1, 4)
+    plain = [r.value for r in supply.fill_calendar(series, "circulating", start, end).orderBy("day").collect()]
+    seeded = [r.value for r in supply.fill_calendar(series, "circulating", start, end, seed=True).orderBy("day").collect()]
+    assert plain == [None, 5.0, 5.0, 7.0]
+    assert seeded == [3.0, 5.0, 5.0, 7.0]
+
+
+def test_program_name_overrides_labels(spark):
+    def row(tx, prog, day=1):
+        return dict(tx_id=tx, block_timestamp=ts(day), index=0, inner_index=None, program_id=prog, signer="s", succeeded=True, data="x")
+    instrs = frame(spark, "svm_instrs", [row("a", "ProgAAAA0000ZZZZ"), row("b", "ProgAAAA0000ZZZZ"), row("c", "ProgBBBB1111YYYY")])
+    labels = frame(spark, "addr_labels", [dict(address="progaaaa0000zzzz", blockchain="eclipse", address_name="Alpha", label_type="dex")])
+    plain = {r.program_id: (r.program_name, r.n_tx) for r in activity.program_daily_tx(instrs, labels).collect()}
+    assert plain == {"ProgAAAA0000ZZZZ": ("Alpha", 2), "ProgBBBB1111YYYY": ("Prog...YYYY", 1)}
+    named = {r.program_id: r.program_name for r in activity.program_daily_tx(instrs, labels, overrides={"ProgAAAA0000ZZZZ": "Main"}).collect()}
+    assert named == {"ProgAAAA0000ZZZZ": "Main", "ProgBBBB1111YYYY": "Prog...YYYY"}
+
+
+def test_fee_attribution_shares_and_renames(spark):
+    from ledgerlens import constants as K
+    from ledgerlens.plans import fees
+
+    def tx(tx_id, fee, units, programs):
+        return dict(tx_id=tx_id, block_id=1, block_timestamp=ts(1, 5, month=7), inserted_at=ts(1, 6, month=7), signers=["p"],
+                    succeeded=True, fee=raw(fee), units_consumed=units, log_messages=[],
+                    instructions=[{"program_id": p, "data": "x"} for p in programs])
+    txs = frame(spark, "svm_txs", [
+        tx("t1", 4_000_000_000, 400, [K.BUDGET_PROGRAM, "AppOne", "AppTwo", "AppOne"]),  # 1 coin and 100 units per instruction
+        tx("t2", 2_000_000_000, 10, ["AppTwo", "Caller"]),
+    ])
+    instrs = frame(spark, "svm_instrs", [
+        # t1 sets a priority fee once (budget payload '4' decodes to byte 03)
+        dict(tx_id="t1", block_timestamp=ts(1, 5, month=7), index=0, inner_index=None, program_id=K.BUDGET_PROGRAM, signer="p", succeeded=True, data="4"),
+        dict(tx_id="t2", block_timestamp=ts(1, 5, month=7), index=1, inner_index=0, program_id=K.BRIDGE_PROGRAM,
+             outer_program_id="Caller", signer="p", succeeded=True, data="x"),
+    ])
+    got = {r.program: tuple(r)[1:] for r in fees.program_fee_attribution(txs, instrs, dt.datetime(2024, 6, 28), renames={"AppTwo": "Two"}).collect()}
+    assert got == {
+        "AppOne": (0.0, 2.0, 200, 1, 0, 1),
+        "Two": (1.0, 1.0, 105, 2, 1, 1),
+        "bridge-callers": (1.0, 0.0, 5, 1, 1, 0),
+    }
