@@ -444,6 +444,10 @@ def top_wallet_profiles(spark: SparkSession, data_dir: str, since=None, score_da
 _START = D(2024, 3, 1)
 
 
+# Transaction- and sale-keyed tables are stored in day folders of their block time.
+_BY_DAY = {"partition_by": "day", "partition_from": "block_timestamp"}
+
+
 def _daily(name: str, keys: tuple[str, ...] = ("day",), **kw) -> TableSpec:
     return TableSpec(name=name, keys=keys, period_col="day", partition_by="day", default_start=_START, **kw)
 
@@ -476,22 +480,22 @@ TABLES: dict[str, TableSpec] = {
         _daily("bridge_flows_by_platform", ("day", "platform")),
         _daily("exchange_flows", ("day", "exchange_name")),
         _daily("exchange_token_flows", ("day", "exchange_name", "contract_address", "symbol")),
-        TableSpec("reconstruct_swaps", ("tx_id",), "block_timestamp", 3, "day", default_start=_START),
+        TableSpec("reconstruct_swaps", ("tx_id",), "block_timestamp", 3, "day", default_start=_START, **_BY_DAY),
         TableSpec("dex_stats", ("dex_name",), mode="reload"),
         TableSpec("signer_first_tx", ("signer",), "first_ts", 2, "day_exact", mode="insert_missing", default_start=_START),
         TableSpec("app_first_use", ("signer",), "first_ts", 2, "day_exact", mode="insert_missing", default_start=_START),
         TableSpec("suffix_user_first_tx", ("signer_id",), None, mode="keep_earliest", time_col="first_ts"),
         TableSpec("token_first_seen", ("contract_address",), None, mode="insert_missing"),
         TableSpec("first_activity", ("user",), "first_activity", 1, mode="keep_earliest", time_col="first_activity", default_start=_START),
-        TableSpec("relay_usage", ("tx_hash",), "block_timestamp", 2, default_start=_START),
-        TableSpec("welcome_transfers", ("block_timestamp", "tx_hash", "receiver"), "block_timestamp", 2, default_start=_START),
+        TableSpec("relay_usage", ("tx_hash",), "block_timestamp", 2, default_start=_START, **_BY_DAY),
+        TableSpec("welcome_transfers", ("block_timestamp", "tx_hash", "receiver"), "block_timestamp", 2, default_start=_START, **_BY_DAY),
         TableSpec("first_touch_qualification", ("receiver",), None, mode="insert_missing"),
         _daily("cohort_daily_tx"),
         TableSpec("cohort_ledger_funded", cohorts.LEDGER_KEYS, "day", 3, partition_by="day", default_start=_START),
         TableSpec("cohort_ledger_activity", cohorts.LEDGER_KEYS, "day", 3, partition_by="day", default_start=_START),
         TableSpec("cohort_ledger_relay", cohorts.LEDGER_KEYS, "day", 3, partition_by="day", default_start=_START),
         _daily("capital_in_action"),
-        TableSpec("sales_with_royalty", ("receipt_id", "token_id"), "block_timestamp", 2, default_start=_START),
+        TableSpec("sales_with_royalty", ("receipt_id", "token_id"), "block_timestamp", 2, default_start=_START, **_BY_DAY),
         _daily("nft_collection_daily", ("day", "nft_address")),
         _daily("nft_platform_daily", ("day", "platform_name")),
         TableSpec("score_distribution", ("chain", "score_date", "score"), "score_date", 2, partition_by="score_date", group_col="chain", default_start=_START),

@@ -39,7 +39,11 @@ class TableSpec:
     ``lookback`` counts ``unit`` periods (day, week or month) before it.
     ``mode`` is one of upsert, insert_missing, keep_earliest or reload.
     ``partition_by`` names the layout column whose touched partitions are
-    rewritten; without it a merge rewrites the whole table.
+    rewritten; without it a merge rewrites the whole table. ``partition_from``
+    names a timestamp column whose UTC date fills ``partition_by`` when rows
+    are stored, for tables keyed by an entity whose time never changes (a
+    transaction, a sale): each key then always lands in the same folder, and a
+    refresh rewrites only the days it re-read.
     ``group_col`` keeps one high-water mark per group (for example per chain),
     so a lagging group is not skipped by a leading one.
     """
@@ -51,6 +55,7 @@ class TableSpec:
     unit: str = "day"
     mode: str = "upsert"
     partition_by: str | None = None
+    partition_from: str | None = None
     default_start: dt.datetime = dt.datetime(1970, 1, 1)
     group_col: str | None = None
     time_col: str | None = None
@@ -312,6 +317,8 @@ def merge_into(
     if spec.mode == "reload":
         guarded_reload(spark, path, source)
         return
+    if spec.partition_from:
+        source = source.withColumn(spec.partition_by, F.to_date(F.col(spec.partition_from)))
     if spec.mode == "insert_missing":
         new_rows = insert_missing(target, source, keys)
         append_rows(path, new_rows.select(*(target.columns if target is not None else source.columns)))

@@ -31,3 +31,16 @@ def test_backfill_then_refresh_is_stable(spark, data_root, tmp_path, name):
     jobs.refresh_table(spark, name, data_dir, path, now=NOW)
     second = _rows(read_target(spark, path), cols)
     assert diff(second, first) == []
+
+
+def test_refresh_rewrites_only_recent_day_folders(spark, data_root, tmp_path):
+    path = tmp_path / "sales_with_royalty"
+    data_dir = str(data_root / "sf0.001")
+    jobs.refresh_table(spark, "sales_with_royalty", data_dir, str(path), now=NOW)
+    folders = sorted(p for p in path.iterdir() if p.name.startswith("day="))
+    before = {p.name: sorted(f.name for f in p.iterdir()) for p in folders}
+    jobs.refresh_table(spark, "sales_with_royalty", data_dir, str(path), now=NOW)
+    after = {p.name: sorted(f.name for f in p.iterdir()) for p in sorted(path.iterdir()) if p.name.startswith("day=")}
+    assert before.keys() == after.keys()
+    assert after[folders[0].name] == before[folders[0].name]      # an old day is left as written
+    assert after[folders[-1].name] != before[folders[-1].name]    # the last days are re-read and rewritten
