@@ -395,6 +395,26 @@ def capital_in_action(spark: SparkSession, data_dir: str, since=None) -> DataFra
     return cohorts.capital_in_action(lg.dex_trades, lg.near_actions, members)
 
 
+def capital_in_action_activity(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Daily wNEAR bought, lent and swapped to staked tokens by first-activity users (no relay)."""
+    lg = Ledger(spark, data_dir, since)
+    users = _cohort(first_activity(spark, data_dir))
+    return cohorts.capital_in_action(lg.dex_trades, lg.near_actions, users, relays=())
+
+
+def capital_in_action_relay(
+    spark: SparkSession, data_dir: str, since=None, as_of: dt.date = dt.date(2024, 6, 30), days: int = 90
+) -> DataFrame:
+    """The same measures for wallet-family users active in the ``days`` before ``as_of`` and their relay,
+    over those days."""
+    start = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
+    full = Ledger(spark, data_dir)
+    users = _cohort(cohorts.active_relay_cohort(full.near_txs, cohorts.relay_cohort(full.near_txs), as_of, days))
+    lg = Ledger(spark, data_dir, start)
+    out = cohorts.capital_in_action(lg.dex_trades, lg.near_actions, users, relays=(K.TEMPO_RELAY,))
+    return out.where(F.col("day") < F.lit(as_of))
+
+
 def volume_in_numeraire(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """Monthly outbound volume of welcome receivers in tokens, USD and NEAR."""
     lg = Ledger(spark, data_dir, since)
@@ -495,6 +515,8 @@ TABLES: dict[str, TableSpec] = {
         TableSpec("cohort_ledger_activity", cohorts.LEDGER_KEYS, "day", 3, partition_by="day", default_start=_START),
         TableSpec("cohort_ledger_relay", cohorts.LEDGER_KEYS, "day", 3, partition_by="day", default_start=_START),
         _daily("capital_in_action"),
+        _daily("capital_in_action_activity"),
+        _daily("capital_in_action_relay"),
         TableSpec("sales_with_royalty", ("receipt_id", "token_id"), "block_timestamp", 2, default_start=_START, **_BY_DAY),
         _daily("nft_collection_daily", ("day", "nft_address")),
         _daily("nft_platform_daily", ("day", "platform_name")),
