@@ -8,6 +8,8 @@ rows by key. The pieces:
 * ``upsert``, ``insert_missing``, ``keep_earliest`` and ``audited_upsert`` are pure
   ``DataFrame -> DataFrame`` merges; keys compare NULL-safe, so a NULL key is
   stored once instead of being inserted again on every run.
+* ``merge_earliest`` appends new keys and rewrites only when a stored
+  first-seen time is lowered.
 * ``write_merged`` publishes a merge. The merged rows are checkpointed to the
   session's checkpoint folder first, which cuts their lineage off the files
   about to be replaced; a partitioned table then overwrites only the partitions
@@ -274,6 +276,41 @@ def write_merged(
     writer.parquet(path)
 
 
+def merge_earliest(
+    spark: SparkSession,
+    path: str,
+    target: DataFrame | None,
+    source: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+) -> None:
+    """Publish a keep-earliest merge, rewriting the table only when a stored time drops.
+
+    Source keys are matched with the stored ones (NULL-safe). Keys not stored
+    yet are appended as new files, which is the usual refresh: first-seen
+    tables mostly gain keys. Only when some stored time is lowered (a late,
+    earlier row) is the whole table rewritten with the per-key minimum.
+    """
+    if target is None:
+        write_merged(spark, path, source.select(*keys, time_col))
+        return
+    stored = target.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(time_col).alias("_old"))
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & source[k].eqNullSafe(stored[f"_k_{k}"])
+    matched = materialize(
+        source.select(*keys, time_col).join(stored, cond, "left").select(*keys, time_col, "_old", f"_k_{keys[0]}")
+    )
+    # A stored key is recognised by its matched key column, which is NULL only when unmatched
+    # (or when the key itself is NULL; then the stored time tells them apart).
+    is_new = F.col(f"_k_{keys[0]}").isNull() & F.col("_old").isNull()
+    lowered = matched.where(~is_new & (F.col(time_col) < F.col("_old")))
+    if lowered.isEmpty():
+        append_rows(path, matched.where(is_new).select(*keys, time_col))
+        return
+    write_merged(spark, path, keep_earliest(target, source, keys, time_col))
+
+
 def append_rows(path: str, rows: DataFrame, partition_by: str | None = None) -> None:
     writer = rows.write.mode("append")
     if partition_by:
@@ -328,7 +365,7 @@ def merge_into(
     source = materialize(source)
     assert_unique_keys(source, keys)
     if spec.mode == "keep_earliest":
-        write_merged(spark, path, keep_earliest(target, source, keys, spec.time_col))
+        merge_earliest(spark, path, target, source, keys, spec.time_col)
         return
     if spec.partition_by and target is not None:
         # Only stored rows of the partitions the source rewrites take part.

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.scalar import utc_day
-from ledgerlens.operators.refresh import TableSpec, keep_earliest, merge_into, read_target, write_merged
+from ledgerlens.operators.refresh import TableSpec, merge_earliest, merge_into, read_target
 
 BATCH_COL = "_batch"
 PERIOD_COL = "_period"
@@ -86,14 +86,15 @@ def first_seen_batch(
     """``foreachBatch`` function keeping a first-seen table by ``min``.
 
     ``min`` is idempotent, so a replayed batch leaves the table unchanged and no
-    landing table is needed.
+    landing table is needed. New keys are appended; the table is rewritten only
+    when a batch lowers a stored time.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = compute(batch)
         target = read_target(spark, target_path)
-        write_merged(spark, target_path, keep_earliest(target, fresh, list(keys), time_col))
+        merge_earliest(spark, target_path, target, fresh, list(keys), time_col)
 
     return run
 

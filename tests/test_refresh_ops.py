@@ -122,3 +122,29 @@ def test_refresh_restates_only_lookback_days(spark):
     assert bound == D(2024, 3, 2)
     got = _rows(read_target(spark, path), "day", "count")
     assert got == [(dt.date(2024, 3, 1), 1), (dt.date(2024, 3, 2), 2), (dt.date(2024, 3, 3), 1)]
+
+
+def test_merge_earliest_appends_new_keys_and_rewrites_on_a_lowered_time(spark, tmp_path):
+    import datetime as dt
+
+    from ledgerlens.operators.refresh import merge_earliest, read_target
+
+    path = str(tmp_path / "first_seen")
+    schema = "k string, t timestamp_ntz"
+    d = dt.datetime
+    merge_earliest(spark, path, None, spark.createDataFrame([("a", d(2024, 5, 2)), (None, d(2024, 5, 3))], schema), ["k"], "t")
+    files = sorted(p.name for p in (tmp_path / "first_seen").glob("*.parquet"))
+    # only new keys (b) and later times (a, NULL): an append, the first files stay
+    later = spark.createDataFrame([("a", d(2024, 5, 9)), ("b", d(2024, 5, 4)), (None, d(2024, 5, 8))], schema)
+    merge_earliest(spark, path, read_target(spark, path), later, ["k"], "t")
+    after = sorted(p.name for p in (tmp_path / "first_seen").glob("*.parquet"))
+    assert set(files) < set(after)
+    rows = {r.k: r.t for r in read_target(spark, path).collect()}
+    assert rows == {"a": d(2024, 5, 2), "b": d(2024, 5, 4), None: d(2024, 5, 3)}
+    # a late, earlier row for a: the table is rewritten with the minimum
+    earlier = spark.createDataFrame([("a", d(2024, 5, 1)), ("c", d(2024, 5, 5))], schema)
+    merge_earliest(spark, path, read_target(spark, path), earlier, ["k"], "t")
+    rows = [(r.k, r.t) for r in read_target(spark, path).collect()]
+    assert sorted(rows, key=str) == sorted(
+        [("a", d(2024, 5, 1)), ("b", d(2024, 5, 4)), ("c", d(2024, 5, 5)), (None, d(2024, 5, 3))], key=str
+    )
