@@ -264,9 +264,10 @@ def write_merged(
     replaced (dynamic partition overwrite); the rest of the table is untouched.
     """
     if partition_by:
-        # Rows of one partition value go to one task, so each folder gets one file
-        # instead of one per task that happened to hold some of its rows.
-        merged = merged.repartition(partition_by)
+        # Rebalance on the partition column: rows of a folder meet in few tasks, so
+        # each folder gets few files, while adaptive execution splits a large
+        # folder over several tasks and merges small ones.
+        merged = merged.hint("rebalance", partition_by)
     merged = _cut_lineage(spark, merged)
     writer = merged.write.mode("overwrite")
     if partition_by:
