@@ -246,11 +246,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    work_root(spark)
-    return df.checkpoint(eager=True)
-
-
 def write_merged(
     spark: SparkSession,
     path: str,
@@ -268,7 +263,7 @@ def write_merged(
         # each folder gets few files, while adaptive execution splits a large
         # folder over several tasks and merges small ones.
         merged = merged.hint("rebalance", partition_by)
-    merged = _cut_lineage(spark, merged)
+    merged = materialize(merged)
     writer = merged.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -295,16 +290,14 @@ def merge_earliest(
     if target is None:
         write_merged(spark, path, source.select(*keys, time_col))
         return
-    stored = target.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(time_col).alias("_old"))
+    stored = target.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(time_col).alias("_old"), F.lit(True).alias("_stored")
+    )
     cond = F.lit(True)
     for k in keys:
         cond = cond & source[k].eqNullSafe(stored[f"_k_{k}"])
-    matched = materialize(
-        source.select(*keys, time_col).join(stored, cond, "left").select(*keys, time_col, "_old", f"_k_{keys[0]}")
-    )
-    # A stored key is recognised by its matched key column, which is NULL only when unmatched
-    # (or when the key itself is NULL; then the stored time tells them apart).
-    is_new = F.col(f"_k_{keys[0]}").isNull() & F.col("_old").isNull()
+    matched = materialize(source.select(*keys, time_col).join(stored, cond, "left").select(*keys, time_col, "_old", "_stored"))
+    is_new = F.col("_stored").isNull()
     lowered = matched.where(~is_new & (F.col(time_col) < F.col("_old")))
     if lowered.isEmpty():
         append_rows(path, matched.where(is_new).select(*keys, time_col))
