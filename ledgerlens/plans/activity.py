@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
@@ -19,7 +19,6 @@ from ledgerlens.functions.scalar import (
     starts_with_any,
     utc_day,
 )
-from ledgerlens.operators.aggregates import exact_median_by
 from ledgerlens.operators.joins import bounded_broadcast, label_lookup
 
 
@@ -64,35 +63,55 @@ def app_daily_activity(svm_instrs: DataFrame, program: str = K.DEFAULT_APP_PROGR
 def daily_tx_stats(svm_txs: DataFrame, scale: float = K.LAMPORTS_PER_COIN) -> DataFrame:
     """Daily transaction, success, block, fee and compute totals with an exact median fee.
 
-    Fees are summed exactly as decimals and divided once. The median comes from
-    a per-day fee histogram (see ``exact_median_by``), joined back on the day.
+    One scan of the transactions: each transaction yields a fee row (its fee
+    as key, carrying its count, success and compute) and a block row (its
+    block id as key). Both are counted per (day, kind, key) with a map-side
+    combine, so the shuffle carries a day's distinct fees and distinct blocks,
+    never its transactions. A running count over each day's fee keys then
+    locates the two middle fees (the median, interpolated), and one final
+    per-day aggregate gives every column. Fees are summed exactly as decimals
+    and divided once.
     """
-    txs = svm_txs.select(
-        utc_day("block_timestamp").alias("day"),
-        "block_id",
-        "succeeded",
-        "fee",
-        "units_consumed",
-        "units_limit",
+    fee_row = F.struct(
+        F.lit(0).alias("kind"),
+        F.col("fee").cast("decimal(38,0)").alias("key"),
+        F.lit(1).alias("n"),
+        F.col("succeeded").cast("int").alias("ok"),
+        F.col("units_consumed").alias("units"),
+        F.col("units_limit").alias("limit"),
     )
-    totals = txs.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_tx"),
-        F.count_if(F.col("succeeded")).alias("n_succeeded"),
-        F.count_distinct("block_id").alias("n_blocks"),
-        coins(F.sum("fee"), scale).alias("total_fees"),
-        F.sum("units_consumed").alias("total_compute_units"),
-        F.sum("units_limit").alias("total_compute_limit"),
+    block_row = F.struct(
+        F.lit(1).alias("kind"),
+        F.col("block_id").cast("decimal(38,0)").alias("key"),
+        F.lit(0).alias("n"),
+        F.lit(0).alias("ok"),
+        F.lit(None).cast("long").alias("units"),
+        F.lit(None).cast("long").alias("limit"),
     )
-    median = exact_median_by(txs, ["day"], F.col("fee").cast("double") / F.lit(scale), "median_fee")
-    return totals.join(median, "day", "left").select(
-        "day",
-        "n_tx",
-        "n_succeeded",
-        "n_blocks",
-        "total_fees",
-        "median_fee",
-        "total_compute_units",
-        "total_compute_limit",
+    rows = svm_txs.select(utc_day("block_timestamp").alias("day"), F.explode(F.array(fee_row, block_row)).alias("r")).select(
+        "day", "r.*"
+    )
+    keyed = rows.groupBy("day", "kind", "key").agg(
+        F.sum("n").alias("n"), F.sum("ok").alias("ok"), F.sum("units").alias("units"), F.sum("limit").alias("limit")
+    )
+    by_day = Window.partitionBy("day")
+    running = by_day.orderBy("kind", "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = keyed.select(
+        "*",
+        F.sum("n").over(running).alias("_cum"),
+        F.sum("n").over(by_day).alias("_total"),
+    )
+    fee, is_fee = F.col("key"), F.col("kind") == 0
+    lo = F.min(F.when(is_fee & (F.col("_cum") >= F.floor((F.col("_total") + 1) / 2)), fee))
+    hi = F.min(F.when(is_fee & (F.col("_cum") >= F.floor(F.col("_total") / 2) + 1), fee))
+    return ranked.groupBy("day").agg(
+        F.sum("n").alias("n_tx"),
+        F.sum("ok").alias("n_succeeded"),
+        F.count_if(F.col("kind") == 1).alias("n_blocks"),
+        coins(F.sum(F.when(is_fee, fee * F.col("n"))), scale).alias("total_fees"),
+        ((lo.cast("double") + hi.cast("double")) / 2 / F.lit(scale)).alias("median_fee"),
+        F.sum("units").alias("total_compute_units"),
+        F.sum("limit").alias("total_compute_limit"),
     )
 
 
