@@ -20,6 +20,7 @@ from ledgerlens.functions.scalar import (
     utc_day,
 )
 from ledgerlens.operators.joins import bounded_broadcast, label_lookup
+from ledgerlens.operators.refresh import materialize
 
 
 def is_vote(instructions: str = "instructions", vote_program: str = K.VOTE_PROGRAM) -> Column:
@@ -316,8 +317,10 @@ def top_projects(
 
 def project_daily_stats(near_actions: DataFrame, labels: DataFrame, projects: DataFrame) -> DataFrame:
     """Daily calls, transactions, signers and attached deposit per listed project."""
+    # The mapping derives from the top-k over all calls: compute it once for the
+    # size check and the join.
     mapping = project_labels(labels).join(F.broadcast(projects), "project_name", "left_semi")
-    mapping = bounded_broadcast(mapping)
+    mapping = bounded_broadcast(materialize(mapping))
     calls = successful_calls(near_actions)
     return (
         calls.join(mapping, calls["receiver_id"] == mapping["address"])

@@ -12,6 +12,7 @@ from ledgerlens import constants as K
 from ledgerlens.functions.base58 import data_hex, opcode
 from ledgerlens.functions.scalar import coins, first_element, literal_lookup, sum_if, utc_day
 from ledgerlens.operators.joins import bounded_broadcast
+from ledgerlens.operators.refresh import materialize
 from ledgerlens.plans.activity import is_vote
 
 
@@ -161,10 +162,13 @@ def program_fee_attribution(
     txs = svm_txs.where(F.col("block_timestamp") >= F.lit(since))
     instrs = svm_instrs.where(F.col("block_timestamp") >= F.lit(since))
     flags = priority_counts(instrs, outer_only=True)
+    # Computed once from the instructions, then size-checked and broadcast.
     callers = bounded_broadcast(
-        instrs.where(F.col("inner_index").isNotNull() & (F.col("program_id") == bridge_program))
-        .select(F.col("outer_program_id").alias("_caller"))
-        .distinct()
+        materialize(
+            instrs.where(F.col("inner_index").isNotNull() & (F.col("program_id") == bridge_program))
+            .select(F.col("outer_program_id").alias("_caller"))
+            .distinct()
+        )
     )
     per_tx = (
         txs.select(
