@@ -281,9 +281,10 @@ def cohort_ledger(
     """Daily in, out, fees and DEX sales per cohort member, token and transfer type.
 
     Each transfer is split into a debit leg for the sender and a credit leg for
-    the receiver; legs, signed fees, relayed fees and sales are all reduced per
-    (day, account, token) first and then stacked, so no full outer join is
-    needed and a sale without a transfer that day still gets its row.
+    the receiver in one scan; legs, fees (signed and relayed, also one scan)
+    and sales are all reduced per (day, account, token) first and then
+    stacked, so no full outer join is needed and a sale without a transfer
+    that day still gets its row.
 
     ``drop_system`` is 'inbound' (credits from 'system' are ignored) or 'both'
     (transfers from 'system' are ignored entirely). Fees, in coins, are booked
@@ -299,22 +300,34 @@ def cohort_ledger(
     if drop_system == "both":
         t = t.where(F.col("from_address") != "system")
     base = [utc_day("block_timestamp").alias("day"), "contract_address", "symbol", "transfer_type"]
-    out_legs = t.groupBy(*base, F.col("from_address").alias("user")).agg(F.sum("amount").alias("amt"))
-    in_rows = t.where(F.col("from_address") != "system") if drop_system == "inbound" else t
-    in_legs = in_rows.groupBy(*base, F.col("to_address").alias("user")).agg(F.sum("amount").alias("amt"))
+    # One scan of the transfers: each yields a debit leg for its sender and, unless
+    # it comes from 'system' in inbound mode, a credit leg for its receiver.
+    credit = F.col("from_address") != "system" if drop_system == "inbound" else F.lit(True)
+    legs = t.select(
+        *base,
+        F.explode(
+            F.array_compact(
+                F.array(
+                    F.struct(F.col("from_address").alias("user"), F.lit(0.0).alias("cr"), F.col("amount").alias("dr")),
+                    F.when(credit, F.struct(F.col("to_address").alias("user"), F.col("amount").alias("cr"), F.lit(0.0).alias("dr"))),
+                )
+            )
+        ).alias("leg"),
+    )
+    moved = legs.groupBy("day", "contract_address", "symbol", "transfer_type", F.col("leg.user").alias("user")).agg(
+        F.sum("leg.cr").alias("cr"), F.sum("leg.dr").alias("dr")
+    )
     native = [F.lit(K.NATIVE_CONTRACT).alias("contract_address"), F.lit(K.NATIVE_SYMBOL).alias("symbol"), F.lit("native").alias("transfer_type")]
-    signed = near_txs.groupBy(utc_day("block_timestamp").alias("day"), F.col("signer_id").alias("user")).agg(
-        coins(F.sum("fee"), K.YOCTO_PER_COIN).alias("fee")
+    # One scan of the transactions: the fee goes to the signer and, for the relay's
+    # transactions, also to the receiver it relayed for.
+    payers = [F.col("signer_id")] + ([F.when(F.col("signer_id") == relay, F.col("receiver_id"))] if relay is not None else [])
+    fee_rows = (
+        near_txs.select(utc_day("block_timestamp").alias("day"), "fee", F.explode(F.array_compact(F.array(*payers))).alias("user"))
+        .groupBy("day", "user")
+        .agg(coins(F.sum("fee"), K.YOCTO_PER_COIN).alias("fee"))
+        .join(fee_members, "user", "left_semi")
+        .select("day", "user", *native, "fee")
     )
-    fee_rows = signed
-    if relay is not None:
-        relayed = (
-            near_txs.where(F.col("signer_id") == relay)
-            .groupBy(utc_day("block_timestamp").alias("day"), F.col("receiver_id").alias("user"))
-            .agg(coins(F.sum("fee"), K.YOCTO_PER_COIN).alias("fee"))
-        )
-        fee_rows = fee_rows.unionByName(relayed)
-    fee_rows = fee_rows.join(fee_members, "user", "left_semi").select("day", "user", *native, "fee")
     sales = (
         dex_trades.where(F.col("token_in_contract") == token)
         .groupBy(utc_day("block_timestamp").alias("day"), F.col("trader").alias("user"))
@@ -322,8 +335,7 @@ def cohort_ledger(
         .select("day", "user", F.lit(token).alias("contract_address"), F.lit(token_symbol).alias("symbol"), F.lit("nep141").alias("transfer_type"), "sold")
     )
     entries = (
-        _entries(out_legs.join(members, "user", "left_semi"), transfer_out=F.col("amt"))
-        .unionByName(_entries(in_legs.join(members, "user", "left_semi"), transfer_in=F.col("amt")))
+        _entries(moved.join(members, "user", "left_semi"), transfer_in=F.col("cr"), transfer_out=F.col("dr"))
         .unionByName(_entries(fee_rows, fees=F.col("fee")))
         .unionByName(_entries(sales.join(members, "user", "left_semi"), sold=F.col("sold")))
     )
