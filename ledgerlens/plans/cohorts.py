@@ -92,9 +92,8 @@ def first_activity(
     farm_deposit = (m == "ft_transfer_call") & (F.get_json_object("args", "$.receiver_id") == farm)
     claim = m.isin("claim", "withdraw_reward") & (F.col("receiver_id") == farm)
     stakes = calls.where((m == "deposit_and_stake") | farm_deposit | claim).select(F.col("signer_id").alias("user"), "block_timestamp")
-    buys = nft_trades.select(F.col("buyer_address").alias("user"), "block_timestamp")
-    sells = nft_trades.select(F.col("seller_address").alias("user"), "block_timestamp")
-    rows = trades.unionByName(stakes).unionByName(buys).unionByName(sells)
+    nft_sides = nft_trades.select(F.explode(F.array("buyer_address", "seller_address")).alias("user"), "block_timestamp")
+    rows = trades.unionByName(stakes).unionByName(nft_sides)
     rows = rows.where(F.col("user").isNotNull() & ~F.col("user").isin(list(excluded)))
     return rows.groupBy("user").agg(F.min("block_timestamp").alias("first_activity"))
 
@@ -112,9 +111,13 @@ def relay_usage(near_txs: DataFrame, relays: Sequence[str] = K.RELAYS) -> DataFr
 
 def relay_cohort(near_txs: DataFrame, relay: str = K.TEMPO_RELAY, suffix: str = K.TEMPO_SUFFIX) -> DataFrame:
     """Users of a wallet family: those its relay served plus direct signers with its suffix."""
-    relayed = relay_usage(near_txs).where(F.col("signer") == relay).select("user")
-    direct = suffix_user_first_tx(near_txs, suffix).select(F.col("signer_id").alias("user"))
-    return relayed.unionByName(direct).distinct()
+    relays = list(K.RELAYS)
+    # One scan: the receiver of the family relay's transactions (unless it is a relay),
+    # and the signer when it carries the family suffix (unless it is a relay).
+    relayed = F.when((F.col("signer_id") == relay) & ~F.col("receiver_id").isin(relays), F.col("receiver_id"))
+    direct = F.when(F.col("signer_id").endswith(suffix) & ~F.col("signer_id").isin(relays), F.col("signer_id"))
+    users = near_txs.select(F.explode(F.array_compact(F.array(relayed, direct))).alias("user"))
+    return users.distinct()
 
 
 def active_relay_cohort(
@@ -129,18 +132,18 @@ def active_relay_cohort(
     """Wallet-family users active in the ``days`` days before ``as_of``.
 
     A transaction qualifies when its signer has the suffix, is the relay, or is
-    a cohort user. The OR with a set membership is split into a plain filter and
-    a semi join whose results are united; the final distinct removes overlaps.
-    The user is the receiver when a relay signs, else the signer.
+    a cohort user. The window's transactions are read once and flagged by a
+    left join with the cohort, so the OR with a set membership needs no second
+    scan. The user is the receiver when a relay signs, else the signer.
     """
     end = dt.datetime.combine(as_of, dt.time())
     start = end - dt.timedelta(days=days)
     txs = near_txs.where((F.col("block_timestamp") >= F.lit(start)) & (F.col("block_timestamp") < F.lit(end))).select(
         "signer_id", "receiver_id"
     )
-    plain = txs.where(F.col("signer_id").endswith(suffix) | (F.col("signer_id") == relay))
-    members = txs.join(cohort, txs["signer_id"] == cohort["user"], "left_semi")
-    rows = plain.unionByName(members)
+    known = cohort.select(F.col("user").alias("_member"), F.lit(True).alias("_is_member")).distinct()
+    flagged = txs.join(known, txs["signer_id"] == known["_member"], "left")
+    rows = flagged.where(F.col("signer_id").endswith(suffix) | (F.col("signer_id") == relay) | F.col("_is_member").isNotNull())
     user = F.when(F.col("signer_id").isin(list(relays)), F.col("receiver_id")).otherwise(F.col("signer_id"))
     return rows.select(user.alias("user")).distinct()
 
@@ -207,20 +210,23 @@ def cohort_daily_tx(near_txs: DataFrame, members: DataFrame, relay: str = K.STRI
     signer reaches the join as one row per day.
     """
     m = members.select("user")
-    direct = near_txs.groupBy(utc_day("block_timestamp").alias("day"), F.col("signer_id").alias("user")).agg(
-        F.count(F.lit(1)).alias("n")
+    # One scan: a transaction counts for its signer, and a relay transaction also for its receiver.
+    roles = F.array_compact(
+        F.array(
+            F.struct(F.col("signer_id").alias("user"), F.lit(1).alias("direct"), F.lit(0).alias("relayed")),
+            F.when(
+                F.col("signer_id") == relay,
+                F.struct(F.col("receiver_id").alias("user"), F.lit(0).alias("direct"), F.lit(1).alias("relayed")),
+            ),
+        )
     )
-    direct = direct.join(m, "user", "left_semi").select("day", F.col("n").alias("n_direct_tx"), F.lit(0).cast("bigint").alias("n_relay_tx"))
-    relayed = (
-        near_txs.where(F.col("signer_id") == relay)
-        .groupBy(utc_day("block_timestamp").alias("day"), F.col("receiver_id").alias("user"))
-        .agg(F.count(F.lit(1)).alias("n"))
+    per_user = (
+        near_txs.select(utc_day("block_timestamp").alias("day"), F.explode(roles).alias("r"))
+        .groupBy("day", F.col("r.user").alias("user"))
+        .agg(F.sum("r.direct").alias("n_direct_tx"), F.sum("r.relayed").alias("n_relay_tx"))
         .join(m, "user", "left_semi")
-        .select("day", F.lit(0).cast("bigint").alias("n_direct_tx"), F.col("n").alias("n_relay_tx"))
-    )
-    daily = direct.unionByName(relayed).groupBy("day").agg(
-        F.sum("n_direct_tx").alias("n_direct_tx"), F.sum("n_relay_tx").alias("n_relay_tx")
     )
+    daily = per_user.groupBy("day").agg(F.sum("n_direct_tx").alias("n_direct_tx"), F.sum("n_relay_tx").alias("n_relay_tx"))
     return daily.withColumn("total_tx", F.col("n_direct_tx") + F.col("n_relay_tx"))
 
 
@@ -390,11 +396,13 @@ def capital_in_action(
     spark = dex_trades.sparkSession
     actors = cohort.select("user").unionByName(spark.createDataFrame([(r,) for r in relays], "user string")).distinct()
     trades = dex_trades.join(actors, dex_trades["trader"] == actors["user"], "left_semi")
-    bought = trades.where(F.col("token_out_contract") == token).select(
-        "block_timestamp", F.col("amount_out").alias("bought"), F.lit(0.0).alias("deposited"), F.lit(0.0).alias("staked")
-    )
-    to_staked = trades.where((F.col("token_in_contract") == token) & F.col("token_out_contract").isin(list(staked))).select(
-        "block_timestamp", F.lit(0.0).alias("bought"), F.lit(0.0).alias("deposited"), F.col("amount_in").alias("staked")
+    buys = F.col("token_out_contract") == token
+    stakes = (F.col("token_in_contract") == token) & F.col("token_out_contract").isin(list(staked))
+    swaps = trades.where(buys | stakes).select(
+        "block_timestamp",
+        F.when(buys, F.col("amount_out")).otherwise(0.0).alias("bought"),
+        F.lit(0.0).alias("deposited"),
+        F.when(stakes, F.col("amount_in")).otherwise(0.0).alias("staked"),
     )
     calls = successful_calls(near_actions).where(
         (F.col("receiver_id") == token)
@@ -407,7 +415,7 @@ def capital_in_action(
         coins(args_amount(), scale).alias("deposited"),
         F.lit(0.0).alias("staked"),
     )
-    daily = bought.unionByName(to_staked).unionByName(deposits).groupBy(utc_day("block_timestamp").alias("day")).agg(
+    daily = swaps.unionByName(deposits).groupBy(utc_day("block_timestamp").alias("day")).agg(
         F.coalesce(F.sum("bought"), F.lit(0.0)).alias("bought"),
         F.coalesce(F.sum("deposited"), F.lit(0.0)).alias("deposited"),
         F.coalesce(F.sum("staked"), F.lit(0.0)).alias("traded_for_staked"),
