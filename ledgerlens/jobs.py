@@ -11,12 +11,13 @@ it reads the stored latest period, runs the job from that bound, and merges.
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
-from ledgerlens.operators.refresh import TableSpec, materialize, refresh
+from ledgerlens.operators.refresh import TableSpec, materialize, read_target, refresh
 from ledgerlens.plans import activity, cohorts, fees, flows, nft, scores, supply, swaps
 from ledgerlens.sources.tables import Ledger
 
@@ -89,10 +90,10 @@ def top_projects(spark: SparkSession, data_dir: str, since=None, start: D = D(20
     return activity.top_projects(lg.near_actions, lg.addr_labels, start, end, k)
 
 
-def project_daily_stats(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def project_daily_stats(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
     """Daily usage of the top project list."""
     lg = Ledger(spark, data_dir, since)
-    projects = top_projects(spark, data_dir)
+    projects = _stored_or(spark, upstream, "top_projects", lambda: top_projects(spark, data_dir))
     return activity.project_daily_stats(lg.near_actions, lg.addr_labels, projects)
 
 
@@ -323,8 +324,25 @@ def qualification_summary(spark: SparkSession, data_dir: str, since=None) -> Dat
     return cohorts.qualification_summary(first_touch_qualification(spark, data_dir))
 
 
-def _touch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_touch_qualification(spark, data_dir)
+def _stored_or(spark: SparkSession, upstream: str | None, name: str, compute) -> DataFrame:
+    """The derived table ``name`` stored below ``upstream`` when there is one, else ``compute()``.
+
+    Downstream jobs read their upstream tables as stored (as a refresh of the
+    whole catalog leaves them) instead of recomputing them from full history.
+    """
+    if upstream is not None:
+        stored = read_target(spark, f"{upstream.rstrip('/')}/{name}")
+        if stored is not None:
+            return stored
+    return compute()
+
+
+def _touch(spark: SparkSession, data_dir: str, upstream: str | None = None) -> DataFrame:
+    return _stored_or(spark, upstream, "first_touch_qualification", lambda: first_touch_qualification(spark, data_dir))
+
+
+def _first_activity(spark: SparkSession, data_dir: str, upstream: str | None = None) -> DataFrame:
+    return _stored_or(spark, upstream, "first_activity", lambda: first_activity(spark, data_dir))
 
 
 def _cohort(users: DataFrame) -> DataFrame:
@@ -332,36 +350,36 @@ def _cohort(users: DataFrame) -> DataFrame:
     return materialize(users.select("user"))
 
 
-def cohort_daily_tx(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def cohort_daily_tx(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
     """Daily transactions of qualified members, direct and relayed."""
     lg = Ledger(spark, data_dir, since)
-    return cohorts.cohort_daily_tx(lg.near_txs, _cohort(cohorts.qualified_members(_touch(spark, data_dir))))
+    return cohorts.cohort_daily_tx(lg.near_txs, _cohort(cohorts.qualified_members(_touch(spark, data_dir, upstream))))
 
 
-def onboarding_fees(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def onboarding_fees(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
     """Daily fees of transactions reaching members at their first receive."""
-    return cohorts.onboarding_fees(Ledger(spark, data_dir, since).near_txs, _touch(spark, data_dir))
+    return cohorts.onboarding_fees(Ledger(spark, data_dir, since).near_txs, _touch(spark, data_dir, upstream))
 
 
-def first_signed_tx_fees(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def first_signed_tx_fees(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
     """Daily sum of members' first signed transaction fees."""
-    return cohorts.first_signed_tx_fees(Ledger(spark, data_dir).near_txs, _touch(spark, data_dir))
+    return cohorts.first_signed_tx_fees(Ledger(spark, data_dir).near_txs, _touch(spark, data_dir, upstream))
 
 
-def cohort_ledger_funded(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def cohort_ledger_funded(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
     """Daily STRIDE and native ledger of qualified members, sales netted, relay fees charged."""
     lg = Ledger(spark, data_dir, since)
-    members = _cohort(cohorts.qualified_members(_touch(spark, data_dir)))
+    members = _cohort(cohorts.qualified_members(_touch(spark, data_dir, upstream)))
     return cohorts.cohort_ledger(
         lg.ft_transfers, lg.near_txs, lg.dex_trades, members, K.STRIDE_TOKEN, "STRIDE",
         drop_system="inbound", relay=K.STRIDE_RELAY, net_sales=True,
     )
 
 
-def cohort_ledger_activity(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def cohort_ledger_activity(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
     """Daily PUP and native ledger of first-activity users, sales in their own column."""
     lg = Ledger(spark, data_dir, since)
-    users = _cohort(first_activity(spark, data_dir))
+    users = _cohort(_first_activity(spark, data_dir, upstream))
     return cohorts.cohort_ledger(
         lg.ft_transfers, lg.near_txs, lg.dex_trades, users, K.PUP_TOKEN, "PUP",
         drop_system="inbound", relay=None, net_sales=False,
@@ -388,17 +406,17 @@ def negative_balances(spark: SparkSession, data_dir: str, since=None) -> DataFra
     return cohorts.estimated_balances(cohort_ledger_funded(spark, data_dir), negative_only=True)
 
 
-def capital_in_action(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def capital_in_action(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
     """Daily wNEAR bought, lent and swapped to staked tokens by qualified members and their relay."""
     lg = Ledger(spark, data_dir, since)
-    members = _cohort(cohorts.qualified_members(_touch(spark, data_dir)))
+    members = _cohort(cohorts.qualified_members(_touch(spark, data_dir, upstream)))
     return cohorts.capital_in_action(lg.dex_trades, lg.near_actions, members)
 
 
-def capital_in_action_activity(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def capital_in_action_activity(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
     """Daily wNEAR bought, lent and swapped to staked tokens by first-activity users (no relay)."""
     lg = Ledger(spark, data_dir, since)
-    users = _cohort(first_activity(spark, data_dir))
+    users = _cohort(_first_activity(spark, data_dir, upstream))
     return cohorts.capital_in_action(lg.dex_trades, lg.near_actions, users, relays=())
 
 
@@ -448,9 +466,12 @@ def score_distribution(spark: SparkSession, data_dir: str, since=None) -> DataFr
     return scores.score_distribution(s)
 
 
-def score_spread(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
-    """Weighted mean and discrete quantiles per chain and date."""
-    return scores.score_spread(score_distribution(spark, data_dir, since))
+def score_spread(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
+    """Weighted mean and discrete quantiles per chain and date, from the stored histogram when given."""
+    hist = _stored_or(spark, upstream, "score_distribution", lambda: score_distribution(spark, data_dir))
+    if since is not None:
+        hist = hist.where(F.col("score_date") >= F.lit(since.date() if isinstance(since, dt.datetime) else since))
+    return scores.score_spread(hist)
 
 
 def top_wallet_profiles(spark: SparkSession, data_dir: str, since=None, score_date: dt.date = dt.date(2024, 6, 24), k: int = 10_000) -> DataFrame:
@@ -527,12 +548,20 @@ TABLES: dict[str, TableSpec] = {
 
 
 def refresh_table(
-    spark: SparkSession, name: str, data_dir: str, path: str, now: dt.datetime | None = None
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    path: str,
+    now: dt.datetime | None = None,
+    upstream: str | None = None,
 ) -> dt.datetime:
     """Bring the stored table ``name`` at ``path`` up to date from ``data_dir``.
 
-    Returns the lower time bound that was re-read.
+    ``upstream`` is a folder of stored derived tables (by name) that the job
+    reads instead of recomputing them. Returns the lower time bound that was
+    re-read.
     """
     spec = TABLES[name]
     job = globals()[name]
-    return refresh(spark, spec, path, lambda bound: job(spark, data_dir, since=bound), now=now)
+    extra = {"upstream": upstream} if upstream is not None and "upstream" in inspect.signature(job).parameters else {}
+    return refresh(spark, spec, path, lambda bound: job(spark, data_dir, since=bound, **extra), now=now)

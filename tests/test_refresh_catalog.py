@@ -7,6 +7,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from compare import diff
 from ledgerlens import jobs
 from ledgerlens.operators.refresh import read_target
@@ -44,3 +46,27 @@ def test_refresh_rewrites_only_recent_day_folders(spark, data_root, tmp_path):
     assert before.keys() == after.keys()
     assert after[folders[0].name] == before[folders[0].name]      # an old day is left as written
     assert after[folders[-1].name] != before[folders[-1].name]    # the last days are re-read and rewritten
+
+
+def test_refresh_all_feeds_downstream_jobs_from_stored_tables(spark, data_root, tmp_path):
+    from ledgerlens.maintenance import refresh_all
+
+    data_dir = str(data_root / "sf0.001")
+    root = str(tmp_path / "catalog")
+    downstream = ["first_touch_qualification", "first_activity", "top_projects", "score_distribution",
+                  "cohort_daily_tx", "cohort_ledger_funded", "cohort_ledger_activity", "capital_in_action",
+                  "capital_in_action_activity", "project_daily_stats", "score_spread"]
+    refresh_all(spark, data_dir, root, names=downstream, now=NOW)
+    for name in downstream:
+        expected = getattr(jobs, name)(spark, data_dir)
+        cols = expected.columns
+        assert diff(_rows(read_target(spark, f"{root}/{name}"), cols), _rows(expected, cols)) == [], name
+    # An upstream folder whose stored first-activity table is emptied (altered for the test):
+    # a job given that folder must read it, so its ledger has no member rows.
+    altered = str(tmp_path / "altered")
+    read_target(spark, f"{root}/first_activity").where(F.lit(False)).write.parquet(f"{altered}/first_activity")
+    assert jobs.cohort_ledger_activity(spark, data_dir).count() > 0
+    assert jobs.cohort_ledger_activity(spark, data_dir, upstream=altered).count() == 0
+    spread = jobs.score_spread(spark, data_dir, upstream=root)
+    plan = spark._jvm.PythonSQLUtils.explainString(spread._jdf.queryExecution(), "formatted")
+    assert f"{root}/score_distribution" in plan and "wallet_scores" not in plan
