@@ -161,19 +161,28 @@ def authorized_supply(spark: SparkSession, data_dir: str, since=None) -> DataFra
     return supply.authorized_supply(lg.near_actions, lg.ft_transfers)
 
 
-def circulating_supply(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
-    """Running USDq circulation per day."""
-    return supply.circulating_supply(zero_address_supply(spark, data_dir))
+def circulating_supply(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
+    """Running USDq circulation per day, from the stored daily supply table when given."""
+    daily = _stored_or(spark, upstream, "zero_address_supply", lambda: zero_address_supply(spark, data_dir))
+    return supply.circulating_supply(daily)
 
 
-def authorized_circulation(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def authorized_circulation(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
     """Running USDq issued by the minter, less treasury holdings, per day."""
-    return supply.circulating_supply(authorized_supply(spark, data_dir), issued="authorized_amount")
+    daily = _stored_or(spark, upstream, "authorized_supply", lambda: authorized_supply(spark, data_dir))
+    return supply.circulating_supply(daily, issued="authorized_amount")
 
 
-def supply_calendar_fill(spark: SparkSession, data_dir: str, since=None, start: dt.date = dt.date(2024, 3, 1), as_of: dt.date = dt.date(2024, 6, 29)) -> DataFrame:
+def supply_calendar_fill(
+    spark: SparkSession,
+    data_dir: str,
+    since=None,
+    start: dt.date = dt.date(2024, 3, 1),
+    as_of: dt.date = dt.date(2024, 6, 29),
+    upstream: str | None = None,
+) -> DataFrame:
     """Circulating USDq on every calendar day, carried forward."""
-    return supply.fill_calendar(circulating_supply(spark, data_dir), "circulating", start, as_of)
+    return supply.fill_calendar(circulating_supply(spark, data_dir, upstream=upstream), "circulating", start, as_of)
 
 
 def bridged_circulation(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
@@ -275,9 +284,9 @@ def token_first_seen(spark: SparkSession, data_dir: str, since=None) -> DataFram
     return cohorts.token_first_seen(Ledger(spark, data_dir, since).ft_transfers)
 
 
-def new_tokens_monthly(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def new_tokens_monthly(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
     """Token contracts first seen per month."""
-    return cohorts.new_entities(token_first_seen(spark, data_dir))
+    return cohorts.new_entities(_stored_or(spark, upstream, "token_first_seen", lambda: token_first_seen(spark, data_dir)))
 
 
 def launch_platform_counts(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
@@ -396,14 +405,18 @@ def cohort_ledger_relay(spark: SparkSession, data_dir: str, since=None) -> DataF
     )
 
 
-def estimated_balances(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def _funded_ledger(spark: SparkSession, data_dir: str, upstream: str | None) -> DataFrame:
+    return _stored_or(spark, upstream, "cohort_ledger_funded", lambda: cohort_ledger_funded(spark, data_dir, upstream=upstream))
+
+
+def estimated_balances(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
     """Estimated balance per token, type and user of the funded cohort ledger."""
-    return cohorts.estimated_balances(cohort_ledger_funded(spark, data_dir))
+    return cohorts.estimated_balances(_funded_ledger(spark, data_dir, upstream))
 
 
-def negative_balances(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def negative_balances(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
     """Funded-cohort balances that went below zero, a check of the ledger's completeness."""
-    return cohorts.estimated_balances(cohort_ledger_funded(spark, data_dir), negative_only=True)
+    return cohorts.estimated_balances(_funded_ledger(spark, data_dir, upstream), negative_only=True)
 
 
 def capital_in_action(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:

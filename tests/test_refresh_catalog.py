@@ -70,3 +70,18 @@ def test_refresh_all_feeds_downstream_jobs_from_stored_tables(spark, data_root,
     spread = jobs.score_spread(spark, data_dir, upstream=root)
     plan = spark._jvm.PythonSQLUtils.explainString(spread._jdf.queryExecution(), "formatted")
     assert f"{root}/score_distribution" in plan and "wallet_scores" not in plan
+
+
+def test_jobs_on_stored_upstream_tables_match_full_jobs(spark, data_root, tmp_path):
+    from ledgerlens.maintenance import refresh_all
+
+    data_dir = str(data_root / "sf0.001")
+    root = str(tmp_path / "catalog")
+    refresh_all(spark, data_dir, root, names=["zero_address_supply", "authorized_supply", "token_first_seen",
+                                              "first_touch_qualification", "cohort_ledger_funded"], now=NOW)
+    for name in ("circulating_supply", "authorized_circulation", "supply_calendar_fill", "new_tokens_monthly",
+                 "estimated_balances", "negative_balances"):
+        job = getattr(jobs, name)
+        expected = job(spark, data_dir)
+        cols = expected.columns
+        assert diff(_rows(job(spark, data_dir, upstream=root), cols), _rows(expected, cols)) == [], name
