@@ -551,7 +551,7 @@ TABLES: dict[str, TableSpec] = {
         _daily("capital_in_action"),
         _daily("capital_in_action_activity"),
         _daily("capital_in_action_relay"),
-        TableSpec("sales_with_royalty", ("receipt_id", "token_id"), "block_timestamp", 2, default_start=_START, **_BY_DAY),
+        TableSpec("sales_with_royalty", ("receipt_id", "token_id"), "block_timestamp", 2, default_start=_START, repeated_keys=True, **_BY_DAY),
         _daily("nft_collection_daily", ("day", "nft_address")),
         _daily("nft_platform_daily", ("day", "platform_name")),
         TableSpec("score_distribution", ("chain", "score_date", "score"), "score_date", 2, partition_by="score_date", group_col="chain", default_start=_START),

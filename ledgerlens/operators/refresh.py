@@ -47,7 +47,9 @@ class TableSpec:
     transaction, a sale): each key then always lands in the same folder, and a
     refresh rewrites only the days it re-read.
     ``group_col`` keeps one high-water mark per group (for example per chain),
-    so a lagging group is not skipped by a leading one.
+    so a lagging group is not skipped by a leading one. ``repeated_keys``
+    accepts a source that repeats a key (two records of one sale): all source
+    rows of a key then replace its stored rows, which stays idempotent.
     """
 
     name: str
@@ -62,6 +64,7 @@ class TableSpec:
     group_col: str | None = None
     time_col: str | None = None
     audit: bool = False
+    repeated_keys: bool = False
     extra: Mapping[str, object] = field(default_factory=dict)
 
 
@@ -357,7 +360,8 @@ def merge_into(
     # The key check, the touched partitions and the merge all read the source:
     # compute it once rather than re-reading its fact window three times.
     source = materialize(source)
-    assert_unique_keys(source, keys)
+    if not spec.repeated_keys:
+        assert_unique_keys(source, keys)
     if spec.mode == "keep_earliest":
         merge_earliest(spark, path, target, source, keys, spec.time_col)
         return

@@ -21,9 +21,10 @@ def _rows(df, cols):
     return [] if df is None else [tuple(r) for r in df.select(*cols).collect()]
 
 
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(jobs.TABLES))
-def test_backfill_then_refresh_is_stable(spark, data_root, tmp_path, name):
-    data_dir = str(data_root / "sf0.001")
+def test_backfill_then_refresh_is_stable(spark, data_root, tmp_path, name, dataset):
+    data_dir = str(data_root / dataset)
     path = str(tmp_path / name)
     expected = getattr(jobs, name)(spark, data_dir)
     cols = expected.columns
@@ -85,3 +86,14 @@ def test_jobs_on_stored_upstream_tables_match_full_jobs(spark, data_root, tmp_pa
         expected = job(spark, data_dir)
         cols = expected.columns
         assert diff(_rows(job(spark, data_dir, upstream=root), cols), _rows(expected, cols)) == [], name
+
+
+def test_sales_with_a_repeated_key_refresh_as_the_job_returns_them(spark, data_root, tmp_path):
+    # the odd-rows copy holds two sale records with one receipt and token
+    data_dir = str(data_root / "odd")
+    path = str(tmp_path / "sales")
+    expected = jobs.sales_with_royalty(spark, data_dir)
+    cols = expected.columns
+    for _ in range(2):
+        jobs.refresh_table(spark, "sales_with_royalty", data_dir, path, now=NOW)
+        assert diff(_rows(read_target(spark, path), cols), _rows(expected, cols)) == []
