@@ -3,9 +3,11 @@
 Every job takes ``(spark, data_dir, since=None)``. Without ``since`` it computes
 its table over the whole history; with it, fact inputs are cut to
 ``block_timestamp >= since`` (pushed to the scan) while cohorts and first-seen
-inputs keep their full history. ``TABLES`` declares the key, lookback and write
-mode of each derived table, and ``refresh_table`` keeps a stored copy current:
-it reads the stored latest period, runs the job from that bound, and merges.
+inputs keep their full history. Jobs built on other derived tables also take
+``upstream``, a folder of stored tables they read instead of recomputing them.
+``TABLES`` declares the key, lookback and write mode of each derived table
+(listed upstream first), and ``refresh_table`` keeps a stored copy current: it
+reads the stored latest period, runs the job from that bound, and merges.
 """
 
 from __future__ import annotations
