@@ -42,7 +42,7 @@ def signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, count:
     total = np.bincount(doc, weights=weight, minlength=count)
     time = np.zeros(count)
     some = total > 0
-    time[some] = K * (np.log(K) + 6) / total[some]
+    time[some] = K * (np.log(K) + 4) / total[some]
     todo = some.copy()
     while todo.any():
         own = np.flatnonzero(todo[doc])
@@ -65,15 +65,16 @@ def _throw(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, time: np.nd
     darts = np.searchsorted(_DARTS, (key >> np.uint64(11)) * 2.0**-53)
     at = np.repeat(np.arange(len(key)), darts)
     which = np.arange(len(at)) - np.repeat(np.cumsum(darts) - darts, darts)
-    dart = w.mix(key[at] ^ w.mix(which.astype(np.uint64) + _ONE))
+    dart = w.mix(key[at] + (which + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     when = (row[at].astype(np.uint64) << np.uint64(32)) | (dart & np.uint64(0xFFFFFFFF))
-    place = column[at] + (w.mix(dart) >> np.uint64(11)) * 2.0**-53
-    own = doc[owner[at]]
-    hit = (place < weight[owner[at]]) & (when * 2.0**-32 < time[own])
+    soon = np.flatnonzero(when * 2.0**-32 < time[doc[owner[at]]])
+    at, dart, when = at[soon], dart[soon], when[soon]
+    own, more = owner[at], w.mix(dart)
+    hit = column[at] + (more >> np.uint64(11)) * 2.0**-53 < weight[own]
     coordinate = (((dart >> np.uint64(32)) * np.uint64(K)) >> np.uint64(32)).astype(np.int64)
     # Time first, then bits that tell darts of one moment apart.
-    value = (when << np.uint64(18)) | (w.mix(dart + _ONE) >> np.uint64(46))
-    np.minimum.at(best, (own * K + coordinate)[hit], value[hit])
+    value = (when << np.uint64(18)) | (more & np.uint64((1 << 18) - 1))
+    np.minimum.at(best, (doc[own] * K + coordinate)[hit], value[hit])
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:

@@ -52,12 +52,26 @@ class Runs(NamedTuple):
     hash: np.ndarray
 
 
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for the bytes of each span; spans lie in order and are not empty."""
+    size = end - start
+    hashes = np.empty(len(start), np.uint64)
+    table = powers(int(size.max(initial=0)))
+    done = np.cumsum(size)
+    a = 0
+    while a < len(start):  # blocks bound the memory for very long texts
+        b = max(a + 1, int(np.searchsorted(done, (done[a - 1] if a else 0) + _BLOCK, side="right")))
+        at = np.cumsum(size[a:b]) - size[a:b]
+        place = np.arange(at[-1] + size[b - 1]) - np.repeat(at, size[a:b])
+        chars = data[place + np.repeat(start[a:b], size[a:b])]
+        hashes[a:b] = np.add.reduceat(CODES[chars] * table[place], at)
+        a = b
+    return mix(hashes + size.astype(np.uint64))
+
+
 def runs(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES) -> Runs:
     """The non-empty runs between ``separators`` in each document; no run crosses documents."""
     inside = ~separators[data]
-    if not inside.any():
-        none = np.zeros(0, np.int64)
-        return Runs(none, none, none, np.zeros(0, np.uint64))
     edges = offsets[1:-1]
     edges = edges[edges < len(data)]
     first = inside.copy()
@@ -69,20 +83,7 @@ def runs(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES)
     last[before] = inside[before]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     doc = np.searchsorted(offsets, start, side="right") - 1
-    size = end - start
-    hashes = np.empty(len(start), np.uint64)
-    table = powers(int(size.max()))
-    done = np.cumsum(size)
-    a = 0
-    while a < len(start):  # blocks bound the memory for very long texts
-        b = max(a + 1, int(np.searchsorted(done, (done[a - 1] if a else 0) + _BLOCK, side="right")))
-        span = slice(start[a], end[b - 1])
-        chars = data[span][inside[span]]
-        at = np.cumsum(size[a:b]) - size[a:b]
-        place = np.arange(len(chars)) - np.repeat(at, size[a:b])
-        hashes[a:b] = np.add.reduceat(CODES[chars] * table[place], at)
-        a = b
-    return Runs(doc, start, end, mix(hashes + size.astype(np.uint64)))
+    return Runs(doc, start, end, hash_spans(data, start, end))
 
 
 def windows(words: Runs, n: int) -> tuple[np.ndarray, np.ndarray]:
