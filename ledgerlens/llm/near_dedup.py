@@ -194,6 +194,12 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
     )
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with one text of each class; rows that share a doc_id stay or go together."""
+    kept = near_classes(docs).where("kept").select(F.col("doc_id").alias("_id"))
+    return docs.join(kept, F.col("_id").eqNullSafe(F.col("doc_id")), "left_semi")
+
+
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every row of ``documents``."""
     return near_classes(read_documents(spark, folder))

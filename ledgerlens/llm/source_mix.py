@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.corpus import WORD, read_documents, stored
@@ -98,23 +98,48 @@ def tickets_taken(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return targets.withColumn("first_end", F.coalesce("first_end", everything))
 
 
+def _size(text: Column) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+
+
+def _ticket(doc_id: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), doc_id), 64 - _BITS * _LEVELS)
+
+
+def with_copies(sized: DataFrame, taken: DataFrame, cap: float) -> DataFrame:
+    """Join rows with ``_source``, ``size`` and ``ticket`` to their source's rule and say how often each is taken."""
+    more = (F.col("ticket") < F.col("first_end")) | ((F.col("ticket") < F.col("second_end")) & (F.col("size") <= F.col("gap")))
+    copies = F.least(F.col("rounds") + F.coalesce(more, F.lit(False)).cast("int"), F.ceil(F.lit(cap))).cast("int")
+    joined = sized.join(bounded_broadcast(taken, 100_000), F.col("source").eqNullSafe(F.col("_source")))
+    return joined.withColumn("copies", copies)
+
+
+def mix_rules(sizes: DataFrame, weights: Sequence[float], cap: float) -> DataFrame:
+    """For each source of ``sizes`` (source, size, ticket) its target and which documents reach it."""
+    return tickets_taken(sizes, source_targets(sizes, weights, cap))
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), cap: float = 3.0) -> DataFrame:
-    """How often each document goes into the mix: doc_id, size (words), source_size, target, copies.
+    """How often each document goes into the mix: doc_id, source, size (words), source_size, target, copies.
 
     NULL texts have no words, NULL sources form one source. Documents with one doc_id draw the same ticket.
     Runs over the same rows agree.
     """
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    ticket = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 64 - _BITS * _LEVELS)
-    sizes = stored(docs.select("doc_id", "source", size.alias("size"), ticket.alias("ticket")), "mix-sizes")
-    taken = tickets_taken(sizes.select("source", "size", "ticket"), source_targets(sizes, weights, cap))
-    more = (F.col("ticket") < F.col("first_end")) | ((F.col("ticket") < F.col("second_end")) & (F.col("size") <= F.col("gap")))
-    copies = F.least(F.col("rounds") + F.coalesce(more, F.lit(False)).cast("int"), F.ceil(F.lit(cap)))
-    return (
-        sizes.withColumnRenamed("source", "_source")
-        .join(bounded_broadcast(taken, 100_000), F.col("source").eqNullSafe(F.col("_source")))
-        .select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
+    sized = docs.select("doc_id", "source", _size(F.col("text")).alias("size"), _ticket(F.col("doc_id")).alias("ticket"))
+    sized = stored(sized, "mix-sizes")
+    rules = mix_rules(sized.select("source", "size", "ticket"), weights, cap)
+    mixed = with_copies(sized.withColumnRenamed("source", "_source"), rules, cap)
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), cap: float = 3.0) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as it is taken. Texts are not shuffled."""
+    sized = docs.select(
+        F.struct("*").alias("row"), F.col("source").alias("_source"), _size(F.col("text")).alias("size"), _ticket(F.col("doc_id")).alias("ticket")
     )
+    sizes = stored(sized.select(F.col("_source").alias("source"), "size", "ticket"), "mix-sizes")
+    mixed = with_copies(sized, mix_rules(sizes, weights, cap), cap).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
