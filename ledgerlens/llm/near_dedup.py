@@ -157,11 +157,12 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
     """
     signed = stored(sign(docs, weighted), "signatures")
     texts = stored(signed.groupBy("digest").agg(F.min("row").alias("row")), "signed-texts")
-    sets = signed.select("row", "elements", "bands").join(texts.select("row"), "row", "left_semi")
-    sets = stored(sets.where(F.length("elements") > 0), "signed-sets")
-    buckets = sets.select("row", F.explode("bands").alias("band"))
+    banded = signed.where(F.length("elements") > 0).select("row", "bands").join(texts.select("row"), "row", "left_semi")
+    buckets = stored(banded.select("row", F.explode("bands").alias("band")), "signature-bands")
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    buckets = stored(buckets.join(shared, "band", "left_semi"), "signature-bands")
+    buckets = stored(buckets.join(shared, "band", "left_semi"), "shared-bands")
+    # Only texts that share a band are ever compared.
+    sets = stored(signed.select("row", "elements").join(buckets.select("row").distinct(), "row", "left_semi"), "compared-sets")
     classes = texts.select("row", F.col("row").alias("class"))
     links = None
     for turn in range(rounds):
@@ -177,7 +178,7 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
             .select(F.least("row", "head.row").alias("a"), F.greatest("row", "head.row").alias("b"))
             .distinct()
         )
-        found = stored(similar(pairs, sets.select("row", "elements"), least), "near-links")
+        found = stored(similar(pairs, sets, least), "near-links")
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
