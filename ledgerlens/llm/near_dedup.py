@@ -146,7 +146,7 @@ def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, rounds: int = 4) -> DataFrame:
+def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, rounds: int = 8) -> DataFrame:
     """The class of near-equal texts of every row: doc_id, class_id, class_size, n_texts, kept.
 
     Texts with the same words are one text. Different texts are linked when their five-word runs have a
@@ -170,6 +170,8 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
         order = F.struct(F.xxhash64("row", F.lit(turn)).alias("order"), "row", "class")
         heads = labelled.groupBy("band").agg(F.min(order).alias("head"), F.min("class").alias("low"), F.max("class").alias("high"))
         heads = stored(heads.where("low < high").select("band", "head"), "band-heads")
+        if heads.isEmpty():
+            break
         members = labelled if turn == 0 else labelled.join(heads.select("band"), "band", "left_semi")
         pairs = (
             stored(members, "band-members")
@@ -180,7 +182,7 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
         )
         found = stored(similar(pairs, sets, least), "near-links")
         if found.isEmpty():
-            break
+            continue
         links = found if links is None else links.unionByName(found)
         joined = components(links)
         classes = stored(texts.select("row").join(joined, "row", "left").select("row", F.coalesce("class", "row").alias("class")), "near-classes")

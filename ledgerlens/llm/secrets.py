@@ -40,8 +40,8 @@ def pairs_of(tokens: DataFrame, *keep: str) -> DataFrame:
 def train(samples: DataFrame, weight: float = 50.0) -> DataFrame:
     """Log-likelihood ratio of each character pair, from labelled ``samples`` (token, random).
 
-    Counts are joined by ``weight`` imagined followers spread evenly over the alphabet, so characters that no
-    sample has speak for neither side. The result has a row for each pair of the alphabet: pair, ratio.
+    Counts are joined by ``weight`` imagined followers, spread as characters are in all samples of the kind, so
+    a rare pair is judged by how common its second character is. The result has a row for each pair of the alphabet: pair, ratio.
     """
     counts = pairs_of(samples, "random").groupBy("pair").agg(
         F.count_if("random").alias("n_random"), F.count_if(~F.col("random")).alias("n_ordinary")
@@ -49,11 +49,12 @@ def train(samples: DataFrame, weight: float = 50.0) -> DataFrame:
     chars = F.array(*[F.lit(c) for c in ALPHABET])
     table = samples.sparkSession.range(1).select(F.explode(chars).alias("first")).select("first", F.explode(chars).alias("next"))
     table = table.select("first", F.concat("first", "next").alias("pair")).join(F.broadcast(stored(counts, "pair-counts")), "pair", "left")
-    by_first = Window.partitionBy("first")
+    by_first, by_next, everything = Window.partitionBy("first"), Window.partitionBy(F.substring("pair", 2, 1)), Window.partitionBy()
 
     def log_share(n: str) -> Column:
         own = F.coalesce(F.col(n), F.lit(0))
-        return F.log((own + weight / len(ALPHABET)) / (F.sum(own).over(by_first) + weight))
+        common = (F.sum(own).over(by_next) + 1) / (F.sum(own).over(everything) + len(ALPHABET))
+        return F.log((own + weight * common) / (F.sum(own).over(by_first) + weight))
 
     return stored(table.select("pair", (log_share("n_random") - log_share("n_ordinary")).alias("ratio")), "pair-ratios")
 
