@@ -1,10 +1,11 @@
 """Column expressions shared by the pipelines.
 
-All are built-in Spark expressions, so they stay inside whole-stage codegen.
+All are built-in Spark expressions; none needs a Python worker.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -15,6 +16,15 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def moment(value: dt.date) -> Column:
+    """A UTC wall-clock time as a literal.
+
+    Cast from text, since a Python datetime would become a zoned literal that
+    shifts with the time zone of the process that builds the plan.
+    """
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
 def utc_day(ts: str | Column) -> Column:
     """Calendar day of a UTC wall-clock timestamp."""
     return F.to_date(col(ts))

@@ -138,9 +138,12 @@ def priority_fee_split(spark: SparkSession, data_dir: str, since=None, as_of: dt
     return fees.priority_fee_split(lg.svm_txs, lg.svm_instrs, as_of, days)
 
 
-def program_fee_attribution(spark: SparkSession, data_dir: str, since=None, start: D = D(2024, 6, 28), k: int = 500) -> DataFrame:
-    """Top programs by attributed fee share."""
+def program_fee_attribution(
+    spark: SparkSession, data_dir: str, since=None, as_of: dt.date = dt.date(2024, 6, 30), days: int = 2, k: int = 500
+) -> DataFrame:
+    """Top programs by attributed fee share, from ``days`` before ``as_of`` on."""
     lg = Ledger(spark, data_dir)
+    start = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
     return fees.program_fee_attribution(lg.svm_txs, lg.svm_instrs, start, k)
 
 
@@ -497,22 +500,19 @@ def top_wallet_profiles(spark: SparkSession, data_dir: str, since=None, score_da
 
 # ---------------------------------------------------------------- table catalog
 
-_START = D(2024, 3, 1)
-
-
 # Transaction- and sale-keyed tables are stored in day folders of their block time.
 _BY_DAY = {"partition_by": "day", "partition_from": "block_timestamp"}
 
 
 def _daily(name: str, keys: tuple[str, ...] = ("day",), **kw) -> TableSpec:
-    return TableSpec(name=name, keys=keys, period_col="day", partition_by="day", default_start=_START, **kw)
+    return TableSpec(name=name, keys=keys, period_col="day", partition_by="day", **kw)
 
 
 TABLES: dict[str, TableSpec] = {
     s.name: s
     for s in [
         _daily("daily_active_signers"),
-        TableSpec("monthly_active_signers", ("month",), "month", 2, "month", partition_by="month", default_start=_START),
+        TableSpec("monthly_active_signers", ("month",), "month", 2, "month", partition_by="month"),
         _daily("app_daily_activity"),
         _daily("daily_tx_stats"),
         _daily("program_daily_tx_outer", ("day", "program_id")),
@@ -520,8 +520,8 @@ TABLES: dict[str, TableSpec] = {
         TableSpec("program_usage_buckets", ("bucket",), mode="reload"),
         TableSpec("signer_lifetime_summary", (), mode="reload"),
         _daily("relayed_tx_by_wallet", ("day", "wallet")),
-        TableSpec("contract_deploys_weekly", ("week", "predecessor_id"), "week", 4, "week", partition_by="week", default_start=_START),
-        TableSpec("contract_deploys_monthly", ("month", "predecessor_id"), "month", 2, "month", partition_by="month", default_start=_START),
+        TableSpec("contract_deploys_weekly", ("week", "predecessor_id"), "week", 4, "week", partition_by="week"),
+        TableSpec("contract_deploys_monthly", ("month", "predecessor_id"), "month", 2, "month", partition_by="month"),
         TableSpec("top_projects", ("project_name",), mode="reload"),
         _daily("project_daily_stats", ("day", "project_name")),
         _daily("daily_tx_fees"),
@@ -536,28 +536,28 @@ TABLES: dict[str, TableSpec] = {
         _daily("bridge_flows_by_platform", ("day", "platform")),
         _daily("exchange_flows", ("day", "exchange_name")),
         _daily("exchange_token_flows", ("day", "exchange_name", "contract_address", "symbol")),
-        TableSpec("reconstruct_swaps", ("tx_id",), "block_timestamp", 3, "day", default_start=_START, **_BY_DAY),
+        TableSpec("reconstruct_swaps", ("tx_id",), "block_timestamp", 3, "day", **_BY_DAY),
         TableSpec("dex_stats", ("dex_name",), mode="reload"),
-        TableSpec("signer_first_tx", ("signer",), "first_ts", 2, "day_exact", mode="insert_missing", default_start=_START),
-        TableSpec("app_first_use", ("signer",), "first_ts", 2, "day_exact", mode="insert_missing", default_start=_START),
+        TableSpec("signer_first_tx", ("signer",), "first_ts", 2, "day_exact", mode="insert_missing"),
+        TableSpec("app_first_use", ("signer",), "first_ts", 2, "day_exact", mode="insert_missing"),
         TableSpec("suffix_user_first_tx", ("signer_id",), None, mode="keep_earliest", time_col="first_ts"),
         TableSpec("token_first_seen", ("contract_address",), None, mode="insert_missing"),
-        TableSpec("first_activity", ("user",), "first_activity", 1, mode="keep_earliest", time_col="first_activity", default_start=_START),
-        TableSpec("relay_usage", ("tx_hash",), "block_timestamp", 2, default_start=_START, **_BY_DAY),
-        TableSpec("welcome_transfers", ("block_timestamp", "tx_hash", "receiver"), "block_timestamp", 2, default_start=_START, **_BY_DAY),
+        TableSpec("first_activity", ("user",), "first_activity", 1, mode="keep_earliest", time_col="first_activity"),
+        TableSpec("relay_usage", ("tx_hash",), "block_timestamp", 2, **_BY_DAY),
+        TableSpec("welcome_transfers", ("block_timestamp", "tx_hash", "receiver"), "block_timestamp", 2, **_BY_DAY),
         TableSpec("first_touch_qualification", ("receiver",), None, mode="insert_missing"),
         _daily("cohort_daily_tx"),
-        TableSpec("cohort_ledger_funded", cohorts.LEDGER_KEYS, "day", 3, partition_by="day", default_start=_START),
-        TableSpec("cohort_ledger_activity", cohorts.LEDGER_KEYS, "day", 3, partition_by="day", default_start=_START),
-        TableSpec("cohort_ledger_relay", cohorts.LEDGER_KEYS, "day", 3, partition_by="day", default_start=_START),
+        TableSpec("cohort_ledger_funded", cohorts.LEDGER_KEYS, "day", 3, partition_by="day"),
+        TableSpec("cohort_ledger_activity", cohorts.LEDGER_KEYS, "day", 3, partition_by="day"),
+        TableSpec("cohort_ledger_relay", cohorts.LEDGER_KEYS, "day", 3, partition_by="day"),
         _daily("capital_in_action"),
         _daily("capital_in_action_activity"),
         _daily("capital_in_action_relay"),
-        TableSpec("sales_with_royalty", ("receipt_id", "token_id"), "block_timestamp", 2, default_start=_START, repeated_keys=True, **_BY_DAY),
+        TableSpec("sales_with_royalty", ("receipt_id", "token_id"), "block_timestamp", 2, repeated_keys=True, **_BY_DAY),
         _daily("nft_collection_daily", ("day", "nft_address")),
         _daily("nft_platform_daily", ("day", "platform_name")),
-        TableSpec("score_distribution", ("chain", "score_date", "score"), "score_date", 2, partition_by="score_date", group_col="chain", default_start=_START),
-        TableSpec("score_spread", ("chain", "score_date"), "score_date", 2, partition_by="score_date", group_col="chain", default_start=_START),
+        TableSpec("score_distribution", ("chain", "score_date", "score"), "score_date", 2, partition_by="score_date", group_col="chain"),
+        TableSpec("score_spread", ("chain", "score_date"), "score_date", 2, partition_by="score_date", group_col="chain"),
     ]
 }
 
@@ -569,14 +569,20 @@ def refresh_table(
     path: str,
     now: dt.datetime | None = None,
     upstream: str | None = None,
+    start: dt.datetime | None = None,
+    **options: object,
 ) -> dt.datetime:
     """Bring the stored table ``name`` at ``path`` up to date from ``data_dir``.
 
+    A table not stored yet is backfilled over all history, or from ``start``.
+    ``now`` is the run time: jobs that describe a date take its day. ``options``
+    go to the job as they are, such as the time range of ``top_projects``.
     ``upstream`` is a folder of stored derived tables (by name) that the job
     reads instead of recomputing them. Returns the lower time bound that was
     re-read.
     """
-    spec = TABLES[name]
     job = globals()[name]
-    extra = {"upstream": upstream} if upstream is not None and "upstream" in inspect.signature(job).parameters else {}
-    return refresh(spark, spec, path, lambda bound: job(spark, data_dir, since=bound, **extra), now=now)
+    takes = inspect.signature(job).parameters
+    known = {"upstream": upstream, "as_of": now and now.date()}
+    extra = {k: v for k, v in known.items() if v is not None and k in takes} | options
+    return refresh(spark, TABLES[name], path, lambda bound: job(spark, data_dir, since=bound, **extra), now=now, start=start)

@@ -97,15 +97,16 @@ def transfer_ingest_validation(spark: SparkSession, data_dir: str, root: str | N
     return spark.read.parquet(f"{root}/ft_transfers")
 
 
-def refresh_all(spark: SparkSession, data_dir: str, root: str, names=None, now: dt.datetime | None = None) -> dict:
+def refresh_all(spark: SparkSession, data_dir: str, root: str, names=None, now: dt.datetime | None = None, start: dt.datetime | None = None) -> dict:
     """Refresh every catalogued table (or ``names``) under ``root``; returns the bound used per table.
 
     The catalog lists upstream tables before the tables derived from them, so
     each downstream job reads its freshly refreshed upstream tables from ``root``.
+    Tables not stored yet are backfilled over all history, or from ``start``.
     """
     out = {}
     for name in names or jobs.TABLES:
-        out[name] = jobs.refresh_table(spark, name, data_dir, f"{root}/{name}", now=now, upstream=root)
+        out[name] = jobs.refresh_table(spark, name, data_dir, f"{root}/{name}", now=now, upstream=root, start=start)
     return out
 
 

@@ -15,7 +15,7 @@ rows by key. The pieces:
   about to be replaced; a partitioned table then overwrites only the partitions
   the source touched.
 * ``guarded_reload`` stages a full reload and publishes it only when it is
-  non-empty and the staged write succeeded.
+  non-empty and the staged write succeeded; a failure raises and keeps the old rows.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from ledgerlens.functions.scalar import moment
+
 from ledgerlens.operators.joins import null_safe_on
 
 
@@ -109,12 +111,12 @@ def latest_value(target: DataFrame | None, col: str):
     return target.agg(F.max(col)).first()[0]
 
 
-def refresh_bound(target: DataFrame | None, spec: TableSpec) -> dt.datetime:
+def refresh_bound(target: DataFrame | None, spec: TableSpec, start: dt.datetime | None = None) -> dt.datetime:
     """Lower time bound of the rows a refresh must re-read.
 
     The stored latest period less the lookback, floored to the period start so
-    that a re-read bucket is always complete; ``default_start`` for an empty
-    target, which backfills.
+    that a re-read bucket is always complete. An empty target is backfilled from
+    ``start``, by default from the table's ``default_start``.
     """
     if spec.period_col is None or target is None:
         latest = None
@@ -125,7 +127,7 @@ def refresh_bound(target: DataFrame | None, spec: TableSpec) -> dt.datetime:
     else:
         latest = latest_value(target, spec.period_col)
     if latest is None:
-        return spec.default_start
+        return start or spec.default_start
     return step_back(_as_datetime(latest), spec.lookback, spec.unit)
 
 
@@ -176,7 +178,7 @@ def audited_upsert(
     updated_col: str = "updated_at",
 ) -> DataFrame:
     """Upsert stamping ``created_col`` on insert and ``updated_col`` on every write."""
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = moment(now)
     if target is None:
         return source.withColumns({created_col: now_lit, updated_col: now_lit})
     stored = target.select(*keys, F.col(created_col).alias("_created"))
@@ -232,8 +234,10 @@ def read_target(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path``, or None when nothing was published yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -321,15 +325,23 @@ def refresh(
     path: str,
     compute: Callable[[dt.datetime], DataFrame],
     now: dt.datetime | None = None,
+    start: dt.datetime | None = None,
 ) -> dt.datetime:
     """Run one refresh of the table at ``path``; returns the bound it used.
 
     ``compute(bound)`` builds the table's rows from sources filtered to
     ``time >= bound``. The result is merged by ``spec.mode`` and published.
+    With ``group_col``, groups that are not stored yet are backfilled.
     """
     target = read_target(spark, path)
-    bound = refresh_bound(target, spec)
-    merge_into(spark, spec, path, compute(bound), now=now, target=target)
+    bound = refresh_bound(target, spec, start)
+    source = compute(bound)
+    if spec.group_col and target is not None:
+        # One row per group, such as a chain.
+        known = [r[0] for r in target.select(spec.group_col).distinct().collect()]
+        is_known = F.coalesce(F.col(spec.group_col).isin(known), F.lit(False))
+        source = source.where(is_known).unionByName(compute(start or spec.default_start).where(~is_known))
+    merge_into(spark, spec, path, source, now=now, target=target)
     return bound
 
 
@@ -367,8 +379,7 @@ def merge_into(
         return
     if spec.partition_by and target is not None:
         # Only stored rows of the partitions the source rewrites take part.
-        touched = source.select(spec.partition_by).distinct()
-        target = target.join(touched, spec.partition_by, "left_semi")
+        target = in_touched_partitions(target, source.select(spec.partition_by), spec.partition_by)
     if spec.audit:
         if now is None:
             raise ValueError("an audited upsert needs the run time 'now'")
@@ -378,26 +389,57 @@ def merge_into(
     write_merged(spark, path, merged, spec.partition_by)
 
 
+def in_touched_partitions(stored: DataFrame, touched: DataFrame, column: str) -> DataFrame:
+    """Rows of ``stored`` whose partition ``column`` occurs in ``touched``.
+
+    The least and greatest value become literals, so that the scan lists only
+    the folders between them; the semi join leaves out those in the gaps.
+    """
+    low, high = touched.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return stored.where(F.lit(False))
+    return stored.where(F.col(column).between(F.lit(low), F.lit(high))).join(touched.distinct(), column, "left_semi")
+
+
 def guarded_reload(spark: SparkSession, path: str, result: DataFrame) -> bool:
     """Replace all rows of ``path`` with ``result`` unless it is empty.
 
-    The result is first written to a staging folder that this call creates;
-    only a successful, non-empty staged write is published. Returns whether the
-    table was replaced. The staging folder is left for the checkpoint folder's
-    retention, since nothing else may delete paths.
+    The result is written in full to a new folder beside the table, which then
+    takes the table's place. A write or swap that fails raises and leaves the old
+    rows in place. Returns whether the table was replaced. The former version
+    stays beside the table under a name of its own.
     """
-    staging = new_table_path(spark, "staging")
-    try:
-        result.write.mode("error").parquet(staging)
-    except Exception:
+    staging = f"{path.rstrip('/')}.version-{uuid.uuid4().hex[:12]}"
+    result.write.mode("error").parquet(staging)
+    if spark.read.parquet(staging).isEmpty():
         return False
-    staged = spark.read.parquet(staging)
-    if staged.isEmpty():
-        return False
-    staged.write.mode("overwrite").parquet(path)
+    swap_folders(spark, staging, path)
     return True
 
 
+def rename_folder(spark: SparkSession, source: str, to: str) -> None:
+    """Rename a folder on any storage Spark writes to; raises when that fails."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    system = hadoop_path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.rename(hadoop_path(source), hadoop_path(to)):
+        raise OSError(f"cannot rename {source} to {to}")
+
+
+def swap_folders(spark: SparkSession, new: str, path: str) -> None:
+    """Put ``new`` in the place of ``path``, or back the old folder if that fails."""
+    former = f"{path.rstrip('/')}.former-{uuid.uuid4().hex[:12]}"
+    had_rows = read_target(spark, path) is not None
+    if had_rows:
+        rename_folder(spark, path, former)
+    try:
+        rename_folder(spark, new, path)
+    except Exception:
+        if had_rows:
+            rename_folder(spark, former, path)
+        raise
+    spark.catalog.refreshByPath(path)
+
+
 def write_clustered(
     df: DataFrame, path: str, partition_by: str, sort_by: Sequence[str], mode: str = "overwrite"
 ) -> None:

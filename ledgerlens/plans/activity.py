@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
 from ledgerlens.functions.scalar import (
+    moment,
     coins,
     ends_with_any,
     literal_lookup,
@@ -300,7 +301,7 @@ def top_projects(
     """
     calls = (
         successful_calls(near_actions)
-        .where((F.col("block_timestamp") >= F.lit(start)) & (F.col("block_timestamp") < F.lit(end)))
+        .where((F.col("block_timestamp") >= moment(start)) & (F.col("block_timestamp") < moment(end)))
         .groupBy("receiver_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -357,8 +358,8 @@ def attribute_share(
     most two rows per month.
     """
     if since is not None:
-        attributes = attributes.where(F.col("block_timestamp") >= F.lit(since))
-        txs = txs.where(F.col("block_timestamp") >= F.lit(since))
+        attributes = attributes.where(F.col("block_timestamp") >= moment(since))
+        txs = txs.where(F.col("block_timestamp") >= moment(since))
     tagged = (
         attributes.where((F.col("msg_type") == msg_type) & F.col("attribute_key").isin(base_key, part_key))
         .groupBy(period_start("block_timestamp", "month").alias("month"), "attribute_key")

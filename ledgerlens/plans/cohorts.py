@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
-from ledgerlens.functions.scalar import coins, dotted_platform, first_element, month_start, sum_if, utc_day
+from ledgerlens.functions.scalar import coins, dotted_platform, first_element, moment, month_start, sum_if, utc_day
 from ledgerlens.operators.joins import fits_broadcast
 from ledgerlens.operators.refresh import materialize
 from ledgerlens.plans.activity import successful_calls
@@ -138,7 +138,7 @@ def active_relay_cohort(
     """
     end = dt.datetime.combine(as_of, dt.time())
     start = end - dt.timedelta(days=days)
-    txs = near_txs.where((F.col("block_timestamp") >= F.lit(start)) & (F.col("block_timestamp") < F.lit(end))).select(
+    txs = near_txs.where((F.col("block_timestamp") >= moment(start)) & (F.col("block_timestamp") < moment(end))).select(
         "signer_id", "receiver_id"
     )
     known = cohort.select(F.col("user").alias("_member"), F.lit(True).alias("_is_member")).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
 from ledgerlens.functions.base58 import data_hex, opcode
-from ledgerlens.functions.scalar import coins, first_element, literal_lookup, sum_if, utc_day
+from ledgerlens.functions.scalar import coins, first_element, literal_lookup, moment, sum_if, utc_day
 from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.operators.refresh import materialize
 from ledgerlens.plans.activity import is_vote
@@ -117,7 +117,7 @@ def priority_fee_split(
     their raw timestamps, so the bound reaches both scans.
     """
     start, end = _day_window(as_of, days)
-    in_window = (F.col("block_timestamp") >= F.lit(start)) & (F.col("block_timestamp") < F.lit(end))
+    in_window = (F.col("block_timestamp") >= moment(start)) & (F.col("block_timestamp") < moment(end))
     txs = svm_txs.where(in_window).select("tx_id", "block_timestamp", "fee", is_vote().alias("vote"))
     flags = priority_counts(svm_instrs.where(in_window)).select("tx_id", F.lit(True).alias("priority"))
     joined = txs.join(flags, "tx_id", "left").withColumn("priority", F.coalesce("priority", F.lit(False)))
@@ -159,8 +159,8 @@ def program_fee_attribution(
     inner instruction share one name; ``renames`` gives chosen ids a display
     name of their own, ahead of that rule.
     """
-    txs = svm_txs.where(F.col("block_timestamp") >= F.lit(since))
-    instrs = svm_instrs.where(F.col("block_timestamp") >= F.lit(since))
+    txs = svm_txs.where(F.col("block_timestamp") >= moment(since))
+    instrs = svm_instrs.where(F.col("block_timestamp") >= moment(since))
     flags = priority_counts(instrs, outer_only=True)
     # Computed once from the instructions, then size-checked and broadcast.
     callers = bounded_broadcast(

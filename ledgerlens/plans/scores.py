@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.scalar import month_start
+from ledgerlens.functions.scalar import moment, month_start
 from ledgerlens.operators.aggregates import discrete_quantile
 from ledgerlens.operators.refresh import materialize
 
@@ -74,7 +74,7 @@ def top_wallet_profiles(
     """
     top = F.broadcast(materialize(top_wallets(wallet_scores, chain, score_date, k)))
     start = F.add_months(F.lit(as_of), -months).cast("timestamp_ntz")
-    end = F.lit(dt.datetime.combine(as_of, dt.time()))
+    end = moment(as_of)
     txs = near_txs.where((F.col("block_timestamp") >= start) & (F.col("block_timestamp") < end))
     tx_stats = (
         txs.join(top, txs["signer_id"] == top["user_address"], "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
-from ledgerlens.functions.scalar import coins, sum_if, utc_day
+from ledgerlens.functions.scalar import coins, moment, sum_if, utc_day
 from ledgerlens.plans.activity import successful_calls
 
 
@@ -220,7 +220,7 @@ def first_transfer_rows(
     contracts = [c for c, _ in tokens]
     order = ["block_timestamp", "tx_hash", "from_address", "to_address", "amount", "block_id", "symbol", "amount_usd"]
     first = (
-        ft_transfers.where(F.col("contract_address").isin(contracts) & (F.col("block_timestamp") < F.lit(before)))
+        ft_transfers.where(F.col("contract_address").isin(contracts) & (F.col("block_timestamp") < moment(before)))
         .groupBy("contract_address")
         .agg(F.min(F.struct(*order)).alias("r"))
     )
@@ -263,7 +263,7 @@ def contract_call_extract(
     listed = list(contracts)
     return (
         successful_calls(near_actions)
-        .where(F.col("block_timestamp").between(F.lit(start), F.lit(end)))
+        .where(F.col("block_timestamp").between(moment(start), moment(end)))
         .where(F.col("predecessor_id").isin(listed) | F.col("receiver_id").isin(listed))
         .select("action_id", "tx_hash", "block_timestamp", "predecessor_id", "receiver_id", "method_name", "args", "deposit")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
-from ledgerlens.functions.scalar import first_element, hour_start
+from ledgerlens.functions.scalar import first_element, hour_start, moment
 from ledgerlens.operators.joins import bounded_broadcast
 
 
@@ -55,7 +55,7 @@ def swap_transactions(
     marks = [K.SWAP_LOG_PREFIX + name for name in instructions]
     txs = svm_txs
     if since is not None:
-        txs = txs.where(F.col("block_timestamp") >= F.lit(since))
+        txs = txs.where(F.col("block_timestamp") >= moment(since))
     if succeeded_only:
         txs = txs.where(F.col("succeeded"))
     txs = txs.where(F.exists("log_messages", lambda m: m.isin(marks)))
@@ -95,7 +95,7 @@ def swap_legs(
     """
     t = svm_transfers
     if since is not None:
-        t = t.where(F.col("block_timestamp") >= F.lit(since))
+        t = t.where(F.col("block_timestamp") >= moment(since))
     t = (
         t.select("tx_id", "index", "inner_index", "mint", "amount", "decimal", "tx_from", "tx_to")
         .join(swaps.select("tx_id", "block_timestamp", "swapper", "platform"), "tx_id")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.scalar import moment
+
 RAW = T.DecimalType(38, 0)
 TS = T.TimestampNTZType()
 
@@ -138,10 +140,10 @@ class Ledger:
         if name not in self._tables:
             df = read_table(self.spark, self.data_dir, name)
             if self.since is not None and "block_timestamp" in SCHEMAS[name].fieldNames():
-                cond = F.col("block_timestamp") >= F.lit(self.since)
+                cond = F.col("block_timestamp") >= moment(self.since)
                 if DAY_PARTITION in df.columns:
                     # Stored in day folders: the same bound on the folder column skips whole folders.
-                    cond = cond & (F.col(DAY_PARTITION) >= F.to_date(F.lit(self.since)))
+                    cond = cond & (F.col(DAY_PARTITION) >= F.to_date(moment(self.since)))
                 df = df.where(cond)
             self._tables[name] = df
         return self._tables[name]

@@ -3,7 +3,7 @@
 A stream of fact rows (any source Spark can read as a stream) drives
 ``foreachBatch``. Each micro-batch:
 
-1. lands its rows in a raw table partitioned by (period, batch id), overwriting
+1. lands its rows in a raw table partitioned by (period, stream, batch id), overwriting
    exactly its own partitions, so a replayed batch replaces itself instead of
    adding its rows twice;
 2. recomputes the periods the batch touched from everything landed so far (the
@@ -18,27 +18,34 @@ that ran but was not committed harmless to run again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.scalar import utc_day
-from ledgerlens.operators.refresh import TableSpec, merge_earliest, merge_into, read_target
+from ledgerlens.operators.refresh import TableSpec, in_touched_partitions, merge_earliest, merge_into, read_target
 
+RUN_COL = "_run"
 BATCH_COL = "_batch"
 PERIOD_COL = "_period"
 
 
 def land_batch(batch: DataFrame, batch_id: int, land_path: str, time_col: str) -> None:
-    """Write one micro-batch to the landing table, replacing only its own partitions."""
+    """Write one micro-batch to the landing table, replacing only its own partitions.
+
+    Batch ids start again with every new checkpoint, so the stream's id, which
+    lives in its checkpoint, is part of the partition.
+    """
+    run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
     (
         batch.withColumn(PERIOD_COL, utc_day(time_col))
+        .withColumn(RUN_COL, F.lit(run))
         .withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PERIOD_COL, BATCH_COL)
+        .partitionBy(PERIOD_COL, RUN_COL, BATCH_COL)
         .parquet(land_path)
     )
 
@@ -49,11 +56,13 @@ def recompute_touched_periods(
     land_path: str,
     time_col: str,
     compute: Callable[[DataFrame], DataFrame],
+    row_keys: Sequence[str] = (),
 ) -> DataFrame:
     """The derived rows of every period the batch touched, from all landed rows."""
-    touched = batch.select(utc_day(time_col).alias(PERIOD_COL)).distinct()
-    landed = spark.read.parquet(land_path).join(F.broadcast(touched), PERIOD_COL, "left_semi")
-    return compute(landed.drop(PERIOD_COL, BATCH_COL))
+    touched = batch.select(utc_day(time_col).alias(PERIOD_COL))
+    landed = in_touched_partitions(spark.read.parquet(land_path), touched, PERIOD_COL)
+    landed = landed.drop(PERIOD_COL, RUN_COL, BATCH_COL)
+    return compute(landed.dropDuplicates(list(row_keys)) if row_keys else landed)
 
 
 def periodic_table_batch(
@@ -62,8 +71,14 @@ def periodic_table_batch(
     land_path: str,
     time_col: str,
     compute: Callable[[DataFrame], DataFrame],
+    row_keys: Sequence[str] = (),
 ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function keeping a period-keyed table (for example daily stats)."""
+    """``foreachBatch`` function keeping a period-keyed table (for example daily stats).
+
+    A stream restarted with a new checkpoint adds to what earlier ones landed.
+    If it reads its source again from the beginning, ``row_keys`` must name the
+    columns that identify a fact, so that each counts once.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -72,7 +87,7 @@ def periodic_table_batch(
             if batch.isEmpty():
                 return
             land_batch(batch, batch_id, land_path, time_col)
-            fresh = recompute_touched_periods(spark, batch, land_path, time_col, compute)
+            fresh = recompute_touched_periods(spark, batch, land_path, time_col, compute, row_keys)
             merge_into(spark, spec, target_path, fresh)
         finally:
             batch.unpersist()
