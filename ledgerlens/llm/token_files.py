@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.corpus import new_folder, read_documents, stored, text_slices
-from ledgerlens.llm.tokens import encode, read_model, spaced_pieces
+from ledgerlens.llm.tokens import encode_bytes, read_model
 
 MODEL = "byte_bpe_50k.json"
 _MAGIC = b"TOKIDS01"
@@ -140,7 +140,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 0, tokenizer_f
             for batch in batches:
                 for rows, data, offsets in text_slices(batch.column("text"), 8 << 20):
                     n = len(offsets) - 1
-                    ids, at = encode(model, data, spaced_pieces(data, offsets), n)
+                    ids, at = encode_bytes(model, data, offsets)
                     out.write(np.insert(ids, at[1:], end_id).astype("<u4").tobytes())
                     ends.append(total + at[1:] + np.arange(1, n + 1))
                     total = int(ends[-1][-1])

@@ -1,20 +1,25 @@
-"""Encoding with a ``tokenizers`` model by way of a table of distinct pieces.
+"""Encoding texts with the models in ``tokenizers`` files.
 
-Texts are cut where the tokenizer never joins characters; every distinct piece of a slice is encoded once, and
-its ids are joined back to all places where the piece stands.
+Models that drop white space work through a table of distinct words: every word of a slice is encoded once, and
+its ids are joined back to all its places. Byte-level models encode whole texts.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import words as w
 
-_PRINTABLE = w.byte_table(bytes(range(0x21, 0x7F)))
+#: How byte-level models split text before merging bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: First UTF-8 byte of the characters from U+0240 on.
+_LATIN_END = 0xC9
 
 
 def read_model(file: str | None, name: str) -> str:
@@ -33,20 +38,35 @@ def tokenizer(model: str) -> Tokenizer:
     return made
 
 
-def spaced_pieces(data: np.ndarray, offsets: np.ndarray) -> w.Runs:
-    """Cut texts before white space, so that the pieces make up the whole text.
+@lru_cache(maxsize=2)
+def byte_encoder(model: str) -> tiktoken.Encoding | None:
+    """A faster encoder for a byte-level BPE file, or None where its ids do not follow its merges."""
+    about = json.loads(model)
+    vocabulary, special = about["model"]["vocab"], {x["content"]: x["id"] for x in about["added_tokens"]}
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in about["model"]["merges"]]
+    if about["normalizer"] or about["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
+        return None
+    # Printable bytes stand for themselves in the file, the others for characters from U+0100 on.
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = {chr(x): x for x in plain} | {chr(0x100 + i): x for i, x in enumerate(sorted(set(range(256)) - set(plain)))}
+    ranks = {bytes(byte_of[c] for c in piece): i for piece, i in vocabulary.items() if piece not in special}
+    return tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode_bytes(model: str, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``encode``, for byte-level models and whole texts.
 
-    Byte-level models take white space with the word behind it and never with the one before. The cut is made
-    only behind printable ASCII and the letters from U+00C0 to U+00FF: other characters may themselves be space.
+    Texts in Latin letters take the fast encoder. Others, where the libraries' character tables may be of
+    different age, go through the tokenizer itself.
     """
-    cut = np.zeros(len(data), bool)
-    plain = _PRINTABLE[data]
-    plain[1:] |= (data[1:] >= 0x80) & (data[:-1] == 0xC3)
-    cut[1:] = w.SPACES[data[1:]] & plain[:-1]
-    cut[offsets[:-1][offsets[:-1] < len(data)]] = True
-    start = np.flatnonzero(cut)
-    end = np.append(start[1:], len(data))[: len(start)]
-    return w.Runs(np.searchsorted(offsets, start, side="right") - 1, start, end, w.hash_spans(data, start, end))
+    fast, found = byte_encoder(model), []
+    for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+        text = data[a:b].tobytes().decode("utf-8", "replace")
+        if fast and (a == b or data[a:b].max() < _LATIN_END):
+            found.append(fast.encode_to_numpy(text, allowed_special="all"))
+        else:
+            found.append(np.array(tokenizer(model).encode(text, add_special_tokens=False).ids, "<u4"))
+    return np.concatenate(found).astype("<u4"), np.concatenate(([0], np.cumsum([len(x) for x in found])))
 
 
 def encode(model: str, data: np.ndarray, pieces: w.Runs, count: int) -> tuple[np.ndarray, np.ndarray]:
