@@ -146,7 +146,7 @@ def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, rounds: int = 8) -> DataFrame:
+def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, rounds: int = 6) -> DataFrame:
     """The class of near-equal texts of every row: doc_id, class_id, class_size, n_texts, kept.
 
     Texts with the same words are one text. Different texts are linked when their five-word runs have a
@@ -167,9 +167,12 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
     links = None
     for turn in range(rounds):
         labelled = buckets.join(classes, "row")
-        order = F.struct(F.xxhash64("row", F.lit(turn)).alias("order"), "row", "class")
-        heads = labelled.groupBy("band").agg(F.min(order).alias("head"), F.min("class").alias("low"), F.max("class").alias("high"))
-        heads = stored(heads.where("low < high").select("band", "head"), "band-heads")
+        # First one head for all groups that share it, later another one in each group.
+        draw = F.xxhash64("row", "band", F.lit(turn)) if turn else F.xxhash64("row")
+        head = F.min(F.struct(draw.alias("order"), "row", "class")).alias("head")
+        heads = labelled.groupBy("band").agg(head, F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
+        # A group of two is done after one round, one of three after two.
+        heads = stored(heads.where((F.col("low") < F.col("high")) & (F.col("n") > turn + 1)).select("band", "head"), "band-heads")
         if heads.isEmpty():
             break
         members = labelled if turn == 0 else labelled.join(heads.select("band"), "band", "left_semi")
