@@ -38,6 +38,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``stored``, but bucketed and sorted by ``key``, so that joins on it don't shuffle these rows."""
+    path = new_folder(df.sparkSession, name)
+    table = name.replace("-", "_") + "_" + path.rpartition("-")[2]
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.write.bucketBy(buckets, key).sortBy(key).option("path", path).option("compression", "zstd")
+    writer.saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def text_slices(text: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Cut a column of texts into parts of at most ``limit`` bytes, or one longer text.
 

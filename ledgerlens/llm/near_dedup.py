@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import words as w
-from ledgerlens.llm.corpus import read_documents, stored, text_slices
+from ledgerlens.llm.corpus import bucketed, read_documents, stored, text_slices
 from ledgerlens.llm.graph import components
 
 SHINGLE = 5
@@ -162,7 +162,7 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     buckets = stored(buckets.join(shared, "band", "left_semi"), "shared-bands")
     # Only texts that share a band are ever compared.
-    sets = stored(signed.select("row", "elements").join(buckets.select("row").distinct(), "row", "left_semi"), "compared-sets")
+    sets = bucketed(signed.select("row", "elements").join(buckets.select("row").distinct(), "row", "left_semi"), "compared-sets", "row")
     classes = texts.select("row", F.col("row").alias("class"))
     links = None
     for turn in range(rounds):

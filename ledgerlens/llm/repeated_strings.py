@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import words as w
-from ledgerlens.llm.corpus import new_folder, read_documents, stored, text_slices
+from ledgerlens.llm.corpus import bucketed, read_documents, stored, text_slices
 
 LENGTH, ANCHOR, BLOCK = 400, 64, 16
 _CORE = LENGTH - BLOCK + 1
@@ -194,14 +194,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Strings are judged on the texts as given, so all their places go. They never cross documents. Equal texts
     are worked on once. NULL counts as empty; shorter texts stay as they are.
     """
-    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("key"), text.alias("text"))
-    buckets, path = int(spark.conf.get("spark.sql.shuffle.partitions")), new_folder(spark, "distinct-texts")
-    name = "distinct_texts_" + path.rpartition("-")[2]
     distinct = keyed.groupBy("key").agg(F.any_value("text").alias("text"), F.count("*").alias("copies"))
-    distinct.write.bucketBy(buckets, "key").sortBy("key").option("path", path).option("compression", "zstd").saveAsTable(name)
-    texts = spark.table(name)
+    texts = bucketed(distinct, "distinct-texts", "key")
     ranges = repeated_windows(texts).groupBy("key").agg(F.collect_list(F.struct("first", "n")).alias("ranges"))
     results = cut(texts.join(ranges, "key", "left"))
     return keyed.select("doc_id", "key").join(results, "key").drop("key")
