@@ -30,7 +30,8 @@ SYSTEM_PROGRAMS = (
     MEMO_PROGRAM,
 )
 
-# The canonical bridge program of the SVM chain.
+# The canonical bridge program of the SVM chain, and its name among the labels.
+BRIDGE_LABEL = "canonical bridge"
 BRIDGE_PROGRAM = "BriDGe3gswC5wcE2HfMwuhFbN2TWHSW39m2t6m8imX26"
 
 # An application program used as the default of the per-app queries (Orbitswap).

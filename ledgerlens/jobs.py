@@ -144,7 +144,7 @@ def program_fee_attribution(
     """Top programs by attributed fee share, from ``days`` before ``as_of`` on."""
     lg = Ledger(spark, data_dir)
     start = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
-    return fees.program_fee_attribution(lg.svm_txs, lg.svm_instrs, start, k)
+    return fees.program_fee_attribution(lg.svm_txs, lg.svm_instrs, start, k, labels=lg.addr_labels)
 
 
 # ---------------------------------------------------------------- supply
@@ -371,8 +371,9 @@ def cohort_daily_tx(spark: SparkSession, data_dir: str, since=None, upstream: st
 
 
 def onboarding_fees(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
-    """Daily fees of transactions reaching members at their first receive."""
-    return cohorts.onboarding_fees(Ledger(spark, data_dir, since).near_txs, _touch(spark, data_dir, upstream))
+    """Daily fees of the transactions that brought members their first transfer."""
+    lg = Ledger(spark, data_dir, since)
+    return cohorts.onboarding_fees(lg.near_txs, lg.full.ft_transfers, _touch(spark, data_dir, upstream))
 
 
 def first_signed_tx_fees(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:

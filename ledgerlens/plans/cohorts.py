@@ -230,12 +230,15 @@ def cohort_daily_tx(near_txs: DataFrame, members: DataFrame, relay: str = K.STRI
     return daily.withColumn("total_tx", F.col("n_direct_tx") + F.col("n_relay_tx"))
 
 
-def onboarding_fees(near_txs: DataFrame, touch: DataFrame) -> DataFrame:
-    """Daily fees of transactions sent to a qualified member at that member's first-receive time."""
+def onboarding_fees(near_txs: DataFrame, ft_transfers: DataFrame, touch: DataFrame) -> DataFrame:
+    """Daily fees of the transactions that brought qualified members their first transfer.
+
+    Matched on the transaction hash, since a transfer's time trails its
+    transaction's. A transaction counts once, however many members it brought.
+    """
     m = qualified_members(touch)
-    rows = near_txs.join(
-        m, (near_txs["receiver_id"] == m["user"]) & (near_txs["block_timestamp"] == m["first_receive_ts"]), "left_semi"
-    )
+    first = (ft_transfers["to_address"] == m["user"]) & (ft_transfers["block_timestamp"] == m["first_receive_ts"])
+    rows = near_txs.join(ft_transfers.join(m, first, "left_semi").select("tx_hash"), "tx_hash", "left_semi")
     return rows.groupBy(utc_day("block_timestamp").alias("day")).agg(coins(F.sum("fee"), K.YOCTO_PER_COIN).alias("total_tx_fee"))
 
 

@@ -147,6 +147,7 @@ def program_fee_attribution(
     bridge_program: str = K.BRIDGE_PROGRAM,
     bridge_alias: str = "bridge-callers",
     renames: Mapping[str, str] | None = None,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Top ``k`` programs by attributed fees since ``since``.
 
@@ -155,19 +156,26 @@ def program_fee_attribution(
     outer instruction receives one share. The shares come from exploding the
     transaction's own instruction list, so no join with the instruction table
     is needed for them. A transaction is priority when exactly one of its outer
-    budget instructions has opcode 03. Programs that call the bridge as an
-    inner instruction share one name; ``renames`` gives chosen ids a display
+    budget instructions has opcode 03. Programs that ever called the bridge as an
+    inner instruction share one name. The bridge is the address that ``labels``
+    call the canonical bridge, in any casing, or ``bridge_program`` without
+    labels. ``renames`` gives chosen ids a display
     name of their own, ahead of that rule.
     """
     txs = svm_txs.where(F.col("block_timestamp") >= moment(since))
     instrs = svm_instrs.where(F.col("block_timestamp") >= moment(since))
     flags = priority_counts(instrs, outer_only=True)
+    bridge = F.lower("program_id") == bridge_program.lower()
+    inner = svm_instrs.where(F.col("inner_index").isNotNull())
+    if labels is None:
+        calls = inner.where(bridge)
+    else:
+        named = labels.where(F.col("address_name") == K.BRIDGE_LABEL).select(F.lower("address").alias("_bridge")).distinct()
+        calls = inner.join(bounded_broadcast(named), F.lower("program_id") == F.col("_bridge"), "left_semi")
     # Computed once from the instructions, then size-checked and broadcast.
     callers = bounded_broadcast(
         materialize(
-            instrs.where(F.col("inner_index").isNotNull() & (F.col("program_id") == bridge_program))
-            .select(F.col("outer_program_id").alias("_caller"))
-            .distinct()
+            calls.select(F.col("outer_program_id").alias("_caller")).distinct()
         )
     )
     per_tx = (

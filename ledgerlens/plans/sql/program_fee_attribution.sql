@@ -22,8 +22,8 @@ priority_count AS (
 ),
 bridge_callers AS (
     SELECT DISTINCT outer_program_id FROM svm_instrs
-    WHERE inner_index IS NOT NULL AND program_id = 'BriDGe3gswC5wcE2HfMwuhFbN2TWHSW39m2t6m8imX26'
-      AND block_timestamp >= TIMESTAMP '2024-06-28'
+    WHERE inner_index IS NOT NULL
+      AND lower(program_id) IN (SELECT lower(address) FROM addr_labels WHERE address_name = 'canonical bridge')
 ),
 shares AS (
     SELECT t.tx_id,

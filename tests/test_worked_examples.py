@@ -112,3 +112,20 @@ def test_fee_attribution_shares_and_renames(spark):
         "Two": (1.0, 1.0, 105, 2, 1, 1),
         "bridge-callers": (1.0, 0.0, 5, 1, 1, 0),
     }
+
+
+def test_onboarding_fees_match_on_the_transaction(spark):
+    from ledgerlens.plans import cohorts
+
+    txs = spark.createDataFrame(
+        [("h1", ts(1, 5), raw(2 * 10**24)), ("h2", ts(2, 5), raw(10**24)), ("h3", ts(2, 6), raw(5 * 10**24))],
+        "tx_hash string, block_timestamp timestamp_ntz, fee decimal(38,0)",
+    )
+    # h1 brings two members and is repeated; ann's later transfer and the outsider's first one don't count.
+    moves = [("h1", "ann", ts(1, 7)), ("h1", "ann", ts(1, 7)), ("h1", "bob", ts(1, 7)), ("h2", "ann", ts(2, 7)), ("h3", "eve", ts(2, 8))]
+    transfers = spark.createDataFrame(moves, "tx_hash string, to_address string, block_timestamp timestamp_ntz")
+    touch = spark.createDataFrame(
+        [("ann", ts(1, 7), ts(1, 7), 1), ("bob", ts(1, 7), ts(1, 7), 1), ("eve", ts(2, 8), ts(2, 9), 0)],
+        "receiver string, first_receive_ts timestamp_ntz, first_welcome_ts timestamp_ntz, qualified int",
+    )
+    assert [(str(r.day)[-2:], r.total_tx_fee) for r in cohorts.onboarding_fees(txs, transfers, touch).collect()] == [("01", 2.0)]
