@@ -13,7 +13,6 @@ as a suffix array does, would sort each byte of the corpus many times. Here only
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np

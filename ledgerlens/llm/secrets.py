@@ -72,7 +72,7 @@ def find_secrets(docs: DataFrame, model: DataFrame | None = None, least: float =
     pairs = F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0)).alias("ordinary") if model is None else F.lit(None).alias("ordinary")
     columns = [located(text, p).alias(k) for k, p in kinds.items()]
     scanned = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text.alias("text"))
-    scanned = stored(scanned.select("doc_id", "row", *[c for c in columns], pairs), "secret-scan")
+    scanned = stored(scanned.select("doc_id", "row", *columns, pairs), "secret-scan")
 
     each = [
         scanned.where(F.col(k).isNotNull()).select("row", F.lit(k).alias("kind"), F.lit(rank).alias("rank"), F.posexplode(k).alias("at", "found"))
