@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
-from ledgerlens.functions.scalar import coins, dotted_platform, first_element, moment, month_start, sum_if, utc_day
+from ledgerlens.functions.scalar import coins, dotted_platform, first_element, moment, month_start, utc_day
 from ledgerlens.operators.joins import fits_broadcast
 from ledgerlens.operators.refresh import materialize
 from ledgerlens.plans.activity import successful_calls
