@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ K = BANDS * ROWS
 #: Upper bounds of the hash for 0, 1, 2 ... darts in a cell of area one (Poisson distribution).
 _DARTS = np.cumsum([np.exp(-1.0) / np.prod(np.arange(1.0, n + 1)) for n in range(14)])
 _ONE = np.uint64(1)
+#: Counters that tell rare elements from common ones.
+_COUNTERS = 1 << 18
+_NOTHING = np.zeros(0, "<u4")
 
 
 def signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, count: int) -> np.ndarray:
@@ -146,14 +150,78 @@ def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, rounds: int = 6) -> DataFrame:
+def linked(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """row and class of all ``texts``; one without links is its own class."""
+    joined = texts.select("row").join(components(links), "row", "left")
+    return stored(joined.select("row", F.coalesce("class", "row").alias("class")), "near-classes")
+
+
+def rare_elements(sets: DataFrame, least: float) -> DataFrame:
+    """For every set (row, class, elements) those elements of which any similar set shares one.
+
+    Returns row, class, size, element and ``rest``, the number of elements from this one on.
+
+    Two sets with a similarity of ``least`` share that part of each of them. So, with elements in any fixed
+    order, they share one of the first few. Rare elements come first, as counted in a table of fixed size; what
+    many texts quote comes last and brings no texts together.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_COUNTERS, np.int64)
+        for batch in batches:
+            elements = np.frombuffer(b"".join(batch.column("elements").to_pylist()), "<u4")
+            total += np.bincount(elements % _COUNTERS, minlength=_COUNTERS)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"counter": pa.array(some, pa.int32()), "n": pa.array(total[some], pa.int64())})
+
+    counts = sets.select("elements").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(_COUNTERS, np.int64)
+    common[counts["counter"].to_numpy()] = counts["n"].to_numpy()
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for value in batch.column("elements"):
+                x = np.frombuffer(value.as_buffer(), "<u4")
+                some = len(x) - int(np.ceil(least * len(x) - 1e-9)) + 1
+                found.append(x[np.lexsort((x, common[x % _COUNTERS]))[:some]])
+            sizes = pc.divide(pc.binary_length(batch.column("elements")), pa.scalar(4, pa.int32()))
+            counts = np.array([len(x) for x in found], np.int64)
+            own = pa.array(np.repeat(np.arange(len(found)), counts), pa.int64())
+            place = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield pa.RecordBatch.from_pydict(
+                {c: batch.column(c).take(own) for c in ("row", "class")}
+                | {"size": sizes.take(own), "rest": pc.subtract(sizes.take(own), pa.array(place, pa.int32())), "element": pa.array(np.concatenate([_NOTHING, *found]).view("<i4"), pa.int32())}
+            )
+
+    return sets.select("row", "class", "elements").mapInArrow(first, "row long, class long, size int, rest int, element int")
+
+
+def open_pairs(sets: DataFrame, least: float) -> DataFrame:
+    """Every pair (a, b) of ``sets`` (row, class, elements) in different classes that may be similar.
+
+    Where texts share a rare element, those outside its largest class meet the others; a class of very many
+    texts is never paired with itself.
+    """
+    rare = stored(rare_elements(sets, least), "rare-elements")
+    largest = F.max(F.struct("n", "class")).getField("class").alias("largest")
+    mixed = rare.groupBy("element", "class").agg(F.count("*").alias("n")).groupBy("element").agg(largest, F.count("*").alias("classes"))
+    shared = stored(rare.join(mixed.where("classes > 1").drop("classes"), "element"), "shared-elements")
+    outside = shared.where("class <> largest").select("element", *[F.col(c).alias(f"_{c}") for c in ("row", "class", "size", "rest")])
+    # From the first shared element on there must be room for all that similar sets share.
+    close = F.least("rest", "_rest") * (1 + least) >= least * (F.col("size") + F.col("_size")) - 1e-6
+    met = shared.join(outside, "element").where((F.col("class") != F.col("_class")) & close)
+    return met.select(F.least("row", "_row").alias("a"), F.greatest("row", "_row").alias("b")).distinct()
+
+
+def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, rounds: int = 2) -> DataFrame:
     """The class of near-equal texts of every row: doc_id, class_id, class_size, n_texts, kept.
 
     Texts with the same words are one text. Different texts are linked when their five-word runs have a
     Jaccard similarity of at least ``least``; a class is all that links join, and ``class_id`` is its smallest
     doc_id, whose row is kept. In each group of texts with an equal band all are compared with one of them,
-    never all with all. Groups that still hold texts of several classes get another member to compare with in
-    each further round. Texts without words, empty or NULL, form one class; repeated rows share theirs.
+    never all with all, and with another one in each further round. Texts of groups that still hold several
+    classes then meet through their rare elements, so that no link among them is missed. Texts without words, empty or NULL, form one class; repeated rows share theirs.
     """
     signed = stored(sign(docs, weighted), "signatures")
     texts = stored(signed.groupBy("digest").agg(F.min("row").alias("row")), "signed-texts")
@@ -187,8 +255,14 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
         if found.isEmpty():
             continue
         links = found if links is None else links.unionByName(found)
-        joined = components(links)
-        classes = stored(texts.select("row").join(joined, "row", "left").select("row", F.coalesce("class", "row").alias("class")), "near-classes")
+        classes = linked(texts, links)
+
+    mixed = buckets.join(classes, "row").groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
+    unsettled = buckets.join(mixed.where((F.col("low") < F.col("high")) & (F.col("n") > rounds + 1)), "band", "left_semi").select("row").distinct()
+    unsettled = stored(sets.join(unsettled, "row", "left_semi").join(classes, "row"), "unsettled-sets")
+    if not unsettled.isEmpty():
+        found = stored(similar(stored(open_pairs(unsettled, least), "open-pairs"), unsettled, least), "near-links")
+        classes = linked(texts, found if links is None else links.unionByName(found))
 
     groups = stored(texts.join(classes, "row").select("digest", "class"), "text-classes")
     members = signed.select("doc_id", "row", "digest").join(groups, "digest")

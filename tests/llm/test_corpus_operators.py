@@ -143,6 +143,11 @@ def test_large_group_of_near_copies_is_one_class(spark):
     assert near_dedup.near_classes(copies).select("class_id", "class_size").distinct().collect() == [(0, 150)]
 
 
+def test_rare_elements_alone_find_the_same_classes(docs):
+    classes = [{(r.doc_id, r.class_id) for r in near_dedup.near_classes(docs, rounds=n).collect()} for n in (0, 2)]
+    assert classes[0] == classes[1]
+
+
 def test_source_targets_fill_up_by_weight(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 500), (None, 390)], "source string, size long")
     got = {r["source"]: r["target"] for r in source_mix.source_targets(sizes).collect()}
