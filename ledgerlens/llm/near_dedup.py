@@ -29,6 +29,8 @@ K = BANDS * ROWS
 #: Upper bounds of the hash for 0, 1, 2 ... darts in a cell of area one (Poisson distribution).
 _DARTS = np.cumsum([np.exp(-1.0) / np.prod(np.arange(1.0, n + 1)) for n in range(14)])
 _ONE = np.uint64(1)
+#: Texts are signed in slices of so many bytes, and darts thrown into so many cells at once, to bound memory.
+_SLICE, _CELLS = 1 << 20, 1 << 18
 #: Counters that tell rare elements from common ones.
 _COUNTERS = 1 << 18
 _NOTHING = np.zeros(0, "<u4")
@@ -50,7 +52,7 @@ def signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, count:
     todo = some.copy()
     while todo.any():
         own = np.flatnonzero(todo[doc])
-        for part in np.array_split(own, max(1, int(np.ceil(time[doc[own]] + 1).sum() * weight[own].mean()) >> 21)):
+        for part in np.array_split(own, max(1, int(np.ceil(time[doc[own]] + 1).sum() * weight[own].mean()) // _CELLS)):
             _throw(doc[part], element[part], weight[part], time, best)
         todo = some & (best.reshape(count, K) == np.iinfo(np.uint64).max).any(axis=1)
         time[todo] *= 2
@@ -106,7 +108,7 @@ def sign(docs: DataFrame, weighted: bool = False) -> DataFrame:
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch.column("text")):
+            for rows, data, offsets in text_slices(batch.column("text"), _SLICE):
                 n = len(offsets) - 1
                 doc, element, digests = shingles(data, offsets)
                 weight = np.ones(len(doc))
