@@ -35,8 +35,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts: doc_id, token ids, and the text they decode to."""
-    encoded = word_bpe.encode_words(docs)
-    return encoded.select("doc_id", "ids", word_bpe.decode_words(F.col("ids")).alias("decoded"))
+    return word_bpe.encode_words(docs, decode=True)
 
 
 STAGES = [

@@ -1,7 +1,7 @@
 """Encoding texts with the models in ``tokenizers`` files.
 
-Models that drop white space work through a table of distinct words: every word of a slice is encoded once, and
-its ids are joined back to all its places. Byte-level models encode whole texts.
+Models that drop white space work through a table of distinct words: every word is encoded once, and its ids are
+joined back to all its places. Byte-level models encode whole texts.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def byte_encoder(model: str) -> tiktoken.Encoding | None:
 
 
 def encode_bytes(model: str, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``encode``, for byte-level models and whole texts.
+    """The ids of whole texts behind each other, and where each text's ids begin and end, for byte-level models.
 
     Texts in Latin letters take the fast encoder. Others, where the libraries' character tables may be of
     different age, go through the tokenizer itself.
@@ -69,18 +69,56 @@ def encode_bytes(model: str, data: np.ndarray, offsets: np.ndarray) -> tuple[np.
     return np.concatenate(found).astype("<u4"), np.concatenate(([0], np.cumsum([len(x) for x in found])))
 
 
-def encode(model: str, data: np.ndarray, pieces: w.Runs, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of ``count`` texts behind each other, and where each text's ids begin and end."""
-    if not len(pieces.doc):
-        return np.zeros(0, "<u4"), np.zeros(count + 1, np.int64)
-    _, first, piece = np.unique(pieces.hash, return_index=True, return_inverse=True)
-    text = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(pieces.start[first], pieces.end[first], strict=True)]
-    found: list[np.ndarray] = []
-    for at in range(0, len(text), 20_000):
-        found += [np.array(x.ids, "<u4") for x in tokenizer(model).encode_batch_fast(text[at : at + 20_000], add_special_tokens=False)]
-    size = np.array([len(x) for x in found])
-    table, begin = np.concatenate(found), np.cumsum(size) - size
-    sizes = size[piece]
-    done = np.concatenate(([0], np.cumsum(sizes)))
-    ids = table[np.arange(done[-1]) + np.repeat(begin[piece] - done[:-1], sizes)]
-    return ids, done[np.searchsorted(pieces.doc, np.arange(count + 1))]
+class WordTable:
+    """The ids of every distinct word met so far, each encoded once.
+
+    A table that would outgrow ``most`` words begins anew with those at hand, so its memory is bounded.
+    """
+
+    def __init__(self, model: str, most: int = 1 << 18) -> None:
+        self._model, self._most = model, most
+        self._clear()
+
+    def _clear(self) -> None:
+        self._hash, self._begin, self._size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, "<u4")
+
+    def _missing(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self._hash, hashes), max(len(self._hash) - 1, 0))
+        return self._hash[at] != hashes if len(self._hash) else np.ones(len(hashes), bool)
+
+    def _add(self, hashes: np.ndarray, texts: list[str]) -> None:
+        made, found = tokenizer(self._model), [self._ids]
+        for at in range(0, len(texts), 4_000):
+            found += [np.array(x.ids, "<u4") for x in made.encode_batch_fast(texts[at : at + 4_000], add_special_tokens=False)]
+        size = np.array([len(x) for x in found[1:]], np.int64)
+        every = np.concatenate((self._hash, hashes))
+        order = np.argsort(every, kind="stable")
+        self._hash = every[order]
+        self._begin = np.concatenate((self._begin, len(self._ids) + np.cumsum(size) - size))[order]
+        self._size = np.concatenate((self._size, size))[order]
+        self._ids = np.concatenate(found)
+
+    def encode(self, data: np.ndarray, words: w.Runs, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``count`` texts behind each other, and where each text's ids begin and end."""
+        if not len(words.doc):
+            return np.zeros(0, "<u4"), np.zeros(count + 1, np.int64)
+        hashes, first, word = np.unique(words.hash, return_index=True, return_inverse=True)
+        new = self._missing(hashes)
+        if len(self._hash) + new.sum() > self._most:
+            self._clear()
+            new[:] = True
+        if new.any():
+            spans = zip(words.start[first[new]], words.end[first[new]], strict=True)
+            self._add(hashes[new], [data[a:b].tobytes().decode("utf-8", "replace") for a, b in spans])
+        at = np.searchsorted(self._hash, hashes)[word]
+        sizes = self._size[at]
+        done = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self._ids[np.arange(done[-1]) + np.repeat(self._begin[at] - done[:-1], sizes)]
+        return ids, done[np.searchsorted(words.doc, np.arange(count + 1))]
+
+
+@lru_cache(maxsize=1)
+def word_table(model: str) -> WordTable:
+    """The table of a file's text that successive tasks of one process share."""
+    return WordTable(model)

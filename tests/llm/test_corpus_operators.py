@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    exact_dedup, near_dedup, quality_model, quality_rules, repeated_strings, secrets, source_mix, token_files, tokens, url_filter, word_bpe,
+    exact_dedup, near_dedup, quality_model, quality_rules, repeated_strings, secrets, source_mix, token_files, tokens, url_filter, word_bpe, words,
 )
 from ledgerlens.llm.corpus import SPACE, WORD
 
@@ -193,11 +193,11 @@ SPECIAL = [*TEXTS, "<|endoftext|> a<|endoftext|>b", "a\x1c\x1db\x85c​d  \n e"
 
 def test_word_bpe_equals_the_library(spark):
     made = tokens.tokenizer(tokens.read_model(None, word_bpe.MODEL))
-    encoded = word_bpe.encode_words(spark.createDataFrame(list(enumerate(SPECIAL)), "doc_id long, text string"))
-    for r in encoded.select("doc_id", "ids", word_bpe.decode_words(F.col("ids")).alias("decoded")).collect():
+    encoded = word_bpe.encode_words(spark.createDataFrame(list(enumerate(SPECIAL)), "doc_id long, text string"), decode=True)
+    for r in encoded.select("*", word_bpe.decode_words(F.col("ids")).alias("later")).collect():
         want = made.encode(SPECIAL[r["doc_id"]] or "", add_special_tokens=False).ids
         assert np.frombuffer(r["ids"], "<u4").tolist() == want
-        assert r["decoded"] == made.decode(want, skip_special_tokens=False)
+        assert r["decoded"] == r["later"] == made.decode(want, skip_special_tokens=False)
 
 
 def test_token_files_round_trip(spark, empty, tmp_path):
@@ -270,3 +270,15 @@ def test_repeated_strings_are_cut_out_everywhere(spark, docs, empty):
     for i, want in enumerate(without_repeats(texts)):
         assert (got[i]["n_removed"], bytes(got[i]["kept"])) == want
     assert repeated_strings.remove_repeats(empty).count() == 0
+
+
+def test_word_table_begins_anew_when_full():
+    model = tokens.read_model(None, word_bpe.MODEL)
+    table, made = tokens.WordTable(model, most=40), tokens.tokenizer(model)
+    for seed in (1, 2, 1, 3):
+        texts = [prose(seed, 30), "", prose(seed + 1, 25)]
+        data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+        offsets = np.concatenate(([0], np.cumsum([len(d) for d in data])))
+        ids, ends = table.encode(np.concatenate(data), words.runs(np.concatenate(data), offsets), len(texts))
+        for t, a, b in zip(texts, ends[:-1], ends[1:], strict=True):
+            assert ids[a:b].tolist() == made.encode(t, add_special_tokens=False).ids
