@@ -106,6 +106,10 @@ def find_blocks(texts: DataFrame) -> DataFrame:
                 alone = np.repeat(single, count)
                 inside = (core >= 0) & (core + _CORE <= len(data))
                 core, alone, step = core[inside], alone[inside], step[inside]
+                # Two runs cut apart at the end of a part both have the block there, which is still one place.
+                order = np.argsort(-alone, kind="stable")
+                order = order[np.unique((core * LENGTH + step)[order], return_index=True)[1]]
+                core, alone, step = core[order], alone[order], step[order]
                 # With its distance from the anchor, or one place would count twice where two anchors see it.
                 strings = w.mix(Hashes(data).of(core, _CORE) + step.astype(np.uint64))
                 yield pa.RecordBatch.from_pydict(

@@ -272,6 +272,18 @@ def test_repeated_strings_are_cut_out_everywhere(spark, docs, empty):
     assert repeated_strings.remove_repeats(empty).count() == 0
 
 
+def test_long_texts_lose_only_what_is_repeated(spark):
+    """Texts of several MiB are searched in parts; the made-up letters repeat nothing but the passage copied across a part's end."""
+    letters = np.random.default_rng(5).integers(97, 123, (2, 5 << 19), np.uint8)
+    unique, other = (row.tobytes().decode() for row in letters)
+    at = (1 << 20) - 300
+    texts = [unique, other, "-" + other[at : at + 1000] + "-"]
+    rows = by_id(repeated_strings.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    kept = [unique, other[:at] + other[at + 1000 :], "--"]
+    assert [bytes(rows[i]["kept"]).decode() == k for i, k in enumerate(kept)] == [True] * 3
+    assert [rows[i]["n_removed"] for i in range(3)] == [0, 1000, 1000]
+
+
 def test_word_table_begins_anew_when_full():
     model = tokens.read_model(None, word_bpe.MODEL)
     table, made = tokens.WordTable(model, most=40), tokens.tokenizer(model)
