@@ -95,7 +95,8 @@ def tickets_taken(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     for ends, names in ((first, ("gap", "first_end")), (second, ("_", "second_end"))):
         own = ends.toDF("_source", *names)
         targets = targets.join(own, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source", "_")
-    return targets.withColumn("first_end", F.coalesce("first_end", everything))
+    # A budget without an end has room for all that is left.
+    return targets.withColumns({end: F.coalesce(end, everything) for end in ("first_end", "second_end")})
 
 
 def _size(text: Column) -> Column:

@@ -167,6 +167,14 @@ def test_source_mix_comes_near_its_targets(spark, docs, empty):
     assert source_mix.mixed_documents(docs).count() == source_mix.mix(docs).agg(F.sum("copies")).first()[0]
 
 
+def test_source_mix_takes_all_that_fits_beside_a_long_document(spark):
+    sizes = spark.createDataFrame([("a", 1000, 1)] + [("a", 5, 1000 + (i << 29)) for i in range(100)], "_source string, size long, ticket long")
+    targets = spark.createDataFrame([("a", 1500, 750.0)], "source string, source_size long, target double")
+    rules = source_mix.tickets_taken(sizes.withColumnRenamed("_source", "source"), targets)
+    taken = source_mix.with_copies(sizes, rules, 3.0).groupBy("size").agg(F.sum("copies").alias("n")).collect()
+    assert {r["size"]: r["n"] for r in taken} == {1000: 0, 5: 100}
+
+
 def test_secrets_are_found_at_their_places(spark, empty):
     # All credentials here are made up for the test.
     texts = {
