@@ -19,13 +19,13 @@ def normal_url(url: Column) -> Column:
     return F.concat(F.lower(F.regexp_replace(host, r"\.$", "")), F.regexp_extract(bare, r"/[\s\S]*$", 0))
 
 
-def keys_of(url: Column, depth: int = 3) -> Column:
-    """What a list may name to match ``url``: its host, each parent domain, and its first ``depth`` path prefixes."""
+def keys_of(url: Column) -> Column:
+    """What a list may name to match ``url``: its host, each parent domain, and every prefix of its path."""
     plain = normal_url(url)
     labels = F.split(F.regexp_extract(plain, r"^[^/]*", 0), r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     parts = F.split(F.regexp_replace(plain, "/+$", ""), "/+")
-    prefixes = F.transform(F.sequence(F.lit(1), F.least(F.size(parts), F.lit(depth + 1))), lambda i: F.array_join(F.slice(parts, F.lit(1), i), "/"))
+    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, F.lit(1), i), "/"))
     return F.array_remove(F.array_distinct(F.concat(domains, prefixes)), "")
 
 

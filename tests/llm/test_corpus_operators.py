@@ -245,6 +245,16 @@ def test_url_lists_hold_for_their_time_only(spark):
     assert {r["page_id"] for r in got if r["blocked"]} == {2, 4, 5}
 
 
+def test_url_lists_may_name_single_pages_at_any_depth(spark):
+    day = dt.date(2024, 5, 1)
+    captures = [(1, "https://a.org/1/2/3/4/5", day), (2, "https://a.org/1/2/3/4/5/6/7?q=1", day), (3, "https://a.org/1/2/3/4/other", day)]
+    got = url_filter.filter_captures(
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at date"),
+        spark.createDataFrame([("paths", "a.org/1/2/3/4/5", day, True)], "list string, entry string, changed_at date, listed boolean"),
+    )
+    assert {r["page_id"]: r["blocked"] for r in got.collect()} == {1: True, 2: True, 3: False}
+
+
 def test_quality_model_on_rows_it_never_saw(spark, docs, empty):
     rows = [(i, prose(i, 60) if i % 4 else " ".join(w.upper() + "!!" for w in prose(i, 60).split())) for i in range(400)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
