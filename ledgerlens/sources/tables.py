@@ -85,6 +85,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("blockchain", S), ("user_address", S), ("score_date", T.DateType()),
         ("total_score", I),
     ),
+    "chain_txs": _schema(
+        ("tx_hash", S), ("blockchain", S), ("block_timestamp", TS), ("inserted_at", TS),
+        ("from_address", S), ("to_address", S), ("nonce", L), ("fee", D), ("succeeded", B),
+    ),
+    "msg_attributes": _schema(
+        ("tx_id", S), ("block_timestamp", TS), ("inserted_at", TS), ("msg_index", I),
+        ("msg_type", S), ("attribute_key", S), ("attribute_value", S),
+    ),
     "hourly_prices": _schema(
         ("hour", TS), ("blockchain", S), ("token_address", S), ("symbol", S),
         ("is_native", B), ("price", D),
