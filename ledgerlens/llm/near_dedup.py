@@ -241,8 +241,8 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
         draw = F.xxhash64("row", "band", F.lit(turn)) if turn else F.xxhash64("row")
         head = F.min(F.struct(draw.alias("order"), "row", "class")).alias("head")
         heads = labelled.groupBy("band").agg(head, F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
-        # A group of two is done after one round, one of three after two.
-        heads = stored(heads.where((F.col("low") < F.col("high")) & (F.col("n") > turn + 1)).select("band", "head"), "band-heads")
+        # A group of two is done after one round. In a larger one a later head may be the first again.
+        heads = stored(heads.where((F.col("low") < F.col("high")) & (F.col("n") > min(turn + 1, 2))).select("band", "head"), "band-heads")
         if heads.isEmpty():
             break
         members = labelled if turn == 0 else labelled.join(heads.select("band"), "band", "left_semi")
@@ -260,7 +260,7 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
         classes = linked(texts, links)
 
     mixed = buckets.join(classes, "row").groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
-    unsettled = buckets.join(mixed.where((F.col("low") < F.col("high")) & (F.col("n") > rounds + 1)), "band", "left_semi").select("row").distinct()
+    unsettled = buckets.join(mixed.where((F.col("low") < F.col("high")) & (F.col("n") > min(rounds + 1, 2))), "band", "left_semi").select("row").distinct()
     unsettled = stored(sets.join(unsettled, "row", "left_semi").join(classes, "row"), "unsettled-sets")
     if not unsettled.isEmpty():
         found = stored(similar(stored(open_pairs(unsettled, least), "open-pairs"), unsettled, least), "near-links")

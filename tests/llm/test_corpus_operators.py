@@ -148,6 +148,19 @@ def test_rare_elements_alone_find_the_same_classes(docs):
     assert classes[0] == classes[1]
 
 
+def test_groups_of_three_are_compared_in_full(spark, monkeypatch):
+    """In each made-up group two texts are similar; the third only shares their band."""
+    rows = []
+    for g in range(60):
+        for i, elements in enumerate((range(50, 70), range(20), range(1, 21))):
+            row = 3 * g + i
+            rows.append((row, row, row.to_bytes(16, "big"), (100 * g + np.array(elements)).astype("<u4").tobytes(), [g]))
+    signed = spark.createDataFrame(rows, "doc_id long, row long, digest binary, elements binary, bands array<long>")
+    monkeypatch.setattr(near_dedup, "sign", lambda docs, weighted: signed)
+    classes = {r["doc_id"]: r["class_id"] for r in near_dedup.near_classes(signed).collect()}
+    assert classes == {i: i - (i % 3 == 2) for i in range(180)}
+
+
 def test_source_targets_fill_up_by_weight(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 500), (None, 390)], "source string, size long")
     got = {r["source"]: r["target"] for r in source_mix.source_targets(sizes).collect()}
