@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
 from ledgerlens.operators.refresh import TableSpec, materialize, read_target, refresh
-from ledgerlens.plans import activity, cohorts, fees, flows, nft, scores, supply, swaps
+from ledgerlens.plans import activity, cohorts, fees, flows, nft, prices, scores, supply, swaps, traces
 from ledgerlens.sources.tables import Ledger
 
 D = dt.datetime
@@ -452,6 +452,16 @@ def capital_in_action_relay(
     return out.where(F.col("day") < F.lit(as_of))
 
 
+def onboarding_retention(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
+    """Weekly share of each onboarding week's members that are still active."""
+    return cohorts.onboarding_retention(Ledger(spark, data_dir).near_txs, _touch(spark, data_dir, upstream))
+
+
+def welcome_money_trace(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Every account that welcome money can have reached, when and by how few transfers."""
+    return traces.welcome_money_trace(Ledger(spark, data_dir).ft_transfers)
+
+
 def volume_in_numeraire(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """Monthly outbound volume of welcome receivers in tokens, USD and NEAR."""
     lg = Ledger(spark, data_dir, since)
@@ -499,6 +509,21 @@ def top_wallet_profiles(spark: SparkSession, data_dir: str, since=None, score_da
     return scores.top_wallet_profiles(lg.wallet_scores, lg.near_txs, lg.ft_transfers, score_date, k)
 
 
+def scored_wallet_profiles(spark: SparkSession, data_dir: str, since=None, score_date: dt.date = dt.date(2024, 6, 24), k: int = 10_000) -> DataFrame:
+    """Profiles of the top-scored wallets of every chain."""
+    lg = Ledger(spark, data_dir)
+    return scores.scored_wallet_profiles(lg.wallet_scores, lg.near_txs, lg.ft_transfers, lg.chain_txs, lg.chain_transfers, score_date, k)
+
+
+# ---------------------------------------------------------------- prices
+
+
+def transfer_usd_fill(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Every token transfer with a USD value, at the last known price where none was reported."""
+    lg = Ledger(spark, data_dir, since)
+    return prices.transfer_usd_fill(lg.ft_transfers, lg.hourly_prices)
+
+
 # ---------------------------------------------------------------- table catalog
 
 # Transaction- and sale-keyed tables are stored in day folders of their block time.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
-from ledgerlens.functions.scalar import coins, dotted_platform, first_element, moment, month_start, utc_day
+from ledgerlens.functions.scalar import coins, dotted_platform, first_element, moment, month_start, utc_day, week_start
 from ledgerlens.operators.joins import fits_broadcast
 from ledgerlens.operators.refresh import materialize
 from ledgerlens.plans.activity import successful_calls
@@ -230,6 +230,38 @@ def cohort_daily_tx(near_txs: DataFrame, members: DataFrame, relay: str = K.STRI
     return daily.withColumn("total_tx", F.col("n_direct_tx") + F.col("n_relay_tx"))
 
 
+def onboarding_retention(near_txs: DataFrame, touch: DataFrame, relay: str = K.STRIDE_RELAY) -> DataFrame:
+    """Share of each onboarding week's qualified members that are active in every week since.
+
+    A member is active in a week in which it signs a transaction or the relay sends one to it. Weeks go on to that of
+    the latest transaction, those without activity too. Activity is reduced to one row per account and week
+    before it meets the members; a member list that fits a broadcast filters the transactions first.
+    """
+    members = materialize(qualified_members(touch).select("user", week_start("first_receive_ts").alias("cohort_week")))
+    # The scan gives both who was active and the last week of all.
+    accounts = F.array_compact(F.array(F.col("signer_id"), F.when(F.col("signer_id") == relay, F.col("receiver_id"))))
+    weekly = near_txs.select(week_start("block_timestamp").alias("week"), F.explode(accounts).alias("user"))
+    if fits_broadcast(members):
+        weekly = weekly.join(F.broadcast(members.select("user")), "user", "left_semi")
+    elapsed = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    active = (
+        weekly.distinct()
+        .join(members, "user")
+        .groupBy("cohort_week", elapsed.alias("week_offset"))
+        .agg(F.count(F.lit(1)).alias("n_active"))
+    )
+    last = near_txs.agg(week_start(F.max("block_timestamp")).alias("last_week"))
+    sizes = members.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("n_members"))
+    # One row per cohort and week: both sides are as small as the calendar.
+    grid = sizes.join(F.broadcast(last), F.col("cohort_week") <= F.col("last_week")).select(
+        "cohort_week", F.explode(F.sequence(F.lit(0), (F.date_diff("last_week", "cohort_week") / 7).cast("int"))).alias("week_offset"), "n_members"
+    )
+    n_active = F.coalesce("n_active", F.lit(0))
+    return grid.join(active, ["cohort_week", "week_offset"], "left").select(
+        "cohort_week", "week_offset", "n_members", n_active.alias("n_active"), (n_active / F.col("n_members")).alias("retention")
+    )
+
+
 def onboarding_fees(near_txs: DataFrame, ft_transfers: DataFrame, touch: DataFrame) -> DataFrame:
     """Daily fees of the transactions that brought qualified members their first transfer.
 

@@ -89,6 +89,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("tx_hash", S), ("blockchain", S), ("block_timestamp", TS), ("inserted_at", TS),
         ("from_address", S), ("to_address", S), ("nonce", L), ("fee", D), ("succeeded", B),
     ),
+    "chain_transfers": _schema(
+        ("tx_hash", S), ("blockchain", S), ("block_timestamp", TS), ("inserted_at", TS),
+        ("from_address", S), ("to_address", S), ("origin_from_address", S), ("transfer_type", S),
+        ("contract_address", S), ("symbol", S), ("amount", D), ("amount_usd", D),
+    ),
     "msg_attributes": _schema(
         ("tx_id", S), ("block_timestamp", TS), ("inserted_at", TS), ("msg_index", I),
         ("msg_type", S), ("attribute_key", S), ("attribute_value", S),

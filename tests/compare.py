@@ -12,7 +12,7 @@ import duckdb
 TABLES = (
     "svm_txs", "svm_instrs", "svm_transfers", "near_txs", "near_actions", "ft_transfers",
     "dex_trades", "bridge_moves", "nft_trades", "wallet_scores", "hourly_prices", "addr_labels",
-    "chain_txs", "msg_attributes",
+    "chain_txs", "chain_transfers", "msg_attributes",
 )
 SQL_DIR = Path(__file__).resolve().parent.parent / "ledgerlens" / "plans" / "sql"
 
