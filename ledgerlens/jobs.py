@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 import inspect
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
-from ledgerlens.operators.refresh import TableSpec, materialize, read_target, refresh
+from ledgerlens.operators.refresh import TableSpec, append_rows, materialize, read_target, refresh
 from ledgerlens.plans import activity, cohorts, fees, flows, nft, prices, scores, supply, swaps, traces
 from ledgerlens.sources.tables import Ledger
 
@@ -359,15 +360,20 @@ def _first_activity(spark: SparkSession, data_dir: str, upstream: str | None = N
     return _stored_or(spark, upstream, "first_activity", lambda: first_activity(spark, data_dir))
 
 
+def funded_members(spark: SparkSession, data_dir: str, upstream: str | None = None) -> DataFrame:
+    """Accounts that a welcome transfer reached first."""
+    return cohorts.qualified_members(_touch(spark, data_dir, upstream)).select("user")
+
+
 def _cohort(users: DataFrame) -> DataFrame:
     """A cohort's user column, computed once for jobs that join it several times."""
     return materialize(users.select("user"))
 
 
-def cohort_daily_tx(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
-    """Daily transactions of qualified members, direct and relayed."""
+def cohort_daily_tx(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None, members: DataFrame | None = None) -> DataFrame:
+    """Daily transactions of qualified members, or of the given ones, direct and relayed."""
     lg = Ledger(spark, data_dir, since)
-    return cohorts.cohort_daily_tx(lg.near_txs, _cohort(cohorts.qualified_members(_touch(spark, data_dir, upstream))))
+    return cohorts.cohort_daily_tx(lg.near_txs, members or _cohort(funded_members(spark, data_dir, upstream)))
 
 
 def onboarding_fees(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
@@ -381,30 +387,30 @@ def first_signed_tx_fees(spark: SparkSession, data_dir: str, since=None, upstrea
     return cohorts.first_signed_tx_fees(Ledger(spark, data_dir).near_txs, _touch(spark, data_dir, upstream))
 
 
-def cohort_ledger_funded(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
+def cohort_ledger_funded(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None, members: DataFrame | None = None) -> DataFrame:
     """Daily STRIDE and native ledger of qualified members, sales netted, relay fees charged."""
     lg = Ledger(spark, data_dir, since)
-    members = _cohort(cohorts.qualified_members(_touch(spark, data_dir, upstream)))
+    members = members or _cohort(funded_members(spark, data_dir, upstream))
     return cohorts.cohort_ledger(
         lg.ft_transfers, lg.near_txs, lg.dex_trades, members, K.STRIDE_TOKEN, "STRIDE",
         drop_system="inbound", relay=K.STRIDE_RELAY, net_sales=True,
     )
 
 
-def cohort_ledger_activity(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
+def cohort_ledger_activity(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None, members: DataFrame | None = None) -> DataFrame:
     """Daily PUP and native ledger of first-activity users, sales in their own column."""
     lg = Ledger(spark, data_dir, since)
-    users = _cohort(_first_activity(spark, data_dir, upstream))
+    users = members or _cohort(_first_activity(spark, data_dir, upstream))
     return cohorts.cohort_ledger(
         lg.ft_transfers, lg.near_txs, lg.dex_trades, users, K.PUP_TOKEN, "PUP",
         drop_system="inbound", relay=None, net_sales=False,
     )
 
 
-def cohort_ledger_relay(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def cohort_ledger_relay(spark: SparkSession, data_dir: str, since=None, members: DataFrame | None = None) -> DataFrame:
     """Daily wNEAR and native ledger of relay-cohort users, system transfers dropped, sales netted."""
     lg = Ledger(spark, data_dir, since)
-    users = _cohort(relay_cohort(spark, data_dir))
+    users = members or _cohort(relay_cohort(spark, data_dir))
     return cohorts.cohort_ledger(
         lg.ft_transfers, lg.near_txs, lg.dex_trades, users, K.WNEAR, "wNEAR",
         drop_system="both", relay=None, net_sales=True,
@@ -425,17 +431,20 @@ def negative_balances(spark: SparkSession, data_dir: str, since=None, upstream:
     return cohorts.estimated_balances(_funded_ledger(spark, data_dir, upstream), negative_only=True)
 
 
-def capital_in_action(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
-    """Daily wNEAR bought, lent and swapped to staked tokens by qualified members and their relay."""
+def capital_in_action(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None, members: DataFrame | None = None) -> DataFrame:
+    """Daily wNEAR bought, lent and swapped to staked tokens by qualified members and their relay, or by given members alone."""
     lg = Ledger(spark, data_dir, since)
-    members = _cohort(cohorts.qualified_members(_touch(spark, data_dir, upstream)))
-    return cohorts.capital_in_action(lg.dex_trades, lg.near_actions, members)
+    if members is not None:
+        return cohorts.capital_in_action(lg.dex_trades, lg.near_actions, members, relays=())
+    return cohorts.capital_in_action(lg.dex_trades, lg.near_actions, _cohort(funded_members(spark, data_dir, upstream)))
 
 
-def capital_in_action_activity(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
+def capital_in_action_activity(
+    spark: SparkSession, data_dir: str, since=None, upstream: str | None = None, members: DataFrame | None = None
+) -> DataFrame:
     """Daily wNEAR bought, lent and swapped to staked tokens by first-activity users (no relay)."""
     lg = Ledger(spark, data_dir, since)
-    users = _cohort(_first_activity(spark, data_dir, upstream))
+    users = members or _cohort(_first_activity(spark, data_dir, upstream))
     return cohorts.capital_in_action(lg.dex_trades, lg.near_actions, users, relays=())
 
 
@@ -555,6 +564,7 @@ TABLES: dict[str, TableSpec] = {
         _daily("relay_daily_fees"),
         _daily("fee_matrix"),
         TableSpec("program_fee_attribution", ("program",), mode="reload"),
+        TableSpec("priority_fee_split", ("day",), mode="reload"),
         _daily("usdq_mint_burn_supply", ("day", "token")),
         _daily("zero_address_supply"),
         _daily("authorized_supply"),
@@ -588,6 +598,35 @@ TABLES: dict[str, TableSpec] = {
 }
 
 
+#: Tables about a cohort, and the cohort of each.
+COHORTS: dict[str, Callable[..., DataFrame]] = {
+    "cohort_daily_tx": funded_members,
+    "cohort_ledger_funded": funded_members,
+    "cohort_ledger_activity": _first_activity,
+    "cohort_ledger_relay": lambda spark, data_dir, upstream=None: relay_cohort(spark, data_dir),
+    "capital_in_action": funded_members,
+    "capital_in_action_activity": _first_activity,
+}
+
+
+def restated(run: Callable[..., DataFrame], joined: DataFrame, bound: dt.datetime, per_member: bool) -> DataFrame | None:
+    """Rows before ``bound`` that change because the accounts in ``joined`` are now members; None if there are none.
+
+    ``run`` is the table's job. Where a row belongs to one member, those of new members are all there is to add.
+    Where a row sums up all members, the days on which new members did something are worked out anew, so that
+    running this again gives the same rows.
+    """
+    own = run(members=joined).where(F.col("day") < F.lit(bound.date()))
+    if per_member:
+        return own
+    days = materialize(own.select("day").distinct())  # as many rows as the calendar has days
+    first = days.agg(F.min("day")).first()[0]
+    if first is None:
+        return None
+    whole = run(since=dt.datetime.combine(first, dt.time())).where(F.col("day") < F.lit(bound.date()))
+    return whole.join(F.broadcast(days), "day", "left_semi")
+
+
 def refresh_table(
     spark: SparkSession,
     name: str,
@@ -606,9 +645,31 @@ def refresh_table(
     ``upstream`` is a folder of stored derived tables (by name) that the job
     reads instead of recomputing them. Returns the lower time bound that was
     re-read.
+
+    A cohort's table keeps the list of its members beside it. Accounts that have joined since the last refresh have
+    a history before the re-read window, so the rows they change there are restated too.
     """
     job = globals()[name]
     takes = inspect.signature(job).parameters
     known = {"upstream": upstream, "as_of": now and now.date()}
     extra = {k: v for k, v in known.items() if v is not None and k in takes} | options
-    return refresh(spark, TABLES[name], path, lambda bound: job(spark, data_dir, since=bound, **extra), now=now, start=start)
+    run = lambda **given: job(spark, data_dir, **(extra | given))
+    spec = TABLES[name]
+    if name not in COHORTS:
+        return refresh(spark, spec, path, lambda bound: run(since=bound), now=now, start=start)
+
+    listed = f"{path.rstrip('/')}.members"
+    members, before = COHORTS[name](spark, data_dir, upstream=upstream).select("user"), read_target(spark, listed)
+    joined = materialize(members if before is None else members.join(before, "user", "left_anti"))
+
+    def compute(bound: dt.datetime) -> DataFrame:
+        rows = run(since=bound)
+        if bound <= (start or spec.default_start) or joined.isEmpty():
+            return rows
+        old = restated(run, joined, bound, per_member="user" in spec.keys)
+        return rows if old is None else rows.unionByName(old)
+
+    bound = refresh(spark, spec, path, compute, now=now, start=start)
+    # Listed only now: if the refresh failed, the next one restates these members' days again.
+    append_rows(listed, joined)
+    return bound

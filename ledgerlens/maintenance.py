@@ -8,6 +8,8 @@ they take a fresh folder under the session's checkpoint folder (see
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerlens import jobs
 from ledgerlens.operators.refresh import conform, freshness, new_table_path, read_target, refresh, write_clustered
-from ledgerlens.sources.tables import SCHEMAS, table_path
+from ledgerlens.sources.tables import SCHEMAS, SeenUntil, table_path
 
 # Declared schema of the stored monthly active signer table; loaded_at defaults to the run time.
 MONTHLY_SIGNERS_SCHEMA = T.StructType(
@@ -110,7 +112,54 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str, names=None, now:
     return out
 
 
+#: Tables that the dated refresh stores, upstream first, with the column that its report sums up.
+DATED_TABLES = {
+    "relay_usage": "block_id",
+    "welcome_transfers": "amount",
+    "first_touch_qualification": "qualified",
+    "signer_lifetime_summary": "avg_days_since_first",
+    "priority_fee_split": "priority_fees",
+    "dex_stats": "amount_usd",
+    "cohort_daily_tx": "total_tx",
+    "cohort_ledger_funded": "fees",
+    "capital_in_action": "in_action",
+}
+
+
+def dated_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: Sequence[dt.date] = (dt.date(2024, 5, 31), dt.date(2024, 6, 30)),
+    root: str | None = None,
+    tables: Mapping[str, str] = DATED_TABLES,
+) -> DataFrame:
+    """Bring the stored tables up to date for each run date in turn, and report how they stood after each.
+
+    A run sees the facts before its date, however old. The first one fills empty tables; later ones read the days
+    since, and older days only where a cohort has grown. Tables that don't read each other are refreshed side by
+    side. A refresh that fails leaves its table as it was and ends the run. Returns run_date, table_name, n_rows and
+    the total of the table's reported column.
+    """
+    root = root or new_table_path(spark, "dated")
+    report = []
+    for run_date in sorted(run_dates):
+        at = dt.datetime.combine(run_date, dt.time())
+
+        def store(name: str) -> None:
+            jobs.refresh_table(spark, name, SeenUntil(data_dir, at), f"{root}/{name}", now=at, upstream=root)
+
+        with ThreadPoolExecutor(4) as pool:
+            for group in ([n for n in tables if n not in jobs.COHORTS], [n for n in tables if n in jobs.COHORTS]):
+                list(pool.map(store, group))
+        for name, column in tables.items():
+            stored = read_target(spark, f"{root}/{name}")
+            n_rows, total = (0, None) if stored is None else stored.agg(F.count(F.lit(1)), F.sum(F.col(column).cast("double"))).first()
+            report.append((run_date, name, n_rows, total or 0.0))
+    return spark.createDataFrame(report, "run_date date, table_name string, n_rows long, total double")
+
+
 __all__ = [
+    "dated_refresh",
     "conform_target_schema",
     "clustered_ledger_write",
     "table_freshness",

@@ -8,6 +8,8 @@ and filter on the returned DataFrame and the Parquet scan only reads what is use
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,13 +125,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+class SeenUntil(str):
+    """A data folder as it stood at a time: every fact table ends before ``until``.
+
+    It goes wherever a folder's name goes, so any job can be run as of an earlier date.
+    """
+
+    until: dt.datetime
+
+    def __new__(cls, data_dir: str, until: dt.datetime) -> SeenUntil:
+        made = super().__new__(cls, data_dir)
+        made.until = until
+        return made
+
+
 class Ledger:
     """The ledger tables of one data folder, read lazily by name.
 
     With ``since``, every fact table (one with a ``block_timestamp``) is cut to
     ``block_timestamp >= since``; the literal bound is pushed to the Parquet
     scan, and a table stored in day folders is also cut on its folder column,
-    so whole folders are skipped. Dimension tables are never cut. ``full`` gives the uncut tables, for
+    so whole folders are skipped. A folder given as ``SeenUntil`` bounds them from above in the same way.
+    Dimension tables are never cut. ``full`` gives the uncut tables, for
     inputs that must cover all history (cohorts, first-seen times).
 
     Each table is read once per instance: later uses get the same DataFrame, so
@@ -152,11 +169,15 @@ class Ledger:
             raise AttributeError(name)
         if name not in self._tables:
             df = read_table(self.spark, self.data_dir, name)
-            if self.since is not None and "block_timestamp" in SCHEMAS[name].fieldNames():
-                cond = F.col("block_timestamp") >= moment(self.since)
-                if DAY_PARTITION in df.columns:
-                    # Stored in day folders: the same bound on the folder column skips whole folders.
-                    cond = cond & (F.col(DAY_PARTITION) >= F.to_date(moment(self.since)))
-                df = df.where(cond)
+            if "block_timestamp" in SCHEMAS[name].fieldNames():
+                # Stored in day folders: the same bounds on the folder column skip whole folders.
+                by_day = DAY_PARTITION in df.columns
+                until = getattr(self.data_dir, "until", None)
+                if self.since is not None:
+                    df = df.where(F.col("block_timestamp") >= moment(self.since))
+                    df = df.where(F.col(DAY_PARTITION) >= F.to_date(moment(self.since))) if by_day else df
+                if until is not None:
+                    df = df.where(F.col("block_timestamp") < moment(until))
+                    df = df.where(F.col(DAY_PARTITION) <= F.to_date(moment(until))) if by_day else df
             self._tables[name] = df
         return self._tables[name]

@@ -4,6 +4,7 @@ second refresh (which re-reads only its lookback window) changes nothing."""
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 
 import pytest
 
@@ -26,7 +27,10 @@ def _rows(df, cols):
 def test_backfill_then_refresh_is_stable(spark, data_root, tmp_path, name, dataset):
     data_dir = str(data_root / dataset)
     path = str(tmp_path / name)
-    expected = getattr(jobs, name)(spark, data_dir)
+    job = getattr(jobs, name)
+    # Reloads describe the day of the run.
+    as_of = {"as_of": NOW.date()} if "as_of" in inspect.signature(job).parameters else {}
+    expected = job(spark, data_dir, **as_of)
     cols = expected.columns
     jobs.refresh_table(spark, name, data_dir, path, now=NOW)
     first = _rows(read_target(spark, path), cols)
