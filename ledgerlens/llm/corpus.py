@@ -48,6 +48,14 @@ def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def text_slices(text: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Cut a column of texts into parts of at most ``limit`` bytes, or one longer text.
 

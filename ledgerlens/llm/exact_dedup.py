@@ -7,10 +7,12 @@ reads the index without shuffling it, and the rest is appended.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.corpus import SPACE, new_folder, read_documents, stored
+from ledgerlens.llm.corpus import SPACE, new_folder, read_documents, stored, unused_name
 
 
 def text_digest(text: Column) -> Column:
@@ -20,7 +22,7 @@ def text_digest(text: Column) -> Column:
 
 def open_index(spark: SparkSession, path: str, buckets: int, id_type: str = "bigint") -> str:
     """Name of the index table stored at ``path``; an empty index is set up where there is none."""
-    name = "text_digests_" + path.rstrip("/").rpartition("-")[2].replace("/", "_").replace(".", "_")
+    name = "text_digests_" + hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:24]
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id {id_type}) USING parquet "
         f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
@@ -64,10 +66,18 @@ def deduplicate(docs: DataFrame, index: str, buckets: int) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each distinct text, judged against an index of their own."""
-    decided = exact_dedup_of(docs).where("kept").select(F.col("doc_id").alias("_id"), "text_sha256")
-    same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.lower(F.hex(text_digest(F.col("text")))) == F.col("text_sha256"))
-    return docs.join(decided, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    """``docs`` with one row for each distinct text, judged against an index of their own.
+
+    Texts are shuffled once, by one key for id and digest. Of rows that repeat both, the one with the longest text
+    stays. Empty and NULL texts count as one text; other columns are handed through, whatever their names.
+    """
+    key, place = unused_name(docs, "text_key"), unused_name(docs, "text_place")
+    named = lambda digest: F.sha2(F.concat_ws(":", digest, F.col("doc_id").cast("string")), 256)
+    kept = exact_dedup_of(docs).where("kept").select(named(F.col("text_sha256")).alias(key))
+    keyed = docs.withColumn(key, named(F.lower(F.hex(text_digest(F.col("text"))))))
+    longest = Window.partitionBy(key).orderBy(F.length("text").desc_nulls_last(), "text")
+    one = keyed.join(kept, key, "left_semi").withColumn(place, F.row_number().over(longest)).where(F.col(place) == 1)
+    return one.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def exact_dedup_of(docs: DataFrame) -> DataFrame:

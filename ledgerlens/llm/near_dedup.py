@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import words as w
-from ledgerlens.llm.corpus import bucketed, read_documents, stored, text_slices
+from ledgerlens.llm.corpus import bucketed, read_documents, stored, text_slices, unused_name
 from ledgerlens.llm.graph import components
+from ledgerlens.operators.joins import bounded_broadcast
 
 SHINGLE = 5
 #: 25 bands of 5: of pairs with a similarity of 0.8, one in 20,000 shares none.
@@ -277,9 +278,14 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with one text of each class; rows that share a doc_id stay or go together."""
-    kept = near_classes(docs).where("kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("_id").eqNullSafe(F.col("doc_id")), "left_semi")
+    """``docs`` with one text of each class; rows that share a doc_id stay or go together.
+
+    Those that go are fewer than those that stay, so their ids are what meets the texts: by broadcast while they
+    are a bounded number, and by a join on the id beyond that.
+    """
+    gone = unused_name(docs, "gone_id")
+    dropped = near_classes(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept").select(F.col("doc_id").alias(gone))
+    return docs.join(bounded_broadcast(stored(dropped, "dropped-ids")), F.col(gone).eqNullSafe(docs["doc_id"]), "left_anti")
 
 
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:

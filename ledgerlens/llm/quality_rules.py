@@ -105,12 +105,13 @@ def merge(*sketches: DataFrame) -> DataFrame:
     return out.groupBy(*_GROUP, "measure", "bucket").agg(F.sum("n").alias("n"))
 
 
-def cutoffs(sketches: DataFrame, spread: float = 6.0, least_rows: int = 200) -> DataFrame:
+def cutoffs(sketches: DataFrame, spread: float = 6.0, borrowed_rows: int = 200) -> DataFrame:
     """An upper cutoff for each measure, language and source.
 
     The cutoff lies above the median by ``spread`` times the distance from median to upper quartile, plus
-    the measure's margin: up to a quarter of the texts may be junk without moving it much. A source with fewer than ``least_rows`` documents in a language takes
-    the merged sketch of that language, and a language with fewer takes that of all documents.
+    the measure's margin: up to a quarter of the texts may be junk without moving it much. A source's cutoff is
+    blended with that of its language, as if ``borrowed_rows`` texts of the language belonged to the source, and the
+    language's likewise with that of all texts. So a cutoff moves little by little as texts are added.
     """
     by = {"own": (*_GROUP, "measure"), "lang": ("lang", "measure"), "all": ("measure",)}
     levels = {}
@@ -131,8 +132,8 @@ def cutoffs(sketches: DataFrame, spread: float = 6.0, least_rows: int = 200) ->
         .drop("_l", "_m")
         .join(levels["all"], "measure")
     )
-    cut = F.when(F.col("own_rows") >= least_rows, F.col("own_cut")).when(F.col("lang_rows") >= least_rows, F.col("lang_cut"))
-    return wide.select(*_GROUP, "measure", cut.otherwise(F.col("all_cut")).alias("cut"))
+    blend = lambda level, wider: (F.col(f"{level}_rows") * F.col(f"{level}_cut") + borrowed_rows * wider) / (F.col(f"{level}_rows") + borrowed_rows)
+    return wide.select(*_GROUP, "measure", blend("own", blend("lang", F.col("all_cut"))).alias("cut"))
 
 
 def judge(docs: DataFrame, known: DataFrame | None = None, spread: float = 6.0) -> DataFrame:

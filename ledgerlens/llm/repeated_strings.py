@@ -209,4 +209,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every row of ``documents`` without its repeated strings."""
     left = remove_repeats(read_documents(spark, folder))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # A cut inside a character leaves bytes that are no text; the digest stands for the exact bytes.
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("kept_text"))

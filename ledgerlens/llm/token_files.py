@@ -1,6 +1,6 @@
 """Token ids in binary files with document boundaries in Elias-Fano form.
 
-A file holds the ids of a run of documents behind each other, then where each document ends and the documents'
+A file holds the ids of a run of documents behind each other, in two bytes each where the vocabulary allows it, then where each document ends and the documents'
 ids as two Elias-Fano sequences, then a footer. A boundary takes about two bits more than the logarithm of the
 mean document length, and any of them is found without reading the others.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.corpus import new_folder, read_documents, stored, text_slices
-from ledgerlens.llm.tokens import encode_bytes, read_model
+from ledgerlens.llm.tokens import encode_bytes, read_model, tokenizer
 
 MODEL = "byte_bpe_50k.json"
 _MAGIC = b"TOKIDS01"
@@ -93,7 +93,8 @@ class TokenFile:
         if magic != _MAGIC:
             raise ValueError(f"{uri} is no token file")
         about = json.loads(self._file.read_at(length, size - 16 - length))
-        at = about["n_tokens"] * 4
+        self._kind = np.dtype(about["ids"])
+        at = about["n_tokens"] * self._kind.itemsize
         sequences = []
         for count, low_bits, sizes in about["sequences"]:
             parts = []
@@ -111,7 +112,8 @@ class TokenFile:
 
     def tokens(self, a: int, b: int) -> np.ndarray:
         """Ids number ``a`` to ``b``."""
-        return np.frombuffer(self._file.read_at((b - a) * 4, a * 4), "<u4")
+        size = self._kind.itemsize
+        return np.frombuffer(self._file.read_at((b - a) * size, a * size), self._kind).astype("<u4")
 
     def document(self, i: int) -> np.ndarray:
         """The ids of document number ``i``."""
@@ -132,6 +134,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 0, tokenizer_f
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
+        kind = "<u2" if max(end_id, tokenizer(model).get_vocab_size(with_added_tokens=True) - 1) < 1 << 16 else "<u4"
         uri = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:8]}.tokens"
         system, path = fs.FileSystem.from_uri(uri)
         system.create_dir(path.rpartition("/")[0], recursive=True)
@@ -141,7 +144,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 0, tokenizer_f
                 for rows, data, offsets in text_slices(batch.column("text"), 8 << 20):
                     n = len(offsets) - 1
                     ids, at = encode_bytes(model, data, offsets)
-                    out.write(np.insert(ids, at[1:], end_id).astype("<u4").tobytes())
+                    out.write(np.insert(ids, at[1:], end_id).astype(kind).tobytes())
                     ends.append(total + at[1:] + np.arange(1, n + 1))
                     total = int(ends[-1][-1])
                     own = batch.column("doc_id")[rows]
@@ -155,7 +158,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 0, tokenizer_f
             for sequence in sequences:
                 for x in sequence.parts():
                     out.write(x)
-            about = {"n_tokens": total, "first_id": first, "n_null": nulls, "sequences": [[s.count, s.low_bits, [len(x) for x in s.parts()]] for s in sequences]}
+            about = {"ids": kind, "n_tokens": total, "first_id": first, "n_null": nulls, "sequences": [[s.count, s.low_bits, [len(x) for x in s.parts()]] for s in sequences]}
             footer = json.dumps(about).encode()
             out.write(footer + struct.pack("<Q8s", len(footer), _MAGIC))
         yield pa.RecordBatch.from_pydict({"file": [uri], "part": [part], "n_documents": [len(known) + nulls], "n_tokens": [total]})

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+from contextlib import suppress
 from functools import lru_cache
 
 import numpy as np
@@ -57,15 +58,17 @@ def encode_bytes(model: str, data: np.ndarray, offsets: np.ndarray) -> tuple[np.
     """The ids of whole texts behind each other, and where each text's ids begin and end, for byte-level models.
 
     Texts in Latin letters take the fast encoder. Others, where the libraries' character tables may be of
-    different age, go through the tokenizer itself.
+    different age, go through the tokenizer itself, and so do texts with more white space in a row than the fast
+    encoder can take.
     """
     fast, found = byte_encoder(model), []
     for a, b in zip(offsets[:-1], offsets[1:], strict=True):
         text = data[a:b].tobytes().decode("utf-8", "replace")
+        ids = None
         if fast and (a == b or data[a:b].max() < _LATIN_END):
-            found.append(fast.encode_to_numpy(text, allowed_special="all"))
-        else:
-            found.append(np.array(tokenizer(model).encode(text, add_special_tokens=False).ids, "<u4"))
+            with suppress(ValueError):
+                ids = fast.encode_to_numpy(text, allowed_special="all")
+        found.append(np.array(tokenizer(model).encode(text, add_special_tokens=False).ids, "<u4") if ids is None else ids)
     return np.concatenate(found).astype("<u4"), np.concatenate(([0], np.cumsum([len(x) for x in found])))
 
 

@@ -84,6 +84,20 @@ def test_digest_index_drops_what_earlier_data_had(spark, docs, tmp_path):
     assert exact_dedup.deduplicate(docs.where("doc_id = 12"), index, 4).where("kept").count() == 1
 
 
+def test_indexes_with_like_names_stay_apart(spark, docs, tmp_path):
+    for name in ("first-texts", "second-texts"):
+        index = exact_dedup.open_index(spark, str(tmp_path / name), 4)
+        assert exact_dedup.deduplicate(docs.where("doc_id in (8, 12)"), index, 4).where("kept").count() == 2
+
+
+def test_dedup_stages_accept_columns_of_any_name(docs):
+    named = docs.withColumns({c: F.lit(1) for c in ("_id", "text_sha256", "text_key", "_text_key", "gone_id", "kept", "class_id")})
+    for stage in (exact_dedup, near_dedup):
+        found = stage.distinct_documents(named)
+        assert found.columns == named.columns
+        assert found.count() == stage.distinct_documents(docs).count() > 5
+
+
 def text_counts(text: str) -> tuple[int, ...]:
     words, seen, again, marked = re.findall(WORD, text), set(), 0, set()
     for line in text.split("\n"):
@@ -112,6 +126,16 @@ def test_quality_sketches_merge(docs):
     assert sorted(map(str, quality_rules.merge(*halves).collect())) == sorted(map(str, quality_rules.sketch(measures).collect()))
 
 
+def test_cutoffs_move_little_by_little(spark):
+    """A source of long words in a language of short ones, growing text by text."""
+    rates = lambda source, n, length: [("en", source, "word_length", bucket, n) for bucket in (length, length + 2)]
+    cut = []
+    for n in (1, 2, 3, 199, 200, 201):
+        sketch = spark.createDataFrame([*rates("short", 100_000, 70), *rates("long", n, 100)], "lang string, source string, measure string, bucket long, n long")
+        cut.append({r["source"]: r["cut"] for r in quality_rules.cutoffs(sketch.coalesce(1)).collect()}["long"])
+    assert all(0 < cut[i + 1] - cut[i] < 0.05 for i in (0, 1, 3, 4)) and cut[3] > cut[2] + 0.5
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(5)
     element = draw.integers(0, 2**63, 200).astype(np.uint64)
@@ -236,6 +260,15 @@ def test_token_files_round_trip(spark, empty, tmp_path):
     assert token_files.read_token_files(token_files.write_token_files(empty, str(tmp_path / "none"))).count() == 0
 
 
+def test_very_long_white_space_is_encoded(spark, tmp_path):
+    made = tokens.tokenizer(tokens.read_model(None, token_files.MODEL))
+    texts = [c * 1_000_000 + "end" for c in (" ", "\n")]
+    files = token_files.write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path / "ids"), files=1)
+    file = token_files.TokenFile(files.first()["file"])
+    for i, text in enumerate(texts):
+        assert file.document(i).tolist() == [*made.encode(text, add_special_tokens=False).ids, 0]
+
+
 @pytest.mark.parametrize("values", [[], [0], [7, 7, 7], sorted(random.Random(1).choices(range(10**6), k=2000)), [0] * 700 + [2**40]])
 def test_elias_fano_selects_every_value(values):
     made = token_files.EliasFano.of(np.array(values, np.int64))
