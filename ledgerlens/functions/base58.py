@@ -1,12 +1,10 @@
 """Base58 payload decoding with built-in Spark expressions.
 
 Spark has no base58 codec (``conv`` stops at base 36), so decoding is written
-with higher-order array functions: the payload's characters become digits, and
-a fold over the digits keeps the decoded number as a little-endian byte array,
-multiplying it by 58 and adding each digit with a carry. Everything stays in
-the JVM and inside whole-stage code generation, so no row crosses into Python.
-The work per payload grows with the square of its length; callers decode the
-short compute-budget payloads, which they filter to before decoding.
+with higher-order array functions. Five characters at a time form one number,
+and a fold over these numbers keeps the decoded value as 32-bit parts, least
+first, multiplying them by 58 to the fifth and carrying over: both fit into
+one long. No row crosses into Python.
 """
 
 from __future__ import annotations
@@ -18,22 +16,19 @@ from pyspark.sql import functions as F
 ALPHABET = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
 
 
-def _no_bytes() -> Column:
-    return F.array().cast("array<int>")
+_STEP = 5
+_PART = 32
 
 
-def _times58_plus(acc: Column, digit: Column) -> Column:
-    """The little-endian byte array ``acc`` times 58 plus ``digit``."""
+def _times_plus(parts: Column, number: Column) -> Column:
+    """The value held in 32-bit ``parts`` times 58 to the fifth, plus ``number``."""
 
-    def step(state: Column, b: Column) -> Column:
-        v = b * 58 + state["carry"]
-        return F.struct(F.floor(v / 256).cast("int").alias("carry"), F.concat(state["out"], F.array(v % 256)).alias("out"))
+    def step(state: Column, part: Column) -> Column:
+        v = part * 58**_STEP + state["carry"]
+        return F.struct(F.shiftright(v, _PART).alias("carry"), F.concat(state["out"], F.array(v.bitwiseAND((1 << _PART) - 1))).alias("out"))
 
-    def finish(state: Column) -> Column:
-        return F.when(state["carry"] > 0, F.concat(state["out"], F.array(state["carry"]))).otherwise(state["out"])
-
-    start = F.struct(digit.alias("carry"), _no_bytes().alias("out"))
-    return F.aggregate(acc, start, step, finish)
+    start = F.struct(number.alias("carry"), F.array().cast("array<bigint>").alias("out"))
+    return F.aggregate(parts, start, step, lambda s: F.when(s["carry"] > 0, F.concat(s["out"], F.array(s["carry"]))).otherwise(s["out"]))
 
 
 def data_hex(data: str | Column) -> Column:
@@ -43,14 +38,15 @@ def data_hex(data: str | Column) -> Column:
     the payload is NULL or holds a character outside the alphabet.
     """
     text = F.col(data) if isinstance(data, str) else data
-    digits = F.transform(F.split(text, ""), lambda ch: F.instr(F.lit(ALPHABET), ch) - 1)
-    # split('') of an empty string gives [''], whose one "digit" would be -1.
-    digits = F.when(text == "", _no_bytes()).otherwise(digits)
-    valid = ~F.exists(digits, lambda d: d < 0)
-    little_endian = F.aggregate(digits, _no_bytes(), _times58_plus)
-    body = F.array_join(F.transform(F.reverse(little_endian), lambda b: F.lpad(F.lower(F.hex(b)), 2, "0")), "")
+    # Leading '1's are zero digits, so they fill the first step without changing the value.
+    filled = F.concat(F.repeat(F.lit("1"), F.pmod(-F.length(text), F.lit(_STEP))), text)
+    digit = lambda i, j: (F.instr(F.lit(ALPHABET), F.substring(filled, i * _STEP + F.lit(j + 1), F.lit(1))) - 1).cast("bigint") * 58 ** (_STEP - 1 - j)
+    steps = F.slice(F.sequence(F.lit(0), F.length(filled)), F.lit(1), (F.length(filled) / _STEP).cast("int"))
+    numbers = F.transform(steps, lambda i: sum((digit(i, j) for j in range(1, _STEP)), digit(i, 0)))
+    parts = F.aggregate(numbers, F.array().cast("array<bigint>"), _times_plus)
+    body = F.array_join(F.transform(F.reverse(parts), lambda v: F.lpad(F.lower(F.hex(v)), _PART // 4, "0")), "")
     zeros = F.length(F.regexp_extract(text, r"^(1*)", 1))
-    return F.when(valid, F.concat(F.lit("0x"), F.repeat(F.lit("00"), zeros), body))
+    return F.when(text.rlike(f"^[{ALPHABET}]*\\z"), F.concat(F.lit("0x"), F.repeat(F.lit("00"), zeros), F.regexp_replace(body, "^(00)+", "")))
 
 
 def opcode(hex_col: Column) -> Column:

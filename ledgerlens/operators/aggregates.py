@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.refresh import materialize
+
 
 def exact_median_by(df: DataFrame, keys: Sequence[str], value: str | Column, out: str) -> DataFrame:
     """Exact, interpolated median of ``value`` per group of ``keys``.
@@ -45,6 +47,29 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str | Column, out
     )
 
 
+def exact_median(df: DataFrame, values: Sequence[str], steps: int = 1000) -> DataFrame:
+    """One row with the exact, interpolated median of each of ``values``, however many distinct ones there are.
+
+    Values are counted, and the counts summed up by ranges of values: ``steps`` for each factor of e, so some ten
+    thousand in all. A running total over the ranges finds those that hold the middle ranks, and only their values
+    are put in order. So no task ever holds all distinct values. NULLs are ignored.
+    """
+    stacked = F.explode(F.array(*[F.struct(F.lit(v).alias("name"), F.col(v).cast("double").alias("value")) for v in values])).alias("v")
+    counts = df.select(stacked).select("v.*").where(F.col("value").isNotNull()).groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(counts.withColumn("near", F.floor(F.signum("value") * F.log1p(F.abs("value")) * steps)))
+    upto = Window.partitionBy("name").orderBy("near")
+    groups = counts.groupBy("name", "near").agg(F.sum("n").alias("n")).select(
+        "name", "near", (F.sum("n").over(upto) - F.col("n")).alias("before"), F.sum("n").over(upto).alias("upto"), F.sum("n").over(Window.partitionBy("name")).alias("total")
+    )
+    low, high = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    middle = groups.where((F.col("before") < high) & (F.col("upto") >= low)).select("name", "near", "before", "total")
+    ordered = Window.partitionBy("name", "near").orderBy("value")
+    ranked = counts.join(F.broadcast(middle), ["name", "near"]).withColumn("upto", F.col("before") + F.sum("n").over(ordered))
+    at = lambda rank: F.min(F.when(F.col("upto") >= rank, F.col("value")))
+    medians = ranked.groupBy("name").agg(((at(low) + at(high)) / 2).alias("median"))
+    return medians.agg(*[F.max(F.when(F.col("name") == v, F.col("median"))).alias(v) for v in values])
+
+
 def discrete_quantile(score: Column, cumulative: Column, total: Column, pct: int) -> Column:
     """Smallest score whose cumulative count reaches ``pct`` percent of the total.
 

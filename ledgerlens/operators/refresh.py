@@ -8,14 +8,14 @@ rows by key. The pieces:
 * ``upsert``, ``insert_missing``, ``keep_earliest`` and ``audited_upsert`` are pure
   ``DataFrame -> DataFrame`` merges; keys compare NULL-safe, so a NULL key is
   stored once instead of being inserted again on every run.
-* ``merge_earliest`` appends new keys and rewrites only when a stored
-  first-seen time is lowered.
+* ``merge_earliest`` keeps first-seen tables in folders by a hash of the key, opens only those a batch has keys in,
+  appends new keys and rewrites a folder only when one of its stored times is lowered.
 * ``write_merged`` publishes a merge. The merged rows are checkpointed to the
   session's checkpoint folder first, which cuts their lineage off the files
   about to be replaced; a partitioned table then overwrites only the partitions
   the source touched.
-* ``guarded_reload`` stages a full reload and publishes it only when it is
-  non-empty and the staged write succeeded; a failure raises and keeps the old rows.
+* ``guarded_reload`` writes a full reload as a new version of the table and lists it only when it is non-empty and
+  complete. Readers take the last listed version, so they find a whole table at any time.
 """
 
 from __future__ import annotations
@@ -231,9 +231,13 @@ def new_table_path(spark: SparkSession, name: str) -> str:
 
 
 def read_target(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path``, or None when nothing was published yet."""
+    """The stored table at ``path``, or None when nothing was published yet.
+
+    Of a reloaded table this is the last listed version.
+    """
+    versions = listed_versions(spark, path)
     try:
-        return spark.read.parquet(path)
+        return spark.read.parquet(f"{path.rstrip('/')}/{_VERSIONS}/{versions[-1]}" if versions else path)
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
@@ -279,6 +283,11 @@ def write_merged(
     writer.parquet(path)
 
 
+#: First-seen tables lie in so many folders, by a hash of their key.
+KEY_BUCKETS = 64
+_BUCKET = "key_bucket"
+
+
 def merge_earliest(
     spark: SparkSession,
     path: str,
@@ -287,33 +296,42 @@ def merge_earliest(
     keys: Sequence[str],
     time_col: str,
 ) -> None:
-    """Publish a keep-earliest merge, rewriting the table only when a stored time drops.
+    """Publish a keep-earliest merge that reads and writes only the folders which ``source`` has keys in.
 
-    Source keys are matched with the stored ones (NULL-safe). Keys not stored
-    yet are appended as new files, which is the usual refresh: first-seen
-    tables mostly gain keys. Only when some stored time is lowered (a late,
-    earlier row) is the whole table rewritten with the per-key minimum.
+    Source keys are matched with the stored ones of their folders (NULL-safe). Keys not stored yet are appended as
+    new files, which is the usual refresh: first-seen tables mostly gain keys. Only folders in which a
+    stored time is lowered (a late, earlier row) are rewritten, with the least time per key.
     """
-    if target is None:
-        write_merged(spark, path, source.select(*keys, time_col))
+    source = source.select(*keys, time_col).withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int"))
+    if target is None or _BUCKET not in target.columns:
+        # A new table, or one that isn't laid out by key yet.
+        whole = keep_earliest(target, source, [*keys], time_col) if target is not None else source.drop(_BUCKET)
+        whole = whole.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int"))
+        write_merged(spark, path, whole, _BUCKET, touched_only=False)
         return
-    stored = target.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(time_col).alias("_old"), F.lit(True).alias("_stored")
-    )
+    source = materialize(source)
+    stored = in_buckets(target, source).select(*keys, time_col, _BUCKET)
+    old = stored.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(time_col).alias("_old"), F.lit(True).alias("_stored"))
     cond = F.lit(True)
     for k in keys:
-        cond = cond & source[k].eqNullSafe(stored[f"_k_{k}"])
-    matched = materialize(source.select(*keys, time_col).join(stored, cond, "left").select(*keys, time_col, "_old", "_stored"))
-    is_new = F.col("_stored").isNull()
-    lowered = matched.where(~is_new & (F.col(time_col) < F.col("_old")))
-    if lowered.isEmpty():
-        append_rows(path, matched.where(is_new).select(*keys, time_col))
-        return
-    write_merged(spark, path, keep_earliest(target, source, keys, time_col))
+        cond = cond & source[k].eqNullSafe(old[f"_k_{k}"])
+    matched = materialize(source.join(old, cond, "left").select(*keys, time_col, _BUCKET, "_old", "_stored"))
+    lowered = matched.where(F.col(time_col) < F.col("_old")).select(_BUCKET).distinct()
+    new = matched.where(F.col("_stored").isNull()).select(*keys, time_col, _BUCKET)
+    append_rows(path, new.join(lowered, _BUCKET, "left_anti").select(*new.columns), _BUCKET)
+    changed = in_buckets(stored, lowered)
+    again = keep_earliest(changed, source.join(lowered, _BUCKET, "left_semi"), [*keys, _BUCKET], time_col)
+    if not lowered.isEmpty():
+        write_merged(spark, path, again, _BUCKET)
+
+
+def in_buckets(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows of ``stored`` in the key folders that ``rows`` fall into; the scan opens no others."""
+    return stored.where(F.col(_BUCKET).isin([r[0] for r in rows.select(_BUCKET).distinct().collect()]))
 
 
 def append_rows(path: str, rows: DataFrame, partition_by: str | None = None) -> None:
-    writer = rows.write.mode("append")
+    writer = (rows.hint("rebalance", partition_by) if partition_by else rows).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -401,45 +419,46 @@ def in_touched_partitions(stored: DataFrame, touched: DataFrame, column: str) ->
     return stored.where(F.col(column).between(F.lit(low), F.lit(high))).join(touched.distinct(), column, "left_semi")
 
 
+#: Folders inside a reloaded table: its versions, and an empty file named like each version that is complete.
+_VERSIONS, _LISTED = "_versions", "_listed"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path of ``path`` and the storage it lies on."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def listed_versions(spark: SparkSession, path: str) -> list[str]:
+    """The complete versions of a reloaded table, oldest first; none for a table that is stored as it is."""
+    place, system = _file_system(spark, f"{path.rstrip('/')}/{_LISTED}")
+    return sorted(f.getPath().getName() for f in system.listStatus(place)) if system.exists(place) else []
+
+
+def list_version(spark: SparkSession, path: str, version: str) -> None:
+    """Make a complete version the current one: one new, empty file, which any storage creates at once or not at all."""
+    place, system = _file_system(spark, f"{path.rstrip('/')}/{_LISTED}/{version}")
+    system.create(place, False).close()
+
+
 def guarded_reload(spark: SparkSession, path: str, result: DataFrame) -> bool:
     """Replace all rows of ``path`` with ``result`` unless it is empty.
 
-    The result is written in full to a new folder beside the table, which then
-    takes the table's place. A write or swap that fails raises and leaves the old
-    rows in place. Returns whether the table was replaced. The former version
-    stays beside the table under a name of its own.
+    The result is written in full as a new version inside the table's folder and then listed. A write that fails
+    raises and leaves the listed versions as they are. Nothing is renamed or overwritten: a reader that has begun on
+    an earlier version finishes on it. Returns whether the table was replaced. Earlier versions stay.
     """
-    staging = f"{path.rstrip('/')}.version-{uuid.uuid4().hex[:12]}"
+    versions = listed_versions(spark, path)
+    number = int(versions[-1].partition("-")[0]) + 1 if versions else 1
+    version = f"{number:08d}-{uuid.uuid4().hex[:12]}"
+    staging = f"{path.rstrip('/')}/{_VERSIONS}/{version}"
     result.write.mode("error").parquet(staging)
     if spark.read.parquet(staging).isEmpty():
         return False
-    swap_folders(spark, staging, path)
+    list_version(spark, path, version)
     return True
 
 
-def rename_folder(spark: SparkSession, source: str, to: str) -> None:
-    """Rename a folder on any storage Spark writes to; raises when that fails."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    system = hadoop_path(source).getFileSystem(spark._jsc.hadoopConfiguration())
-    if not system.rename(hadoop_path(source), hadoop_path(to)):
-        raise OSError(f"cannot rename {source} to {to}")
-
-
-def swap_folders(spark: SparkSession, new: str, path: str) -> None:
-    """Put ``new`` in the place of ``path``, or back the old folder if that fails."""
-    former = f"{path.rstrip('/')}.former-{uuid.uuid4().hex[:12]}"
-    had_rows = read_target(spark, path) is not None
-    if had_rows:
-        rename_folder(spark, path, former)
-    try:
-        rename_folder(spark, new, path)
-    except Exception:
-        if had_rows:
-            rename_folder(spark, former, path)
-        raise
-    spark.catalog.refreshByPath(path)
-
-
 def write_clustered(
     df: DataFrame, path: str, partition_by: str, sort_by: Sequence[str], mode: str = "overwrite"
 ) -> None:

@@ -20,6 +20,7 @@ from ledgerlens.functions.scalar import (
     starts_with_any,
     utc_day,
 )
+from ledgerlens.operators.aggregates import exact_median
 from ledgerlens.operators.joins import bounded_broadcast, label_lookup
 from ledgerlens.operators.refresh import materialize
 
@@ -192,15 +193,13 @@ def signer_lifetime_summary(
     Per-signer transaction statistics and per-signer program counts are built
     separately and stacked with NULLs in each other's columns; one global
     aggregate then averages each measure over the signers that have it, so no
-    join between the two is needed. The exact medians use Spark's ``median``,
-    which keeps one count per distinct value and merges partial counts from
-    every task: its memory follows the distinct transaction counts and
-    per-day ratios (a bounded set), not the number of signers.
+    join between the two is needed. The exact medians are found by ``exact_median``, so no task holds the values of
+    all signers.
     """
     txs = svm_txs.where(~is_vote()).select(first_element("signers").alias("signer"), utc_day("block_timestamp").alias("day"))
     if excluded_signers:
         txs = txs.where(~F.col("signer").isin(list(excluded_signers)))
-    per_signer = (
+    per_signer = materialize(
         txs.groupBy("signer")
         .agg(
             F.count(F.lit(1)).alias("n_tx"),
@@ -226,16 +225,18 @@ def signer_lifetime_summary(
             F.col("n").cast("double").alias("n_programs"),
         )
     )
-    both = per_signer.unionByName(programs)
-    return both.agg(
+    medians = exact_median(per_signer, ["n_tx", "tx_per_day"]).toDF("median_tx", "median_tx_per_day")
+    means = per_signer.unionByName(programs).agg(
         F.avg("n_tx").alias("avg_tx"),
-        F.median("n_tx").alias("median_tx"),
         F.avg("tx_per_day").alias("avg_tx_per_day"),
-        F.median("tx_per_day").alias("median_tx_per_day"),
         F.avg("active_days").alias("avg_active_days"),
         F.avg("tenure").alias("avg_days_since_first"),
         F.avg("n_programs").alias("avg_programs"),
     )
+    # One row each.
+    return means.withColumn("_one", F.lit(1)).join(F.broadcast(medians.withColumn("_one", F.lit(1))), "_one").select(
+        "avg_tx", "median_tx", "avg_tx_per_day", "median_tx_per_day", "avg_active_days", "avg_days_since_first", "avg_programs"
+    )
 
 
 def wallet_brand(receiver: Column, signer: Column, rules=K.WALLET_RULES) -> Column:

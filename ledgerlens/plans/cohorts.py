@@ -131,21 +131,20 @@ def active_relay_cohort(
 ) -> DataFrame:
     """Wallet-family users active in the ``days`` days before ``as_of``.
 
-    A transaction qualifies when its signer has the suffix, is the relay, or is
-    a cohort user. The window's transactions are read once and flagged by a
-    left join with the cohort, so the OR with a set membership needs no second
-    scan. The user is the receiver when a relay signs, else the signer.
+    A transaction qualifies when its signer has the suffix, is the family's relay, or is
+    a cohort user. Its user is the receiver when a relay signs, else the signer. Relays are never cohort users, so
+    only accounts that sign for themselves are looked up in the cohort: transactions are first reduced to one
+    row per user, and a relay that signs most of them is not a join key at all.
     """
     end = dt.datetime.combine(as_of, dt.time())
     start = end - dt.timedelta(days=days)
-    txs = near_txs.where((F.col("block_timestamp") >= moment(start)) & (F.col("block_timestamp") < moment(end))).select(
-        "signer_id", "receiver_id"
-    )
-    known = cohort.select(F.col("user").alias("_member"), F.lit(True).alias("_is_member")).distinct()
-    flagged = txs.join(known, txs["signer_id"] == known["_member"], "left")
-    rows = flagged.where(F.col("signer_id").endswith(suffix) | (F.col("signer_id") == relay) | F.col("_is_member").isNotNull())
-    user = F.when(F.col("signer_id").isin(list(relays)), F.col("receiver_id")).otherwise(F.col("signer_id"))
-    return rows.select(user.alias("user")).distinct()
+    txs = near_txs.where((F.col("block_timestamp") >= moment(start)) & (F.col("block_timestamp") < moment(end)))
+    by_relay = F.col("signer_id").isin(list(relays))
+    family = F.col("signer_id").endswith(suffix) | (F.col("signer_id") == relay)
+    user = F.when(by_relay, F.col("receiver_id")).otherwise(F.col("signer_id"))
+    active = txs.where(family | ~by_relay).groupBy(user.alias("user")).agg(F.bool_or(family).alias("_family"))
+    known = cohort.select(F.col("user").alias("_member")).distinct()
+    return active.join(known, F.col("user") == F.col("_member"), "left").where(F.col("_family") | F.col("_member").isNotNull()).select("user")
 
 
 # ---------------------------------------------------------------- welcome cohort
@@ -203,11 +202,16 @@ def qualified_members(touch: DataFrame) -> DataFrame:
     return touch.where(F.col("qualified") == 1).select(F.col("receiver").alias("user"), "first_receive_ts")
 
 
+def of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """``rows`` cut to the users in ``members`` while those fit a broadcast; larger cohorts filter after grouping."""
+    return rows.join(F.broadcast(members), "user", "left_semi") if fits_broadcast(members) else rows
+
+
 def cohort_daily_tx(near_txs: DataFrame, members: DataFrame, relay: str = K.STRIDE_RELAY) -> DataFrame:
     """Daily transactions members sign, plus those the relay sends to members.
 
-    Transactions are counted per (day, account) before the semi joins, so a hot
-    signer reaches the join as one row per day.
+    A small cohort filters the transactions first. They are counted per (day, account) before the semi join with a
+    larger one, so a hot signer reaches the join as one row per day.
     """
     m = members.select("user")
     # One scan: a transaction counts for its signer, and a relay transaction also for its receiver.
@@ -221,9 +225,9 @@ def cohort_daily_tx(near_txs: DataFrame, members: DataFrame, relay: str = K.STRI
         )
     )
     per_user = (
-        near_txs.select(utc_day("block_timestamp").alias("day"), F.explode(roles).alias("r"))
-        .groupBy("day", F.col("r.user").alias("user"))
-        .agg(F.sum("r.direct").alias("n_direct_tx"), F.sum("r.relayed").alias("n_relay_tx"))
+        of_members(near_txs.select(utc_day("block_timestamp").alias("day"), F.explode(roles).alias("r")).select("day", "r.*"), m)
+        .groupBy("day", "user")
+        .agg(F.sum("direct").alias("n_direct_tx"), F.sum("relayed").alias("n_relay_tx"))
         .join(m, "user", "left_semi")
     )
     daily = per_user.groupBy("day").agg(F.sum("n_direct_tx").alias("n_direct_tx"), F.sum("n_relay_tx").alias("n_relay_tx"))
@@ -426,31 +430,32 @@ def capital_in_action(
 
     Lending deposits are successful ``ft_transfer_call`` calls on the token
     whose args send an amount to the lending contract. The cohort plus the
-    relay accounts filter each source through one semi join.
+    relay accounts filter both sources through one semi join.
     """
     spark = dex_trades.sparkSession
     actors = cohort.select("user").unionByName(spark.createDataFrame([(r,) for r in relays], "user string")).distinct()
-    trades = dex_trades.join(actors, dex_trades["trader"] == actors["user"], "left_semi")
     buys = F.col("token_out_contract") == token
     stakes = (F.col("token_in_contract") == token) & F.col("token_out_contract").isin(list(staked))
-    swaps = trades.where(buys | stakes).select(
-        "block_timestamp",
-        F.when(buys, F.col("amount_out")).otherwise(0.0).alias("bought"),
-        F.lit(0.0).alias("deposited"),
-        F.when(stakes, F.col("amount_in")).otherwise(0.0).alias("staked"),
+    none = F.lit(0.0)
+    # Summed up per day and account before the join, so a busy account is one row a day there.
+    swaps = (
+        dex_trades.where(buys | stakes)
+        .groupBy(utc_day("block_timestamp").alias("day"), F.col("trader").alias("user"))
+        .agg(
+            F.sum(F.when(buys, F.col("amount_out")).otherwise(0.0)).alias("bought"),
+            F.sum(none).alias("deposited"),
+            F.sum(F.when(stakes, F.col("amount_in")).otherwise(0.0)).alias("staked"),
+        )
     )
     calls = successful_calls(near_actions).where(
         (F.col("receiver_id") == token)
         & (F.col("method_name") == "ft_transfer_call")
         & (F.get_json_object("args", "$.receiver_id") == lending)
     )
-    deposits = calls.join(actors, calls["signer_id"] == actors["user"], "left_semi").select(
-        "block_timestamp",
-        F.lit(0.0).alias("bought"),
-        coins(args_amount(), scale).alias("deposited"),
-        F.lit(0.0).alias("staked"),
+    deposits = calls.groupBy(utc_day("block_timestamp").alias("day"), F.col("signer_id").alias("user")).agg(
+        F.sum(none).alias("bought"), F.sum(coins(args_amount(), scale)).alias("deposited"), F.sum(none).alias("staked")
     )
-    daily = swaps.unionByName(deposits).groupBy(utc_day("block_timestamp").alias("day")).agg(
+    daily = swaps.unionByName(deposits).join(actors, "user", "left_semi").groupBy("day").agg(
         F.coalesce(F.sum("bought"), F.lit(0.0)).alias("bought"),
         F.coalesce(F.sum("deposited"), F.lit(0.0)).alias("deposited"),
         F.coalesce(F.sum("staked"), F.lit(0.0)).alias("traded_for_staked"),

@@ -65,8 +65,7 @@ def fee_matrix(
 def budget_opcode_tags(svm_instrs: DataFrame, budget_program: str = K.BUDGET_PROGRAM) -> DataFrame:
     """Each compute budget instruction with its first character, decoded hex and opcode.
 
-    The program filter runs before the decoding UDF, so only budget rows are
-    shipped to Python.
+    The program filter runs first, so only budget rows are decoded.
     """
     budget = svm_instrs.where(F.col("program_id") == budget_program).select(
         "tx_id", "block_timestamp", "index", "inner_index", "data"

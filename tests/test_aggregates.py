@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 import statistics
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from ledgerlens.operators.aggregates import exact_median_by
+from ledgerlens.operators.aggregates import exact_median, exact_median_by
 from ledgerlens.plans import scores
 
 ROWS = st.lists(
@@ -48,3 +50,11 @@ def test_discrete_quantiles_match_brute_force(spark, hist):
 
     assert math.isclose(r.avg_score, sum(values) / n)
     assert (r.median_score, r.percentile90_score, r.percentile99_score) == tuple(smallest_reaching(p) for p in (50, 90, 99))
+
+
+def test_exact_median_equals_the_built_in(spark):
+    draw = random.Random(2)
+    rows = [(draw.choice([None, 0.0, -5.5, 1e-9, float(draw.randint(-40, 40)), draw.lognormvariate(3, 4)]), float(i % 2), None) for i in range(501)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    assert exact_median(df, ["a", "b", "c"]).first() == df.agg(*[F.median(c) for c in "abc"]).first()
+    assert tuple(exact_median(df.limit(0), ["a"]).first()) == (None,)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,14 +85,11 @@ def test_a_failed_publish_keeps_the_old_rows(spark, monkeypatch):
     path = ops.new_table_path(spark, "reload")
     old, new = (spark.createDataFrame([(k,)], "k string") for k in "ab")
     assert ops.guarded_reload(spark, path, old)
-    rename = ops.rename_folder
 
-    def failing(spark, source, to):
-        if ".version-" in source:
-            raise OSError("made to fail")
-        rename(spark, source, to)
+    def failing(spark, path, version):
+        raise OSError("made to fail")
 
-    monkeypatch.setattr(ops, "rename_folder", failing)
+    monkeypatch.setattr(ops, "list_version", failing)
     with pytest.raises(OSError, match="made to fail"):
         ops.guarded_reload(spark, path, new)
     assert rows(ops.read_target(spark, path)) == rows(old)
@@ -98,6 +98,46 @@ def test_a_failed_publish_keeps_the_old_rows(spark, monkeypatch):
     assert rows(ops.read_target(spark, path)) == rows(old)
 
 
+def test_readers_find_a_whole_table_while_it_is_reloaded(spark):
+    path = ops.new_table_path(spark, "reload")
+    version = lambda n: spark.range(1_000).select(F.lit(n).alias("version"))
+    ops.guarded_reload(spark, path, version(0))
+    begun, seen, done = ops.read_target(spark, path), [], threading.Event()
+
+    def read() -> None:
+        while not done.is_set() or len(seen) < 2:
+            seen.append(tuple(ops.read_target(spark, path).agg(F.min("version"), F.max("version"), F.count("*")).first()))
+
+    with ThreadPoolExecutor(1) as pool:
+        reader = pool.submit(read)
+        for n in range(1, 4):
+            ops.guarded_reload(spark, path, version(n))
+        done.set()
+        reader.result()
+    assert all(low == high and n == 1_000 for low, high, n in seen)
+    assert [low for low, _, _ in seen] == sorted(low for low, _, _ in seen)
+    assert begun.distinct().collect()[0][0] == 0 and ops.read_target(spark, path).distinct().collect()[0][0] == 3
+    assert not ops.guarded_reload(spark, path, version(4).limit(0))
+    assert ops.read_target(spark, path).distinct().collect()[0][0] == 3
+
+
+def test_first_seen_merges_open_only_their_key_folders(spark):
+    path = ops.new_table_path(spark, "first")
+    rows = lambda ids, day: spark.createDataFrame([(f"k{i}", dt.datetime(2024, 5, day)) for i in ids], "k string, t timestamp_ntz")
+    times = lambda: {r["k"]: r["t"].day for r in ops.read_target(spark, path).collect()}
+    ops.merge_earliest(spark, path, None, rows(range(300), 9), ["k"], "t")
+    files = {p: p.stat().st_mtime_ns for p in Path(path.removeprefix("file:")).rglob("*.parquet")}
+    assert len({p.parent for p in files}) == ops.KEY_BUCKETS
+    batch = rows([5, 6, 1000], 20).unionByName(rows([7], 2))
+    ops.merge_earliest(spark, path, ops.read_target(spark, path), batch, ["k"], "t")
+    assert times() == {f"k{i}": 9 for i in range(300)} | {"k1000": 20, "k7": 2}
+    changed = {p.parent for p in Path(path.removeprefix("file:")).rglob("*.parquet") if files.get(p) != p.stat().st_mtime_ns}
+    assert 1 <= len(changed) <= 2  # the folder of the new key and that of the lowered one
+    stored = ops.read_target(spark, path)
+    plan = ops.in_buckets(stored, stored.where("k in ('k5', 'k6')"))._jdf.queryExecution().executedPlan().toString()
+    assert "key_bucket" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
 def test_merge_reads_only_folders_between_touched_days(spark):
     path = ops.new_table_path(spark, "days")
     spark.range(20).select(F.expr("date_add(date'2024-01-01', int(id))").alias("day"), "id").write.partitionBy("day").parquet(path)

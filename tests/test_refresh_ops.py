@@ -133,11 +133,11 @@ def test_merge_earliest_appends_new_keys_and_rewrites_on_a_lowered_time(spark, t
     schema = "k string, t timestamp_ntz"
     d = dt.datetime
     merge_earliest(spark, path, None, spark.createDataFrame([("a", d(2024, 5, 2)), (None, d(2024, 5, 3))], schema), ["k"], "t")
-    files = sorted(p.name for p in (tmp_path / "first_seen").glob("*.parquet"))
+    files = sorted(p.name for p in (tmp_path / "first_seen").rglob("*.parquet"))
     # only new keys (b) and later times (a, NULL): an append, the first files stay
     later = spark.createDataFrame([("a", d(2024, 5, 9)), ("b", d(2024, 5, 4)), (None, d(2024, 5, 8))], schema)
     merge_earliest(spark, path, read_target(spark, path), later, ["k"], "t")
-    after = sorted(p.name for p in (tmp_path / "first_seen").glob("*.parquet"))
+    after = sorted(p.name for p in (tmp_path / "first_seen").rglob("*.parquet"))
     assert set(files) < set(after)
     rows = {r.k: r.t for r in read_target(spark, path).collect()}
     assert rows == {"a": d(2024, 5, 2), "b": d(2024, 5, 4), None: d(2024, 5, 3)}
