@@ -66,14 +66,20 @@ def app_daily_activity(svm_instrs: DataFrame, program: str = K.DEFAULT_APP_PROGR
 def daily_tx_stats(svm_txs: DataFrame, scale: float = K.LAMPORTS_PER_COIN) -> DataFrame:
     """Daily transaction, success, block, fee and compute totals with an exact median fee.
 
-    One scan of the transactions: each transaction yields a fee row (its fee
-    as key, carrying its count, success and compute) and a block row (its
-    block id as key). Both are counted per (day, kind, key) with a map-side
-    combine, so the shuffle carries a day's distinct fees and distinct blocks,
-    never its transactions. A running count over each day's fee keys then
-    locates the two middle fees (the median, interpolated), and one final
-    per-day aggregate gives every column. Fees are summed exactly as decimals
-    and divided once.
+    One scan of the transactions, which are first reduced to tallies (see ``tx_tallies``).
+    """
+    return tx_stats(tx_tallies(svm_txs), scale)
+
+
+TALLIES = ("n", "ok", "units", "limit")
+
+
+def tx_tallies(svm_txs: DataFrame) -> DataFrame:
+    """Counts per day of each distinct fee and block, from which the daily totals follow exactly.
+
+    Each transaction yields a fee row (its fee as key, carrying its count, success and compute) and a block row (its
+    block id as key). Both are counted per (day, kind, key) with a map-side combine, so the shuffle carries a day's
+    distinct fees and distinct blocks, never its transactions. Tallies of separate rows merge by ``merged_tallies``.
     """
     fee_row = F.struct(
         F.lit(0).alias("kind"),
@@ -94,9 +100,20 @@ def daily_tx_stats(svm_txs: DataFrame, scale: float = K.LAMPORTS_PER_COIN) -> Da
     rows = svm_txs.select(utc_day("block_timestamp").alias("day"), F.explode(F.array(fee_row, block_row)).alias("r")).select(
         "day", "r.*"
     )
-    keyed = rows.groupBy("day", "kind", "key").agg(
-        F.sum("n").alias("n"), F.sum("ok").alias("ok"), F.sum("units").alias("units"), F.sum("limit").alias("limit")
-    )
+    return merged_tallies(rows)
+
+
+def merged_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally per day, kind and key."""
+    return tallies.groupBy("day", "kind", "key").agg(*[F.sum(c).alias(c) for c in TALLIES])
+
+
+def tx_stats(keyed: DataFrame, scale: float = K.LAMPORTS_PER_COIN) -> DataFrame:
+    """The daily totals that merged tallies stand for.
+
+    A running count over each day's fee keys locates the two middle fees (the median, interpolated), and one final
+    per-day aggregate gives every column. Fees are summed exactly as decimals and divided once.
+    """
     by_day = Window.partitionBy("day")
     running = by_day.orderBy("kind", "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = keyed.select(

@@ -11,6 +11,9 @@ A stream of fact rows (any source Spark can read as a stream) drives
    a non-additive measure such as a distinct count or a median stays exact;
 3. merges the recomputed periods into the target with the table's merge mode.
 
+A table whose rows follow from partial aggregates that merge (counts per distinct value, say) lands those instead
+of raw rows: a batch then never reads the facts of earlier batches, only their tallies.
+
 Progress lives in the query's checkpoint folder; a restarted query resumes
 after the last committed batch, and the idempotent steps above make a batch
 that ran but was not committed harmless to run again.
@@ -72,9 +75,13 @@ def periodic_table_batch(
     time_col: str,
     compute: Callable[[DataFrame], DataFrame],
     row_keys: Sequence[str] = (),
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function keeping a period-keyed table (for example daily stats).
 
+    With ``reduce``, a batch is first turned into partial aggregates; these are landed, ``time_col`` is their period
+    and ``compute`` gets those of all batches of the touched periods.
+
     A stream restarted with a new checkpoint adds to what earlier ones landed.
     If it reads its source again from the beginning, ``row_keys`` must name the
     columns that identify a fact, so that each counts once.
@@ -82,7 +89,7 @@ def periodic_table_batch(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = (reduce(batch) if reduce else batch).persist()
         try:
             if batch.isEmpty():
                 return

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from compare import diff
 from ledgerlens import jobs
 from ledgerlens.operators.refresh import read_target
@@ -15,13 +17,16 @@ from ledgerlens.streaming import refresh_stream
 CUT = dt.datetime(2024, 5, 1)
 
 
-def test_daily_stats_batches_replayed_and_late(spark, data_root, tmp_path):
+RAW = {"time_col": "block_timestamp", "compute": activity.daily_tx_stats}
+TALLIED = {"time_col": "day", "compute": lambda t: activity.tx_stats(activity.merged_tallies(t)), "reduce": activity.tx_tallies}
+
+
+@pytest.mark.parametrize("way", [RAW, TALLIED], ids=["raw rows", "tallies"])
+def test_daily_stats_batches_replayed_and_late(spark, data_root, tmp_path, way):
     txs = read_table(spark, str(data_root / "sf0.001"), "svm_txs")
     cut = CUT
     early, late = txs.where(txs["inserted_at"] < cut), txs.where(txs["inserted_at"] >= cut)
-    run = refresh_stream.periodic_table_batch(
-        jobs.TABLES["daily_tx_stats"], str(tmp_path / "target"), str(tmp_path / "landed"), "block_timestamp", activity.daily_tx_stats
-    )
+    run = refresh_stream.periodic_table_batch(jobs.TABLES["daily_tx_stats"], str(tmp_path / "target"), str(tmp_path / "landed"), **way)
     run(early, 0)
     run(early, 0)   # a replay of a batch that ran but was not committed
     run(late, 1)
@@ -30,6 +35,8 @@ def test_daily_stats_batches_replayed_and_late(spark, data_root, tmp_path):
     got = [tuple(r) for r in read_target(spark, str(tmp_path / "target")).select(*cols).collect()]
     want = [tuple(r) for r in activity.daily_tx_stats(txs).collect()]
     assert diff(got, want) == []
+    # Later batches can only read what was landed: no transaction, where tallies are kept.
+    assert ("tx_id" in spark.read.parquet(str(tmp_path / "landed")).columns) == (way is RAW)
 
 
 def test_first_seen_batches_keep_the_earliest(spark, data_root, tmp_path):
