@@ -233,7 +233,8 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     buckets = stored(buckets.join(shared, "band", "left_semi"), "shared-bands")
     # Only texts that share a band are ever compared.
-    sets = bucketed(signed.select("row", "elements").join(buckets.select("row").distinct(), "row", "left_semi"), "compared-sets", "row")
+    compared = bounded_broadcast(stored(buckets.select("row").distinct(), "compared-rows"))
+    sets = bucketed(signed.select("row", "elements").join(compared, "row", "left_semi"), "compared-sets", "row")
     classes = texts.select("row", F.col("row").alias("class"))
     links = None
     for turn in range(rounds):
