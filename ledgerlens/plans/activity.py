@@ -242,7 +242,7 @@ def signer_lifetime_summary(
             F.col("n").cast("double").alias("n_programs"),
         )
     )
-    medians = exact_median(per_signer, ["n_tx", "tx_per_day"]).toDF("median_tx", "median_tx_per_day")
+    median_tx, median_tx_per_day = (F.lit(m).cast("double") for m in exact_median(per_signer, ["n_tx", "tx_per_day"]).first())
     means = per_signer.unionByName(programs).agg(
         F.avg("n_tx").alias("avg_tx"),
         F.avg("tx_per_day").alias("avg_tx_per_day"),
@@ -250,9 +250,9 @@ def signer_lifetime_summary(
         F.avg("tenure").alias("avg_days_since_first"),
         F.avg("n_programs").alias("avg_programs"),
     )
-    # One row each.
-    return means.withColumn("_one", F.lit(1)).join(F.broadcast(medians.withColumn("_one", F.lit(1))), "_one").select(
-        "avg_tx", "median_tx", "avg_tx_per_day", "median_tx_per_day", "avg_active_days", "avg_days_since_first", "avg_programs"
+    return means.select(
+        "avg_tx", median_tx.alias("median_tx"), "avg_tx_per_day", median_tx_per_day.alias("median_tx_per_day"),
+        "avg_active_days", "avg_days_since_first", "avg_programs",
     )
 
 
