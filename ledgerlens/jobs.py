@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
 from ledgerlens.operators.refresh import TableSpec, append_rows, materialize, read_target, refresh
-from ledgerlens.plans import activity, cohorts, fees, flows, nft, prices, scores, supply, swaps, traces
+from ledgerlens.plans import activity, cohorts, fees, flows, holdings, nft, prices, report, scores, supply, swaps, traces
 from ledgerlens.sources.tables import Ledger
 
 D = dt.datetime
@@ -471,6 +471,37 @@ def welcome_money_trace(spark: SparkSession, data_dir: str, since=None) -> DataF
     return traces.welcome_money_trace(Ledger(spark, data_dir).ft_transfers)
 
 
+def welcome_wallet_clusters(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Welcome receivers grouped by the native transfers among them."""
+    lg = Ledger(spark, data_dir)
+    return traces.welcome_wallet_clusters(lg.ft_transfers, lg.addr_labels)
+
+
+def token_holder_distribution(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Holders of every token on every day and how concentrated their holdings are."""
+    return holdings.token_holder_distribution(Ledger(spark, data_dir).ft_transfers)
+
+
+def trader_realized_gains(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Realized gains per trader and token, the earliest purchases sold first."""
+    return holdings.trader_realized_gains(Ledger(spark, data_dir).dex_trades)
+
+
+def token_price_candles(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Hourly price candles of every swapped token."""
+    return prices.token_price_candles(Ledger(spark, data_dir).dex_trades)
+
+
+def network_daily_report(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
+    """One row per day with the figures of the whole network, from the stored daily tables when given."""
+    lg = Ledger(spark, data_dir)
+    daily = lambda job: _stored_or(spark, upstream, job.__name__, lambda: job(spark, data_dir))
+    return report.network_daily_report(
+        lg.near_txs, lg.dex_trades, daily(daily_tx_fees), daily(bridge_flows_by_platform), daily(exchange_flows), daily(nft_platform_daily),
+        circulating_supply(spark, data_dir, upstream=upstream),
+    )
+
+
 def volume_in_numeraire(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """Monthly outbound volume of welcome receivers in tokens, USD and NEAR."""
     lg = Ledger(spark, data_dir, since)

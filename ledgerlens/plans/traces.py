@@ -1,4 +1,4 @@
-"""Where money went: accounts reached through successive transfers."""
+"""Where money went: accounts reached through successive transfers, and accounts tied together by them."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
+from ledgerlens.operators.graph import components
 from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.operators.refresh import materialize
+from ledgerlens.plans.cohorts import welcome_transfers
 
 
 def welcome_money_trace(ft_transfers: DataFrame, sources: Sequence[str] = K.FUNDING_ACCOUNTS) -> DataFrame:
@@ -47,3 +49,22 @@ def welcome_money_trace(ft_transfers: DataFrame, sources: Sequence[str] = K.FUND
         )
         if reached.where("moved").isEmpty():
             return reached.drop("moved")
+
+
+def welcome_wallet_clusters(ft_transfers: DataFrame, addr_labels: DataFrame) -> DataFrame:
+    """Every welcome receiver with the group of receivers it is tied to by native transfers, directly or through others.
+
+    Receivers that pass native coins among themselves probably belong to one person, so the number of clusters
+    estimates how many people the welcome money reached. Exchange addresses, which many people share, are left out,
+    and transfers with accounts that are no receivers tie nothing together.
+    """
+    shared = addr_labels.where(F.col("label_type") == "cex").select(F.col("address").alias("receiver")).distinct()
+    funded = welcome_transfers(ft_transfers).groupBy("receiver").agg(F.sum("amount").alias("amount"))
+    wallets = materialize(funded.join(shared, "receiver", "left_anti"))
+    known = bounded_broadcast(wallets.select("receiver"))
+    moves = ft_transfers.where((F.col("transfer_type") == "native") & (F.col("amount") > 0)).select(F.col("from_address").alias("a"), F.col("to_address").alias("b"))
+    links = moves.join(known.withColumnRenamed("receiver", "a"), "a", "left_semi").join(known.withColumnRenamed("receiver", "b"), "b", "left_semi")
+    groups = components(links).withColumnRenamed("node", "receiver")
+    placed = wallets.join(groups, "receiver", "left").select("receiver", F.coalesce("component", "receiver").alias("cluster_id"), "amount")
+    totals = placed.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"), F.sum("amount").alias("welcome_amount"))
+    return placed.join(totals, "cluster_id").select("receiver", "cluster_id", "cluster_size", "welcome_amount")
