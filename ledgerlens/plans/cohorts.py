@@ -336,7 +336,8 @@ def cohort_ledger(
     on the native row; with ``relay``, fees of transactions the relay sends to
     a member are charged to that member too. Sales (``amount_in`` of trades
     selling ``token``) sit on the token's row; with ``net_sales`` they are also
-    subtracted from its inflow.
+    subtracted from its inflow, unless the sale's transaction lists the member
+    sending the token, as the sale then counts as a transfer out already.
     """
     members = cohort.select("user").distinct()
     fee_members = members if fee_cohort is None else fee_cohort.select("user").distinct()
@@ -373,16 +374,22 @@ def cohort_ledger(
         .join(fee_members, "user", "left_semi")
         .select("day", "user", *native, "fee")
     )
+    sales = dex_trades.where(F.col("token_in_contract") == token).select("tx_hash", "block_timestamp", F.col("trader").alias("user"), "amount_in")
+    sales = sales.join(members, "user", "left_semi").withColumn("listed", F.lit(0.0))
+    if net_sales:
+        sent = t.where(F.col("contract_address") == token).select("tx_hash", F.col("from_address").alias("user"))
+        sent = sent.join(members, "user", "left_semi").distinct().withColumn("sent", F.lit(True))
+        sales = sales.join(sent, ["tx_hash", "user"], "left").withColumn("listed", F.when(F.col("sent"), F.col("amount_in")).otherwise(F.lit(0.0)))
     sales = (
-        dex_trades.where(F.col("token_in_contract") == token)
-        .groupBy(utc_day("block_timestamp").alias("day"), F.col("trader").alias("user"))
-        .agg(F.sum("amount_in").alias("sold"))
-        .select("day", "user", F.lit(token).alias("contract_address"), F.lit(token_symbol).alias("symbol"), F.lit("nep141").alias("transfer_type"), "sold")
+        sales.groupBy(utc_day("block_timestamp").alias("day"), "user")
+        .agg(F.sum("amount_in").alias("sold"), F.sum("listed").alias("listed"))
+        .select("day", "user", F.lit(token).alias("contract_address"), F.lit(token_symbol).alias("symbol"), F.lit("nep141").alias("transfer_type"), "sold", "listed")
     )
     entries = (
         _entries(moved.join(members, "user", "left_semi"), transfer_in=F.col("cr"), transfer_out=F.col("dr"))
         .unionByName(_entries(fee_rows, fees=F.col("fee")))
-        .unionByName(_entries(sales.join(members, "user", "left_semi"), sold=F.col("sold")))
+        # What a transfer lists is added back here, since all that was sold is subtracted below.
+        .unionByName(_entries(sales, sold=F.col("sold"), transfer_in=F.col("listed")))
     )
     ledger = entries.groupBy(*LEDGER_KEYS).agg(
         F.sum("transfer_in").alias("transfer_in"),

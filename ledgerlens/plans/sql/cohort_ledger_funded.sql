@@ -34,7 +34,12 @@ entries AS (
   FROM fee_rows WHERE "user" IN (SELECT "user" FROM cohort_members)
   UNION ALL
   SELECT CAST(block_timestamp AS DATE), trader, 'token.stride.near', 'STRIDE', 'nep141', 0.0, 0.0, 0.0, SUM(amount_in)
-  FROM dex_trades WHERE token_in_contract = 'token.stride.near' AND trader IN (SELECT "user" FROM cohort_members) GROUP BY 1, 2),
+  FROM dex_trades WHERE token_in_contract = 'token.stride.near' AND trader IN (SELECT "user" FROM cohort_members) GROUP BY 1, 2
+  UNION ALL -- sales that are transfers out as well are not subtracted from inflow
+  SELECT CAST(block_timestamp AS DATE), trader, 'token.stride.near', 'STRIDE', 'nep141', SUM(amount_in), 0.0, 0.0, 0.0
+  FROM dex_trades WHERE token_in_contract = 'token.stride.near' AND trader IN (SELECT "user" FROM cohort_members)
+    AND (tx_hash, trader) IN (SELECT (tx_hash, from_address) FROM ft_transfers WHERE contract_address = 'token.stride.near' AND amount >= 0)
+  GROUP BY 1, 2),
 ledger AS (
   SELECT day, "user", contract_address, symbol, transfer_type,
          SUM(transfer_in) - SUM(sold) AS transfer_in, SUM(transfer_out) AS transfer_out, SUM(fees) AS fees, SUM(sold) AS sold

@@ -60,6 +60,9 @@ def _inputs(spark):
              token_out_contract="near", symbol_in="TOK", symbol_out="NEAR", amount_in=2.0, amount_out=0.2),
         dict(tx_hash="d3", block_timestamp=ts(1, 6), trader="carol.near", token_in_contract=TOKEN,
              token_out_contract="near", symbol_in="TOK", symbol_out="NEAR", amount_in=8.0, amount_out=0.8),
+        # a sale whose transaction lists the token leaving the member: no second deduction
+        dict(tx_hash="t5", block_timestamp=ts(2, 2), trader="bob.near", token_in_contract=TOKEN,
+             token_out_contract="near", symbol_in="TOK", symbol_out="NEAR", amount_in=2.0, amount_out=0.2),
     ]
     return transfers, txs, trades
 
@@ -84,7 +87,10 @@ def _replay(transfers, txs, trades, drop_system, relay, net_sales):
             book[(x["block_timestamp"].date(), payer, "near", "NEAR", "native")][2] += float(x["fee"]) / 1e24
     for d in trades:
         if d["token_in_contract"] == TOKEN and d["trader"] in MEMBERS:
-            book[(d["block_timestamp"].date(), d["trader"], TOKEN, "TOK", "nep141")][3] += d["amount_in"]
+            row = book[(d["block_timestamp"].date(), d["trader"], TOKEN, "TOK", "nep141")]
+            row[3] += d["amount_in"]
+            sent = any((t["tx_hash"], t["from_address"], t["contract_address"]) == (d["tx_hash"], d["trader"], TOKEN) and t["amount"] >= 0 for t in transfers)
+            row[0] += d["amount_in"] if sent and net_sales else 0.0
     out = {}
     for k, (i, o, f, s) in book.items():
         out[k] = (i - s if net_sales else i, o, f, s)
