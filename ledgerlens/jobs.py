@@ -34,9 +34,17 @@ def daily_active_signers(spark: SparkSession, data_dir: str, since=None) -> Data
     return activity.daily_active_signers(Ledger(spark, data_dir, since).svm_txs)
 
 
-def monthly_active_signers(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
-    """Distinct NEAR signers per calendar month."""
-    return activity.monthly_active_signers(Ledger(spark, data_dir, since).near_txs)
+def daily_signers(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """The NEAR accounts that signed on each day."""
+    return activity.daily_signers(Ledger(spark, data_dir, since).near_txs)
+
+
+def monthly_active_signers(spark: SparkSession, data_dir: str, since=None, upstream: str | None = None) -> DataFrame:
+    """Distinct NEAR signers per calendar month, from the stored signers of each day when given."""
+    days = _stored_or(spark, upstream, "daily_signers", lambda: None)
+    if days is None:
+        return activity.monthly_active_signers(Ledger(spark, data_dir, since).near_txs)
+    return activity.monthly_active_signers(days if since is None else days.where(F.col("day") >= F.lit(since.date())), "day")
 
 
 def app_daily_activity(spark: SparkSession, data_dir: str, since=None, program: str = K.DEFAULT_APP_PROGRAM) -> DataFrame:
@@ -578,6 +586,8 @@ TABLES: dict[str, TableSpec] = {
     s.name: s
     for s in [
         _daily("daily_active_signers"),
+        # Transactions may be loaded a week late, and the months are counted from these days.
+        _daily("daily_signers", ("day", "signer_id"), lookback=10),
         TableSpec("monthly_active_signers", ("month",), "month", 2, "month", partition_by="month"),
         _daily("app_daily_activity"),
         _daily("daily_tx_stats"),

@@ -118,19 +118,34 @@ def refresh_bound(target: DataFrame | None, spec: TableSpec, start: dt.datetime
     that a re-read bucket is always complete. An empty target is backfilled from
     ``start``, by default from the table's ``default_start``.
     """
-    if spec.period_col is None or target is None:
-        latest = None
-    elif spec.group_col:
-        # The most lagging group sets the bound, so no group's late days are skipped.
-        per_group = target.groupBy(spec.group_col).agg(F.max(spec.period_col).alias("_latest"))
-        latest = per_group.agg(F.min("_latest")).first()[0]
-    else:
-        latest = latest_value(target, spec.period_col)
+    latest = None if spec.period_col is None else latest_value(target, spec.period_col)
     if latest is None:
         return start or spec.default_start
     return step_back(_as_datetime(latest), spec.lookback, spec.unit)
 
 
+def group_bounds(target: DataFrame, spec: TableSpec) -> dict[object, dt.datetime]:
+    """The lower time bound of every stored group, such as a chain; one without any period has none."""
+    latest = target.groupBy(spec.group_col).agg(F.max(spec.period_col)).collect()
+    return {group: step_back(_as_datetime(at), spec.lookback, spec.unit) for group, at in latest if at is not None}
+
+
+def due_rows(source: DataFrame, spec: TableSpec, bounds: Mapping[object, dt.datetime]) -> DataFrame:
+    """Rows of ``source`` from their own group's bound on, and all rows of groups without one.
+
+    Plain comparisons on grouping columns, so that Catalyst moves them below the aggregate and into the scan.
+    """
+    group, period = F.col(spec.group_col), F.col(spec.period_col)
+    is_date = dict(source.dtypes)[spec.period_col] == "date"
+    due = ~group.isin([g for g in bounds if g is not None])
+    if None not in bounds:
+        due = due | group.isNull()
+    for name, bound in bounds.items():
+        own = group.isNull() if name is None else group == F.lit(name)
+        due = due | (own & (period >= (F.lit(bound.date()) if is_date else moment(bound))))
+    return source.where(due)
+
+
 # ---------------------------------------------------------------- merges
 
 
@@ -349,16 +364,17 @@ def refresh(
 
     ``compute(bound)`` builds the table's rows from sources filtered to
     ``time >= bound``. The result is merged by ``spec.mode`` and published.
-    With ``group_col``, groups that are not stored yet are backfilled.
+    With ``group_col`` every group is re-read from its own bound, groups that are not stored yet are backfilled,
+    and the least bound is returned.
     """
     target = read_target(spark, path)
-    bound = refresh_bound(target, spec, start)
-    source = compute(bound)
     if spec.group_col and target is not None:
-        # One row per group, such as a chain.
-        known = [r[0] for r in target.select(spec.group_col).distinct().collect()]
-        is_known = F.coalesce(F.col(spec.group_col).isin(known), F.lit(False))
-        source = source.where(is_known).unionByName(compute(start or spec.default_start).where(~is_known))
+        bounds, begin = group_bounds(target, spec), start or spec.default_start
+        bound = min(bounds.values(), default=begin)
+        source = due_rows(compute(begin), spec, bounds)
+    else:
+        bound = refresh_bound(target, spec, start)
+        source = compute(bound)
     merge_into(spark, spec, path, source, now=now, target=target)
     return bound
 

@@ -49,9 +49,14 @@ def daily_active_signers(svm_txs: DataFrame) -> DataFrame:
     return active_accounts(svm_txs, first_element("signers"), "day")
 
 
-def monthly_active_signers(near_txs: DataFrame) -> DataFrame:
-    """Distinct signers per calendar month."""
-    return active_accounts(near_txs, F.col("signer_id"), "month")
+def daily_signers(near_txs: DataFrame) -> DataFrame:
+    """The signers of each day, once each. Lists of days merge into exact counts of longer periods; counts don't."""
+    return near_txs.select(utc_day("block_timestamp").alias("day"), "signer_id").distinct()
+
+
+def monthly_active_signers(signed: DataFrame, time_col: str = "block_timestamp") -> DataFrame:
+    """Distinct signers per calendar month, from transactions or from the signers of each day."""
+    return active_accounts(signed, F.col("signer_id"), "month", time_col)
 
 
 def app_daily_activity(svm_instrs: DataFrame, program: str = K.DEFAULT_APP_PROGRAM) -> DataFrame:

@@ -81,6 +81,50 @@ def test_new_and_lagging_groups_load_in_full(spark, data_root):
     assert rows(ops.read_target(spark, path).select(*full.columns)) == rows(full)
 
 
+def test_every_group_is_read_again_from_its_own_bound(spark):
+    spec = ops.TableSpec("scores", ("chain", "day"), "day", 2, partition_by="day", group_col="chain")
+    day = lambda n: dt.date(2024, 5, n)
+    schema = "chain string, day date, n int"
+    stored = [("live", day(1), 0), ("live", day(20), 0), ("stopped", day(3), 0), (None, day(10), 0)]
+    path = ops.new_table_path(spark, "groups")
+    ops.merge_into(spark, spec, path, spark.createDataFrame(stored, schema))
+    now = [("live", day(1), 1), ("live", day(17), 1), ("live", day(18), 1), ("live", day(20), 1), ("stopped", day(1), 1),
+           (None, day(7), 1), (None, day(8), 1), ("new", day(1), 1)]
+    source = spark.createDataFrame(now, schema)
+    bounds = ops.group_bounds(ops.read_target(spark, path), spec)
+    assert {g: b.day for g, b in bounds.items()} == {"live": 18, "stopped": 1, None: 8}
+    read = [("live", day(18), 1), ("live", day(20), 1), ("stopped", day(1), 1), (None, day(8), 1), ("new", day(1), 1)]
+    assert rows(ops.due_rows(source, spec, bounds)) == rows(spark.createDataFrame(read, schema))
+    # Without a stored NULL group, rows without a group are all read.
+    del bounds[None]
+    assert ops.due_rows(source, spec, bounds).where("chain IS NULL").count() == 2
+    assert ops.refresh(spark, spec, path, lambda bound: source).day == 1
+    kept = [("live", day(1), 0), ("stopped", day(3), 0), (None, day(10), 0)]
+    assert rows(ops.read_target(spark, path).select("chain", "day", "n")) == rows(spark.createDataFrame(read + kept, schema))
+
+
+def test_group_bounds_reach_the_scan(spark, data_root):
+    spec = jobs.TABLES["score_distribution"]
+    full = jobs.score_distribution(spark, str(data_root / "sf0.001"))
+    due = ops.due_rows(full, spec, {"near": dt.datetime(2024, 6, 10), "base": dt.datetime(2024, 5, 6)})
+    plan = spark._jvm.PythonSQLUtils.explainString(due._jdf.queryExecution(), "formatted")
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    assert "2024-06-10" in pushed and "2024-05-06" in pushed
+
+
+def test_months_are_counted_from_stored_days(spark, data_root, tmp_path):
+    folder, root = str(data_root / "sf0.001"), str(tmp_path)
+    full = jobs.monthly_active_signers(spark, folder)
+    for _ in range(2):
+        for name in ("daily_signers", "monthly_active_signers"):
+            jobs.refresh_table(spark, name, folder, f"{root}/{name}", upstream=root)
+        assert rows(ops.read_target(spark, f"{root}/monthly_active_signers").select(*full.columns)) == rows(full)
+    since = jobs.monthly_active_signers(spark, folder, since=dt.datetime(2024, 5, 1), upstream=root)
+    plan = spark._jvm.PythonSQLUtils.explainString(since._jdf.queryExecution(), "formatted")
+    assert "near_txs" not in plan and "PartitionFilters: [isnotnull(day" in plan
+    assert rows(since) == rows(full.where("month >= '2024-05-01'"))
+
+
 def test_a_failed_publish_keeps_the_old_rows(spark, monkeypatch):
     path = ops.new_table_path(spark, "reload")
     old, new = (spark.createDataFrame([(k,)], "k string") for k in "ab")
