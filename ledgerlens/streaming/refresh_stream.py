@@ -39,13 +39,15 @@ def land_batch(batch: DataFrame, batch_id: int, land_path: str, time_col: str) -
     """Write one micro-batch to the landing table, replacing only its own partitions.
 
     Batch ids start again with every new checkpoint, so the stream's id, which
-    lives in its checkpoint, is part of the partition.
+    lives in its checkpoint, is part of the partition. The rows of a period meet
+    in few tasks, so that each folder gets few files however many tasks made them.
     """
     run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
     (
         batch.withColumn(PERIOD_COL, utc_day(time_col))
         .withColumn(RUN_COL, F.lit(run))
         .withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        .hint("rebalance", PERIOD_COL)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PERIOD_COL, RUN_COL, BATCH_COL)

@@ -52,3 +52,12 @@ def test_first_seen_batches_keep_the_earliest(spark, data_root, tmp_path):
     run(txs.where(txs["inserted_at"] < cut), 1)
     got = [tuple(r) for r in read_target(spark, str(tmp_path / "first")).select("signer_id", "first_ts").collect()]
     assert diff(got, [tuple(r) for r in compute(txs).collect()]) == []
+
+
+def test_a_landed_period_has_one_small_file_however_many_tasks_made_its_rows(spark, tmp_path):
+    days = [dt.datetime(2024, 5, 1 + i % 3, 12) for i in range(90)]
+    batch = spark.createDataFrame([(i, t) for i, t in enumerate(days)], "tx_id long, block_timestamp timestamp").repartition(6)
+    land = tmp_path / "landed"
+    refresh_stream.land_batch(batch, 0, str(land), "block_timestamp")
+    assert [len(list(folder.rglob("*.parquet"))) for folder in land.glob("_period=*")] == [1, 1, 1]
+    assert sorted(r.tx_id for r in spark.read.parquet(str(land)).collect()) == list(range(90))
