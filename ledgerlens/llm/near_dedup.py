@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import words as w
@@ -217,6 +217,12 @@ def open_pairs(sets: DataFrame, least: float) -> DataFrame:
     return met.select(F.least("row", "_row").alias("a"), F.greatest("row", "_row").alias("b")).distinct()
 
 
+def shared_bands(buckets: DataFrame) -> DataFrame:
+    """The rows of ``buckets`` (row, band) whose band occurs more than once, dealt out by band a single time."""
+    counted = buckets.withColumn("n", F.count("*").over(Window.partitionBy("band")))
+    return counted.where("n > 1").select("row", "band")
+
+
 def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, rounds: int = 2) -> DataFrame:
     """The class of near-equal texts of every row: doc_id, class_id, class_size, n_texts, kept.
 
@@ -228,10 +234,10 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
     """
     signed = stored(sign(docs, weighted), "signatures")
     texts = stored(signed.groupBy("digest").agg(F.min("row").alias("row")), "signed-texts")
-    banded = signed.where(F.length("elements") > 0).select("row", "bands").join(texts.select("row"), "row", "left_semi")
-    buckets = stored(banded.select("row", F.explode("bands").alias("band")), "signature-bands")
-    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    buckets = stored(buckets.join(shared, "band", "left_semi"), "shared-bands")
+    # Copies are mostly fewer than texts, so their row numbers are what meets the bands.
+    copies = bounded_broadcast(stored(signed.select("row").join(texts.select("row"), "row", "left_anti"), "copied-rows"))
+    banded = signed.where(F.length("elements") > 0).select("row", "bands").join(copies, "row", "left_anti")
+    buckets = stored(shared_bands(banded.select("row", F.explode("bands").alias("band"))), "shared-bands")
     # Only texts that share a band are ever compared.
     compared = bounded_broadcast(stored(buckets.select("row").distinct(), "compared-rows"))
     sets = bucketed(signed.select("row", "elements").join(compared, "row", "left_semi"), "compared-sets", "row")
@@ -263,7 +269,7 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
 
     mixed = buckets.join(classes, "row").groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
     unsettled = buckets.join(mixed.where((F.col("low") < F.col("high")) & (F.col("n") > min(rounds + 1, 2))), "band", "left_semi").select("row").distinct()
-    unsettled = stored(sets.join(unsettled, "row", "left_semi").join(classes, "row"), "unsettled-sets")
+    unsettled = bucketed(sets.join(unsettled, "row", "left_semi").join(classes, "row"), "unsettled-sets", "row")
     if not unsettled.isEmpty():
         found = stored(similar(stored(open_pairs(unsettled, least), "open-pairs"), unsettled, least), "near-links")
         classes = linked(texts, found if links is None else links.unionByName(found))

@@ -358,3 +358,11 @@ def test_word_table_begins_anew_when_full():
         ids, ends = table.encode(np.concatenate(data), words.runs(np.concatenate(data), offsets), len(texts))
         for t, a, b in zip(texts, ends[:-1], ends[1:], strict=True):
             assert ids[a:b].tolist() == made.encode(t, add_special_tokens=False).ids
+
+
+def test_shared_bands_are_dealt_out_once(spark):
+    buckets = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, 9), (5, 9), (6, 9)], "row long, band long")
+    found = near_dedup.shared_bands(buckets)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 7), (2, 7), (4, 9), (5, 9), (6, 9)]
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
