@@ -650,22 +650,20 @@ COHORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def restated(run: Callable[..., DataFrame], joined: DataFrame, bound: dt.datetime, per_member: bool) -> DataFrame | None:
-    """Rows before ``bound`` that change because the accounts in ``joined`` are now members; None if there are none.
+def restated(run: Callable[..., DataFrame], joined: DataFrame, bound: dt.datetime, per_member: bool) -> DataFrame:
+    """The table's rows from ``bound`` on, and those before it that change because the accounts in ``joined`` are now members.
 
     ``run`` is the table's job. Where a row belongs to one member, those of new members are all there is to add.
     Where a row sums up all members, the days on which new members did something are worked out anew, so that
-    running this again gives the same rows.
+    running this again gives the same rows. They come from the same pass over the facts as the rows from ``bound`` on.
     """
-    own = run(members=joined).where(F.col("day") < F.lit(bound.date()))
+    day = F.col("day")
+    own = run(members=joined).where(day < F.lit(bound.date()))
     if per_member:
-        return own
-    days = materialize(own.select("day").distinct())  # as many rows as the calendar has days
-    first = days.agg(F.min("day")).first()[0]
-    if first is None:
-        return None
-    whole = run(since=dt.datetime.combine(first, dt.time())).where(F.col("day") < F.lit(bound.date()))
-    return whole.join(F.broadcast(days), "day", "left_semi")
+        return run(since=bound).unionByName(own)
+    days = [r[0] for r in own.select("day").distinct().collect()]  # as many as the calendar has at most
+    rows = run(since=dt.datetime.combine(min(days, default=bound.date()), dt.time()))
+    return rows.where((day >= F.lit(bound.date())) | day.isin(days))
 
 
 def refresh_table(
@@ -704,11 +702,9 @@ def refresh_table(
     joined = materialize(members if before is None else members.join(before, "user", "left_anti"))
 
     def compute(bound: dt.datetime) -> DataFrame:
-        rows = run(since=bound)
         if bound <= (start or spec.default_start) or joined.isEmpty():
-            return rows
-        old = restated(run, joined, bound, per_member="user" in spec.keys)
-        return rows if old is None else rows.unionByName(old)
+            return run(since=bound)
+        return restated(run, joined, bound, per_member="user" in spec.keys)
 
     bound = refresh(spark, spec, path, compute, now=now, start=start)
     # Listed only now: if the refresh failed, the next one restates these members' days again.

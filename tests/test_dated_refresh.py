@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from ledgerlens import jobs
+from ledgerlens.jobs import restated
 from ledgerlens.maintenance import DATED_TABLES, dated_refresh
 from ledgerlens.operators.refresh import new_table_path, read_target
 from ledgerlens.sources.tables import Ledger, SeenUntil
@@ -57,3 +58,21 @@ def test_members_that_join_later_get_their_old_days(spark, data_root, name):
         jobs.refresh_table(spark, name, seen, path)
         rows = getattr(jobs, name)(spark, seen)
         assert diff(stored(spark, path, rows.columns), [tuple(r) for r in rows.collect()]) == []
+
+
+@pytest.mark.parametrize("joined", [["new"], ["idle"]])
+def test_old_days_of_new_members_come_with_the_later_rows_in_one_pass(spark, joined):
+    day = lambda d: d and dt.date(2024, 5, d)
+    rows = [(1, "old"), (2, "new"), (2, "old"), (2, "old"), (3, "old"), (9, "new"), (9, "old"), (10, "old"), (None, "new"), (2, None)]
+    facts = spark.createDataFrame([(day(d), user) for d, user in rows], "day date, user string")
+    passes = []
+
+    def run(since=None, members=None):
+        passes.append(since)
+        seen = facts if since is None else facts.where(F.col("day") >= F.lit(since.date()))
+        return (seen if members is None else seen.join(members, "user", "left_semi")).groupBy("day").agg(F.count("user").alias("n"))
+
+    got = restated(run, spark.createDataFrame([(j,) for j in joined], "user string"), dt.datetime(2024, 5, 9), per_member=False)
+    later = [(day(9), 2), (day(10), 1)]
+    assert sorted(map(tuple, got.collect())) == ([(day(2), 3)] if joined == ["new"] else []) + later
+    assert passes == [None, dt.datetime(2024, 5, 2 if joined == ["new"] else 9)]
