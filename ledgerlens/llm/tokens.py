op7_word_bpe: keep common words when the table of encoded words is full

Symptom: Encoding took far more CPU than splitting texts and looking up words needs.
Evidence: In a profile of 53 MB of text, filling the word table took 16 of 22 seconds, 12 of them in the tokenizer. The table forgot everything each time it was full, so common words were encoded over and over: 1.5 million encodings in all.
Fix: A full table now keeps the words that most slices of text had, up to half its size. New ids are collected without an array for every word.
Effect: at 0.6 GB of input CPU 678 -> 549 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 58 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5745 -> 4044 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 146 -> 114 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 274 -> 246 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,6 +10,7 @@ import json
 import os
 from contextlib import suppress
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import tiktoken
@@ -72,34 +73,48 @@ def encode_bytes(model: str, data: np.ndarray, offsets: np.ndarray) -> tuple[np.
     return np.concatenate(found).astype("<u4"), np.concatenate(([0], np.cumsum([len(x) for x in found])))
 
 
+def gathered(ids: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of ``ids``, given by begin and size, behind each other, and where each piece begins and ends there."""
+    ends = np.concatenate(([0], np.cumsum(size)))
+    return ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)], ends
+
+
 class WordTable:
-    """The ids of every distinct word met so far, each encoded once.
+    """The ids of the distinct words met so far.
 
-    A table that would outgrow ``most`` words begins anew with those at hand, so its memory is bounded.
+    A table that would outgrow ``most`` words keeps those that most slices of text had, half of it at most, so its
+    memory is bounded and common words stay encoded once.
     """
 
     def __init__(self, model: str, most: int = 1 << 18) -> None:
         self._model, self._most = model, most
-        self._clear()
-
-    def _clear(self) -> None:
         self._hash, self._begin, self._size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self._ids = np.zeros(0, "<u4")
+        self._slices, self._ids = np.zeros(0, np.int32), np.zeros(0, "<u4")
 
     def _missing(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self._hash, hashes), max(len(self._hash) - 1, 0))
         return self._hash[at] != hashes if len(self._hash) else np.ones(len(hashes), bool)
 
+    def _keep(self, count: int) -> None:
+        """Forget all but the ``count`` words that most slices had."""
+        common = np.sort(np.argsort(-self._slices, kind="stable")[:count])
+        self._hash, self._size, self._slices = self._hash[common], self._size[common], self._slices[common]
+        self._ids, ends = gathered(self._ids, self._begin[common], self._size)
+        self._begin = ends[:-1]
+
     def _add(self, hashes: np.ndarray, texts: list[str]) -> None:
-        made, found = tokenizer(self._model), [self._ids]
+        made, found, sizes = tokenizer(self._model), [self._ids], []
         for at in range(0, len(texts), 4_000):
-            found += [np.array(x.ids, "<u4") for x in made.encode_batch_fast(texts[at : at + 4_000], add_special_tokens=False)]
-        size = np.array([len(x) for x in found[1:]], np.int64)
+            ids = [x.ids for x in made.encode_batch_fast(texts[at : at + 4_000], add_special_tokens=False)]
+            sizes += map(len, ids)
+            found.append(np.fromiter(chain.from_iterable(ids), "<u4"))
+        size = np.array(sizes, np.int64)
         every = np.concatenate((self._hash, hashes))
         order = np.argsort(every, kind="stable")
         self._hash = every[order]
         self._begin = np.concatenate((self._begin, len(self._ids) + np.cumsum(size) - size))[order]
         self._size = np.concatenate((self._size, size))[order]
+        self._slices = np.concatenate((self._slices, np.zeros(len(size), np.int32)))[order]
         self._ids = np.concatenate(found)
 
     def encode(self, data: np.ndarray, words: w.Runs, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,15 +124,16 @@ class WordTable:
         hashes, first, word = np.unique(words.hash, return_index=True, return_inverse=True)
         new = self._missing(hashes)
         if len(self._hash) + new.sum() > self._most:
-            self._clear()
-            new[:] = True
+            self._keep(min(self._most // 2, max(self._most - len(hashes), 0)))
+            new = self._missing(hashes)
         if new.any():
-            spans = zip(words.start[first[new]], words.end[first[new]], strict=True)
-            self._add(hashes[new], [data[a:b].tobytes().decode("utf-8", "replace") for a, b in spans])
-        at = np.searchsorted(self._hash, hashes)[word]
-        sizes = self._size[at]
-        done = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self._ids[np.arange(done[-1]) + np.repeat(self._begin[at] - done[:-1], sizes)]
+            text, at = memoryview(data), first[new]
+            spans = zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)
+            self._add(hashes[new], [str(text[a:b], "utf-8", "replace") for a, b in spans])
+        place = np.searchsorted(self._hash, hashes)
+        self._slices[place] += 1
+        at = place[word]
+        ids, done = gathered(self._ids, self._begin[at], self._size[at])
         return ids, done[np.searchsorted(words.doc, np.arange(count + 1))]
 
 

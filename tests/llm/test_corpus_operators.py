@@ -360,6 +360,22 @@ def test_word_table_begins_anew_when_full():
             assert ids[a:b].tolist() == made.encode(t, add_special_tokens=False).ids
 
 
+def test_full_word_table_keeps_common_words():
+    encoded, common = Counter(), [f"common{i}" for i in range(10)]
+
+    class Counted(tokens.WordTable):
+        def _add(self, hashes, texts):
+            encoded.update(texts)
+            super()._add(hashes, texts)
+
+    table = Counted(tokens.read_model(None, word_bpe.MODEL), most=100)
+    for part in range(12):
+        data = np.frombuffer(" ".join([*common, *(f"rare{part}x{i}" for i in range(30)), *common]).encode(), np.uint8)
+        table.encode(data, words.runs(data, np.array([0, len(data)])), 1)
+        assert len(table._hash) <= 100
+    assert len(encoded) == 10 + 12 * 30 and set(encoded.values()) == {1}
+
+
 def test_shared_bands_are_dealt_out_once(spark):
     buckets = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, 9), (5, 9), (6, 9)], "row long, band long")
     found = near_dedup.shared_bands(buckets)
