@@ -153,10 +153,16 @@ def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def linked(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """row and class of all ``texts``; one without links is its own class."""
-    joined = texts.select("row").join(components(links), "row", "left")
-    return stored(joined.select("row", F.coalesce("class", "row").alias("class")), "near-classes")
+def linked(rows: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """``rows`` with the class of each one's text. ``classes`` has those of linked texts; any other is its own class."""
+    if classes is None:
+        return rows.withColumn("class", F.col("row"))
+    return rows.join(classes, "row", "left").withColumn("class", F.coalesce("class", "row"))
+
+
+def untried(pairs: DataFrame, tried: DataFrame | None) -> DataFrame:
+    """The ``pairs`` (a, b) that are not among those already compared."""
+    return pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
 
 
 def rare_elements(sets: DataFrame, least: float) -> DataFrame:
@@ -241,10 +247,9 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
     # Only texts that share a band are ever compared.
     compared = bounded_broadcast(stored(buckets.select("row").distinct(), "compared-rows"))
     sets = bucketed(signed.select("row", "elements").join(compared, "row", "left_semi"), "compared-sets", "row")
-    classes = texts.select("row", F.col("row").alias("class"))
-    links = None
+    classes = links = tried = None
     for turn in range(rounds):
-        labelled = buckets.join(classes, "row")
+        labelled = linked(buckets, classes)
         # First one head for all groups that share it, later another one in each group.
         draw = F.xxhash64("row", "band", F.lit(turn)) if turn else F.xxhash64("row")
         head = F.min(F.struct(draw.alias("order"), "row", "class")).alias("head")
@@ -261,20 +266,24 @@ def near_classes(docs: DataFrame, least: float = 0.8, weighted: bool = False, ro
             .select(F.least("row", "head.row").alias("a"), F.greatest("row", "head.row").alias("b"))
             .distinct()
         )
+        # A pair is compared once: its sets are many times larger than the pair itself.
+        pairs = stored(untried(pairs, tried), "band-pairs")
+        tried = pairs if tried is None else tried.unionByName(pairs)
         found = stored(similar(pairs, sets, least), "near-links")
         if found.isEmpty():
             continue
         links = found if links is None else links.unionByName(found)
-        classes = linked(texts, links)
+        classes = components(links)
 
-    mixed = buckets.join(classes, "row").groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
+    mixed = linked(buckets, classes).groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
     unsettled = buckets.join(mixed.where((F.col("low") < F.col("high")) & (F.col("n") > min(rounds + 1, 2))), "band", "left_semi").select("row").distinct()
-    unsettled = bucketed(sets.join(unsettled, "row", "left_semi").join(classes, "row"), "unsettled-sets", "row")
+    unsettled = bucketed(linked(sets.join(unsettled, "row", "left_semi"), classes), "unsettled-sets", "row")
     if not unsettled.isEmpty():
-        found = stored(similar(stored(open_pairs(unsettled, least), "open-pairs"), unsettled, least), "near-links")
-        classes = linked(texts, found if links is None else links.unionByName(found))
+        pairs = stored(untried(open_pairs(unsettled, least), tried), "open-pairs")
+        found = stored(similar(pairs, unsettled, least), "near-links")
+        classes = components(found if links is None else links.unionByName(found))
 
-    groups = stored(texts.join(classes, "row").select("digest", "class"), "text-classes")
+    groups = stored(linked(texts, classes).select("digest", "class"), "text-classes")
     members = signed.select("doc_id", "row", "digest").join(groups, "digest")
     members = stored(members, "class-members")
     first = F.min(F.struct("doc_id", "row")).alias("first")

@@ -348,6 +348,26 @@ def test_long_texts_lose_only_what_is_repeated(spark):
     assert [rows[i]["n_removed"] for i in range(3)] == [0, 1000, 1000]
 
 
+def test_near_classes_compare_a_pair_once(spark, monkeypatch):
+    """Versions of an invented text, too different to be linked, that meet in several groups."""
+    versions = []
+    for i in range(12):
+        text = prose(70, 300)
+        for at in range(10):
+            text = edited(text, (29 * at + 7 * i) % 300)
+        versions.append((i, text))
+    compared, similar = [], near_dedup.similar
+
+    def counted(pairs, sets, least):
+        compared.extend(map(tuple, pairs.select("a", "b").collect()))
+        return similar(pairs, sets, least)
+
+    monkeypatch.setattr(near_dedup, "similar", counted)
+    classes = near_dedup.near_classes(spark.createDataFrame([*versions, (12, None), (12, None), (None, "")], "doc_id long, text string")).collect()
+    assert Counter(r["class_size"] for r in classes) == {1: 12, 3: 3}
+    assert compared and len(compared) == len(set(compared))
+
+
 def test_word_table_begins_anew_when_full():
     model = tokens.read_model(None, word_bpe.MODEL)
     table, made = tokens.WordTable(model, most=40), tokens.tokenizer(model)
